@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crowdsift.operators import explore as ex
 from crowdsift.operators import features as fe
 from crowdsift.session import use_utc
 from crowdsift.sources.tables import current_comments, read_table
@@ -90,3 +91,72 @@ def steady_delay_suspects(spark: SparkSession, base_dir: str, n: int = 20) -> Da
 
     scores = comment_latency_variance_score(spark, base_dir)
     return scores.orderBy(F.col("latency_variance_score").desc(), F.col("userId")).limit(n)
+
+
+# ---------------------------------------------------------------------------
+# Exploration reports
+
+
+def top_commenters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten busiest known accounts with more than three comments."""
+    return ex.top_commenters(_comments(spark, base_dir), _accounts(spark, base_dir))
+
+
+def user_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily comment counts of the 50 busiest users."""
+    return ex.user_timeline(_comments(spark, base_dir))
+
+
+def hour_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hour-of-day histograms of three cohorts of 200 users by activity."""
+    return ex.hour_histogram(_comments(spark, base_dir))
+
+
+def population_hour_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Circular hour statistics of all comments."""
+    return ex.population_hour_stats(_comments(spark, base_dir))
+
+
+def user_hour_deviance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Five users whose typical hour is farthest from the population's."""
+    return ex.user_hour_deviance(_comments(spark, base_dir))
+
+
+def cyclic_hour_encoding(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per comment, hour of day on the 24-hour circle."""
+    return ex.cyclic_hour_encoding(_comments(spark, base_dir))
+
+
+def fastest_commenters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Twenty users with the smallest positive mean delay in minutes."""
+    return ex.fastest_commenters(_comments(spark, base_dir), _videos(spark, base_dir))
+
+
+def steadiest_commenters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Twenty users with the steadiest delay in seconds."""
+    return ex.steadiest_commenters(_comments(spark, base_dir), _videos(spark, base_dir))
+
+
+def newest_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Twenty newest commenting accounts."""
+    return ex.newest_accounts(_comments(spark, base_dir), _accounts(spark, base_dir))
+
+
+def lowest_reply_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten lowest reply ratios."""
+    return ex.lowest_reply_ratio(_comments(spark, base_dir))
+
+
+def duplicate_comments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Texts each user posted more than once."""
+    return ex.duplicate_comments(_comments(spark, base_dir))
+
+
+def duplicate_leaders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of distinct repeated texts per user."""
+    return ex.duplicate_leaders(_comments(spark, base_dir))
+
+
+def duplicate_drilldown(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Repeated texts of the user repeating the most distinct texts."""
+    return ex.duplicate_drilldown(_comments(spark, base_dir))
