@@ -19,4 +19,14 @@ def names() -> list[str]:
 
 
 def load(name: str) -> str:
-    return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    """The SQL text of ``name``; ``{{other}}`` is replaced by the text of ``other``."""
+    text = resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    for other in names():
+        marker = "{{" + other + "}}"
+        if marker in text:
+            text = text.replace(marker, _strip_comments(load(other)))
+    return text
+
+
+def _strip_comments(text: str) -> str:
+    return "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--"))

@@ -9,9 +9,12 @@ feature, with the library's default parameters. Each takes
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crowdsift.operators import explore as ex
 from crowdsift.operators import features as fe
+from crowdsift.operators import matrix as mx
+from crowdsift.operators import preprocess as pp
 from crowdsift.session import use_utc
 from crowdsift.sources.tables import current_comments, read_table
 
@@ -87,8 +90,6 @@ def comment_hour_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 def steady_delay_suspects(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` accounts with the highest latency variance score: many comments,
     each posted at nearly the same delay after the video went up."""
-    from pyspark.sql import functions as F
-
     scores = comment_latency_variance_score(spark, base_dir)
     return scores.orderBy(F.col("latency_variance_score").desc(), F.col("userId")).limit(n)
 
@@ -160,3 +161,118 @@ def duplicate_leaders(spark: SparkSession, base_dir: str) -> DataFrame:
 def duplicate_drilldown(spark: SparkSession, base_dir: str) -> DataFrame:
     """Repeated texts of the user repeating the most distinct texts."""
     return ex.duplicate_drilldown(_comments(spark, base_dir))
+
+
+# ---------------------------------------------------------------------------
+# Feature matrix and preprocessing
+
+LATENCY_COLUMNS = ["mean_latency_minutes", "std_latency_minutes", "valid_comment_count", "filtered_comment_count"]
+REPETITION_COLUMNS = [
+    "max_duplicate_count",
+    "avg_duplicate_count",
+    "total_duplicates",
+    "unique_comment_ratio",
+    "comment_count",
+]
+
+
+def keyed_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    """Current comments plus the accounts and videos tables."""
+    return {
+        "comments": _comments(spark, base_dir),
+        "accounts": _accounts(spark, base_dir),
+        "videos": _videos(spark, base_dir),
+    }
+
+
+def feature_join(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All per-user features, one wide row per user."""
+    return mx.feature_join(keyed_tables(spark, base_dir))
+
+
+def feature_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count, NULLs and numeric summary of every matrix column."""
+    return mx.feature_profile(feature_join(spark, base_dir))
+
+
+def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Summary statistics of every numeric matrix column."""
+    return mx.feature_importance(feature_join(spark, base_dir))
+
+
+def drop_sparse_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which matrix columns are at most half NULL."""
+    m = feature_join(spark, base_dir)
+    return pp.drop_sparse_report(m, [c for c in m.columns if c != "userId"], 0.5)
+
+
+def drop_constant_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which numeric matrix columns have no variation."""
+    return mx.drop_constant_report(feature_join(spark, base_dir))
+
+
+def impute(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latency columns with NULLs filled by the column median."""
+    m = pp.as_double(feature_join(spark, base_dir), LATENCY_COLUMNS)
+    return pp.impute(m, LATENCY_COLUMNS, "median")
+
+
+def log_transform(spark: SparkSession, base_dir: str) -> DataFrame:
+    """ln(1 + x) of the text repetition features."""
+    return pp.log_transform(text_repetition_stats(spark, base_dir), REPETITION_COLUMNS)
+
+
+def _diversity_doubles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pp.as_double(channel_diversity(spark, base_dir), ["unique_channel_count", "comment_count"])
+
+
+def scale_standard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Channel diversity columns standardised (population deviation)."""
+    return pp.scale(_diversity_doubles(spark, base_dir), ["unique_channel_count", "comment_count"], "standard")
+
+
+def scale_minmax(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Channel diversity columns rescaled to the range of the fitting rows."""
+    return pp.scale(_diversity_doubles(spark, base_dir), ["unique_channel_count", "comment_count"], "minmax")
+
+
+def scale_robust(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Comment counts scaled by median and interquartile range."""
+    counts = pp.as_double(comment_count(spark, base_dir), ["comment_count"])
+    return pp.scale(counts, ["comment_count"], "robust")
+
+
+def scale_inverse_robust(spark: SparkSession, base_dir: str, epsilon: float = 1e-6) -> DataFrame:
+    """Robust-scaled 1 / (mean latency + epsilon): very fast commenters stand out."""
+    lat = comment_latency(spark, base_dir)
+    y = lat.select("userId", pp.inverse_value(F.col("mean_latency_minutes"), epsilon).alias("inverse_latency"))
+    return pp.scale(y, ["inverse_latency"], "robust")
+
+
+def scale_weighted_inverse_robust(
+    spark: SparkSession, base_dir: str, epsilon: float = 1e-6, log_weight: bool = True
+) -> DataFrame:
+    """Robust-scaled comment volume over mean latency."""
+    lat = comment_latency(spark, base_dir)
+    y = lat.select(
+        "userId",
+        pp.weighted_inverse_value(
+            F.col("mean_latency_minutes"), F.col("valid_comment_count"), epsilon, log_weight
+        ).alias("weighted_inverse_latency"),
+    )
+    return pp.scale(y, ["weighted_inverse_latency"], "robust")
+
+
+def embedding_input(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Numeric feature vectors with missing values filled by medians."""
+    return mx.embedding_input(feature_join(spark, base_dir))
+
+
+def user_selection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users a matrix is fitted on; by default every commenter."""
+    return mx.user_selection(_comments(spark, base_dir))
+
+
+def train_test_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seeded 80/20 split of the matrix users."""
+    return mx.train_test_split(feature_join(spark, base_dir).select("userId"), 0.2, 42)
