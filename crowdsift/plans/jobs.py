@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from crowdsift.operators import explore as ex
 from crowdsift.operators import features as fe
+from crowdsift.operators import ingest as ig
 from crowdsift.operators import matrix as mx
 from crowdsift.operators import preprocess as pp
+from crowdsift.plans import crawl
 from crowdsift.session import use_utc
-from crowdsift.sources.tables import current_comments, read_table
+from crowdsift.sources.pages import unparsed_counts
+from crowdsift.sources.tables import SCHEMAS, current_comments, first_write, last_write, read_table
 
 
 def _comments(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -276,3 +279,114 @@ def user_selection(spark: SparkSession, base_dir: str) -> DataFrame:
 def train_test_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """Seeded 80/20 split of the matrix users."""
     return mx.train_test_split(feature_join(spark, base_dir).select("userId"), 0.2, 42)
+
+
+# ---------------------------------------------------------------------------
+# Crawl pages and keyed-table maintenance
+
+
+def _pages(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    use_utc(spark)
+    return crawl.read_pages(spark, base_dir)
+
+
+def api_page_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every item of every counted page of the five page tables."""
+    return ig.api_page_scan(_pages(spark, base_dir))
+
+
+def page_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pages with status 200 whose body does not parse, per page table."""
+    return unparsed_counts(_pages(spark, base_dir))
+
+
+def channel_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Upload items of every channel handle's uploads playlist (no caps)."""
+    p = _pages(spark, base_dir)
+    return ig.channel_uploads(p["channel"], p["upload"])
+
+
+def collection_caps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Upload and thread pages within the crawl's page caps."""
+    p = _pages(spark, base_dir)
+    return ig.collection_caps(p["upload"], p["thread"])
+
+
+def video_enrich(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Details of every uploaded video the video pages describe."""
+    p = _pages(spark, base_dir)
+    return ig.video_enrich(ig.channel_uploads(p["channel"], p["upload"]), p["video"])
+
+
+def thread_flatten(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per comment of every counted thread page."""
+    return ig.thread_flatten(_pages(spark, base_dir)["thread"])
+
+
+def author_enrich(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Comments with their author's account details; unknown authors dropped."""
+    p = _pages(spark, base_dir)
+    return ig.author_enrich(ig.thread_flatten(p["thread"]), p["account"])
+
+
+def author_enrich_outer(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Comments with their author's account details; unknown authors kept."""
+    p = _pages(spark, base_dir)
+    return ig.author_enrich(ig.thread_flatten(p["thread"]), p["account"], keep_unknown=True)
+
+
+def crawl_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Comment rows of one batch load of the saved crawl pages."""
+    return crawl.crawl_comments(_pages(spark, base_dir))
+
+
+def _stored(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    use_utc(spark)
+    return {name: read_table(spark, base_dir, name) for name in SCHEMAS}
+
+
+def validate_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows of the keyed tables that break a required-field or length rule."""
+    return ig.validate_rows(_stored(spark, base_dir))
+
+
+def comments_first_write(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current comments when each key's first write wins."""
+    use_utc(spark)
+    return first_write(read_table(spark, base_dir, "comments"))
+
+
+def comments_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current comments when each key's last write wins."""
+    use_utc(spark)
+    return last_write(read_table(spark, base_dir, "comments"))
+
+
+def foreign_key_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """References between keyed tables that point at nothing."""
+    return ig.foreign_key_check(_stored(spark, base_dir))
+
+
+def hidden_accounts(accounts: DataFrame) -> DataFrame:
+    """Accounts whose subscriber count is hidden (-1)."""
+    return accounts.where(F.col("subCount") == -1).select("userId")
+
+
+def cascade_delete(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Comments removed when every account with a hidden subscriber count is deleted."""
+    use_utc(spark)
+    comments = read_table(spark, base_dir, "comments")
+    return ig.cascade_delete(comments, hidden_accounts(_accounts(spark, base_dir)))
+
+
+def uppercase_id_map(accounts: DataFrame) -> DataFrame:
+    """old_id -> new_id mapping every account id to its upper-case form."""
+    return accounts.select(F.col("userId").alias("old_id"), F.upper("userId").alias("new_id")).distinct()
+
+
+def cascade_rekey(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Comments with account ids rewritten to upper case."""
+    use_utc(spark)
+    comments = read_table(spark, base_dir, "comments")
+    rekeyed, _ = ig.cascade_rekey(comments, _accounts(spark, base_dir), uppercase_id_map(_accounts(spark, base_dir)))
+    return rekeyed.select("commentId", "commenterId", "updatedAt")
