@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crowdsift.operators import anomaly as an
 from crowdsift.operators import explore as ex
 from crowdsift.operators import features as fe
+from crowdsift.operators import graph as gr
 from crowdsift.operators import ingest as ig
 from crowdsift.operators import matrix as mx
 from crowdsift.operators import preprocess as pp
-from crowdsift.plans import crawl
+from crowdsift.plans import anomaly_scoring, crawl
 from crowdsift.session import use_utc
 from crowdsift.sources.pages import unparsed_counts
 from crowdsift.sources.tables import SCHEMAS, current_comments, first_write, last_write, read_table
@@ -390,3 +392,98 @@ def cascade_rekey(spark: SparkSession, base_dir: str) -> DataFrame:
     comments = read_table(spark, base_dir, "comments")
     rekeyed, _ = ig.cascade_rekey(comments, _accounts(spark, base_dir), uppercase_id_map(_accounts(spark, base_dir)))
     return rekeyed.select("commentId", "commenterId", "updatedAt")
+
+
+# ---------------------------------------------------------------------------
+# Graphs
+
+FEATURE_STORE_SAMPLE = 10_000
+
+
+def user_video_graph(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All distinct user-video edges."""
+    return gr.user_video_graph(_comments(spark, base_dir))
+
+
+def user_projection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """User-user edges weighted by shared videos, over all edges."""
+    return gr.user_projection(gr.user_video_graph(_comments(spark, base_dir)))
+
+
+def temporal_co_commenting(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs commenting within an hour of each other on at least three videos."""
+    return gr.temporal_co_commenting(_comments(spark, base_dir), 60, 3)
+
+
+def pagerank_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weighted PageRank of every commenter on the shared-video graph."""
+    return gr.pagerank(gr.user_video_graph(_comments(spark, base_dir)))
+
+
+def pagerank_sampled(spark: SparkSession, base_dir: str) -> DataFrame:
+    """PageRank on the graph of a seeded sample of 10,000 user-video edges."""
+    edges = gr.user_video_graph(_comments(spark, base_dir), sample_size=FEATURE_STORE_SAMPLE, seed=42)
+    return gr.pagerank(edges)
+
+
+# ---------------------------------------------------------------------------
+# Anomaly scoring
+
+
+def _steady_delay_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scores where lower means more anomalous: minus the latency variance score."""
+    s = comment_latency_variance_score(spark, base_dir)
+    return s.select("userId", (-F.col("latency_variance_score")).alias("anomaly_score"))
+
+
+def _labelled(spark: SparkSession, base_dir: str) -> DataFrame:
+    return an.label_scores(_steady_delay_scores(spark, base_dir), 0.1)
+
+
+def anomaly_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users ranked by steady-delay anomaly score, most anomalous first."""
+    return an.anomaly_ranking(_labelled(spark, base_dir))
+
+
+def anomaly_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Normal and anomalous user counts under the steady-delay score."""
+    return an.anomaly_summary(_labelled(spark, base_dir))
+
+
+def anomaly_feature_contrast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Matrix features whose means differ most between anomalous and normal users."""
+    m = feature_join(spark, base_dir)
+    return an.anomaly_feature_contrast(_labelled(spark, base_dir), m, mx.numeric_columns(m))
+
+
+def score_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """50-bin histogram of the steady-delay score per class."""
+    return an.score_distribution(_labelled(spark, base_dir))
+
+
+def score_quartiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quartiles and whiskers of the steady-delay score per class."""
+    return an.score_quartiles(_labelled(spark, base_dir))
+
+
+def model_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Median-filled feature vectors with constant columns removed."""
+    m = feature_join(spark, base_dir)
+    constant = {r["feature"] for r in mx.drop_constant_report(m).where("constant").collect()}
+    keep = [c for c in mx.numeric_columns(m) if c not in constant]
+    return mx.embedding_input(m.select("userId", *keep))
+
+
+def isolation_forest_fit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Node table of 100 isolation trees grown on up to 256 users each."""
+    return an.isolation_forest_fit(model_vectors(spark, base_dir).persist())
+
+
+def isolation_forest_score(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Isolation-forest score and label of every user."""
+    return anomaly_scoring.score_users(model_vectors(spark, base_dir))
+
+
+def anomaly_scoring_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Isolation-forest ranking of every matrix user, most anomalous first."""
+    return anomaly_scoring.run(model_vectors(spark, base_dir)).ranking
