@@ -15,15 +15,21 @@ to score every user is bounded whatever the number of users.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdsift.functions.ranking import average_rank, hash_order_key, row_positions
 
+# Functions of this module run inside Python tasks; ship them by value so the
+# executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 EULER_GAMMA = 0.5772156649
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdsift.functions.ranking import hash_order_key, row_positions
-from crowdsift.session import checkpoint_dir
+from crowdsift.session import checkpoint_dir, materialize
 
 DEFAULT_BLOCK_SIZE = 2048
 
@@ -172,7 +172,7 @@ def pagerank(
     degree = shared.groupBy("userId").agg(
         F.sum(F.col("_d") - 1).cast("double").alias("_W"), F.count(F.lit(1)).cast("double").alias("_nv")
     )
-    linked = degree.checkpoint(eager=True)
+    linked = materialize(degree)
     n = users.count()
     n_linked = linked.count()
     n_iso = n - n_linked
@@ -183,7 +183,7 @@ def pagerank(
         tol = 1e-5 * (1 - alpha) / n * (1 - alpha)
     uniform = 1.0 / n
     r_iso = uniform
-    ranks = linked.select("userId", "_W", "_nv", F.lit(uniform).alias("r")).checkpoint(eager=True)
+    ranks = materialize(linked.select("userId", "_W", "_nv", F.lit(uniform).alias("r")))
     edge_v = shared.select("userId", "videoId")
     per_video = Window.partitionBy("videoId")
     it = 0
@@ -206,7 +206,7 @@ def pagerank(
             )
             r_iso = (1 - alpha) / n + alpha * d_mass / n
             it += 1
-        ranks = ranks.checkpoint(eager=True)
+        ranks = materialize(ranks)
         change = (
             ranks.join(prev.select("userId", F.col("r").alias("_p")), "userId")
             .agg(F.sum(F.abs(F.col("r") - F.col("_p"))))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdsift.operators import anomaly as an
+from crowdsift.operators import embedding as em
 from crowdsift.operators import explore as ex
 from crowdsift.operators import features as fe
 from crowdsift.operators import graph as gr
@@ -487,3 +488,25 @@ def isolation_forest_score(spark: SparkSession, base_dir: str) -> DataFrame:
 def anomaly_scoring_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Isolation-forest ranking of every matrix user, most anomalous first."""
     return anomaly_scoring.run(model_vectors(spark, base_dir)).ranking
+
+
+# ---------------------------------------------------------------------------
+# Embedding
+
+
+def neighbor_graph(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each user's 15 nearest users (euclidean) in filled feature space."""
+    return em.neighbor_graph(embedding_input(spark, base_dir).persist(), k=15, metric="euclidean")
+
+
+def neighbor_layout_embedding(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Two layout coordinates per training user (the seeded 80% split)."""
+    vectors = embedding_input(spark, base_dir)
+    split = mx.train_test_split(vectors.select("userId"), 0.2, 42)
+    train = vectors.join(split.where(F.col("split") == "train"), "userId", "left_semi")
+    return em.layout(train.persist())
+
+
+def user_embedding_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Two layout coordinates for every user of the feature matrix."""
+    return em.layout(embedding_input(spark, base_dir).persist())

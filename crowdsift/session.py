@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
@@ -44,3 +46,18 @@ def build_session(app_name: str = "crowdsift", master: str | None = None) -> Spa
         .getOrCreate()
     )
     return spark
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a Parquet table under the checkpoint folder and read it back.
+
+    This cuts lineage like ``checkpoint()`` and also resets the optimizer's
+    size estimates to the real file sizes. Iterative jobs need the latter:
+    a checkpointed frame keeps the estimate of the plan it came from, and
+    estimates of chained joins multiply, so they would grow without bound
+    over the rounds.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
