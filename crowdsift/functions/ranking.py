@@ -14,6 +14,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crowdsift.session import materialize
+
 ROWS_PER_RANGE = 2_000_000
 
 
@@ -106,3 +108,26 @@ def row_positions(
     return tagged.withColumn(
         out_col, _offset_column(F.col("_bucket"), offsets) + F.row_number().over(w)
     ).drop("_bucket")
+
+
+def sorted_positions(df: DataFrame, order_col: str, out_col: str, partitions: int | None = None) -> DataFrame:
+    """Add ``out_col``: 0-based position of each row in ascending ``order_col``
+    (which must be unique), for any sortable type.
+
+    Rows are range-partitioned by value (Spark samples the boundaries), each
+    range is numbered by a window partitioned by range, and ranges are
+    shifted by the row counts of the ranges before them.
+    """
+    n_parts = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
+    # The range of each row is stored once, so later passes cannot re-sample
+    # different boundaries.
+    ranged = materialize(df.repartitionByRange(n_parts, order_col).withColumn("_range", F.spark_partition_id()))
+    counts = {int(r[0]): int(r[1]) for r in ranged.groupBy("_range").count().collect()}
+    offsets, running = {}, 0
+    for b in sorted(counts):
+        offsets[b] = running
+        running += counts[b]
+    w = Window.partitionBy("_range").orderBy(order_col)
+    return ranged.withColumn(
+        out_col, _offset_column(F.col("_range"), offsets) + F.row_number().over(w) - 1
+    ).drop("_range")

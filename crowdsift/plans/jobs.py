@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdsift.operators import anomaly as an
+from crowdsift.operators import community as cm
 from crowdsift.operators import embedding as em
 from crowdsift.operators import explore as ex
 from crowdsift.operators import features as fe
@@ -20,7 +21,7 @@ from crowdsift.operators import ingest as ig
 from crowdsift.operators import matrix as mx
 from crowdsift.operators import preprocess as pp
 from crowdsift.plans import anomaly_scoring, crawl
-from crowdsift.session import use_utc
+from crowdsift.session import materialize, use_utc
 from crowdsift.sources.pages import unparsed_counts
 from crowdsift.sources.tables import SCHEMAS, current_comments, first_write, last_write, read_table
 
@@ -510,3 +511,40 @@ def neighbor_layout_embedding(spark: SparkSession, base_dir: str) -> DataFrame:
 def user_embedding_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Two layout coordinates for every user of the feature matrix."""
     return em.layout(embedding_input(spark, base_dir).persist())
+
+
+# ---------------------------------------------------------------------------
+# Communities
+
+
+def _communities(comments: DataFrame, sample_size: int | None = None, resolution: float = 1.0) -> DataFrame:
+    edges = gr.user_video_graph(comments, sample_size=sample_size, seed=42)
+    users = edges.select("userId").distinct()
+    labels = cm.louvain(gr.user_projection(edges), users, resolution=resolution, seed=42)
+    return cm.number_communities(labels)
+
+
+def community_assignments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Community of every commenter by modularity optimisation on the full graph."""
+    return _communities(_comments(spark, base_dir))
+
+
+def community_sampled(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Communities on the graph of a seeded sample of 10,000 user-video edges."""
+    return _communities(_comments(spark, base_dir), sample_size=FEATURE_STORE_SAMPLE)
+
+
+def community_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Members per detected community."""
+    return cm.community_sizes(community_assignments(spark, base_dir))
+
+
+def community_comments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every comment of the members of the largest community, with names and titles."""
+    comments = _comments(spark, base_dir)
+    assignments = materialize(_communities(comments))
+    target = cm.largest_community(assignments)
+    return cm.community_comments(
+        comments, _accounts(spark, base_dir), _videos(spark, base_dir), assignments,
+        -1 if target is None else target,
+    )
