@@ -20,8 +20,9 @@ from crowdsift.operators import graph as gr
 from crowdsift.operators import ingest as ig
 from crowdsift.operators import matrix as mx
 from crowdsift.operators import preprocess as pp
-from crowdsift.plans import anomaly_scoring, crawl
-from crowdsift.session import materialize, use_utc
+from crowdsift.plans import anomaly_scoring, crawl, matrix_build
+from crowdsift.plans.feature_store import FeatureStore, default_data_version
+from crowdsift.session import checkpoint_dir, materialize, use_utc
 from crowdsift.sources.pages import unparsed_counts
 from crowdsift.sources.tables import SCHEMAS, current_comments, first_write, last_write, read_table
 
@@ -548,3 +549,71 @@ def community_comments(spark: SparkSession, base_dir: str) -> DataFrame:
         comments, _accounts(spark, base_dir), _videos(spark, base_dir), assignments,
         -1 if target is None else target,
     )
+
+
+# ---------------------------------------------------------------------------
+# Feature store and configured matrices
+
+
+def _work_dir(spark: SparkSession, name: str) -> str:
+    """A folder for a job's stored outputs inside the session's checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}"
+
+
+def feature_store(spark: SparkSession, base_dir: str) -> FeatureStore:
+    return FeatureStore(spark, _work_dir(spark, "feature_store"), keyed_tables(spark, base_dir),
+                        default_data_version("crawl", "1"))
+
+
+def feature_store_materialize(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latency statistics computed once, stored, and served from the store on reuse."""
+    store = feature_store(spark, base_dir)
+    store.compute("comment_latency", min_comments=2)
+    return store.compute("comment_latency", min_comments=2)
+
+
+def feature_lineage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catalogue of stored feature tables after storing every per-user feature."""
+    store = feature_store(spark, base_dir)
+    for name in mx.DEFAULT_ORDER:
+        store.compute(name)
+    return store.lineage()
+
+
+def feature_matrix_build(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The v5 configuration's scaled matrix of all selected users, with outputs written."""
+    result = matrix_build.run(
+        spark, keyed_tables(spark, base_dir), matrix_build.CONFIGS["v5"],
+        _work_dir(spark, "matrices"), store_root=_work_dir(spark, "feature_store"),
+    )
+    return result.matrices["all"]
+
+
+def _v5_split(spark: SparkSession, base_dir: str):
+    tables = keyed_tables(spark, base_dir)
+    config = matrix_build.CONFIGS["v5"]
+    frames, columns_of = [], {}
+    for g in config["feature_groups"]:
+        for f in g["features"]:
+            d = mx.FEATURES[f]
+            df = d.compute(tables, **{k: v for k, v in g["params"].items() if k in d.defaults})
+            columns_of.setdefault(f, df.columns)
+            frames.append(df)
+    joined = mx.join_features(frames).persist()
+    split = mx.train_test_split(joined.select("userId"), 0.2, 42)
+    train = joined.join(split.where(F.col("split") == "train"), "userId", "left_semi")
+    test = joined.join(split.where(F.col("split") == "test"), "userId", "left_semi")
+    model = pp.FeatureGroupPreprocessor(matrix_build.group_specs(config, columns_of)).fit(train)
+    return model, train, test
+
+
+def preprocess_fit_transform(spark: SparkSession, base_dir: str) -> DataFrame:
+    """v5 preprocessing fitted on the training users and applied to them."""
+    model, train, _ = _v5_split(spark, base_dir)
+    return model.transform(train)
+
+
+def preprocess_transform(spark: SparkSession, base_dir: str) -> DataFrame:
+    """v5 preprocessing fitted on the training users, applied to the test users."""
+    model, _, test = _v5_split(spark, base_dir)
+    return model.transform(test)
