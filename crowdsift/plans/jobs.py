@@ -8,6 +8,8 @@ feature, with the library's default parameters. Each takes
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ from crowdsift.plans import anomaly_scoring, crawl, matrix_build
 from crowdsift.plans.feature_store import FeatureStore, default_data_version
 from crowdsift.session import checkpoint_dir, materialize, use_utc
 from crowdsift.sources.pages import unparsed_counts
+from crowdsift.streaming import crawl_stream
 from crowdsift.sources.tables import SCHEMAS, current_comments, first_write, last_write, read_table
 
 
@@ -617,3 +620,12 @@ def preprocess_transform(spark: SparkSession, base_dir: str) -> DataFrame:
     """v5 preprocessing fitted on the training users, applied to the test users."""
     model, _, test = _v5_split(spark, base_dir)
     return model.transform(test)
+
+
+def crawl_ingest_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Comment rows after streaming every saved page through an incremental load."""
+    use_utc(spark)
+    work = f"{_work_dir(spark, 'crawl_stream')}/{uuid.uuid4().hex}"
+    paths = crawl_stream.StreamPaths(page_log=f"{work}/page_log", checkpoint=f"{work}/checkpoint")
+    crawl_stream.run_stream(spark, base_dir, paths)
+    return crawl_stream.current_comments(spark, paths.page_log)
