@@ -23,9 +23,12 @@ def resultant_length(mean_sin: Column, mean_cos: Column) -> Column:
 def circular_mean_hour(mean_sin: Column, mean_cos: Column) -> Column:
     """Mean hour in [0, 24), NULL when the hours have no mean direction.
 
-    A value within 1e-9 of 24 is folded to 0, so midnight never reads 24.
+    The angle is rounded to 10 decimals of an hour before wrapping, which
+    removes last-bit noise (hours 9 and 12 give exactly 10.5), and a value
+    within 1e-9 of 24 is folded to 0, so midnight never reads 24.
     """
-    raw = F.pmod(F.atan2(mean_sin, mean_cos) * F.lit(24.0 / (2.0 * math.pi)), F.lit(24.0))
+    hours = F.round(F.atan2(mean_sin, mean_cos) * F.lit(24.0) / F.lit(2.0 * math.pi), 10)
+    raw = F.pmod(hours, F.lit(24.0))
     folded = F.when(raw >= F.lit(24.0 - 1e-9), F.lit(0.0)).otherwise(raw)
     return F.when(resultant_length(mean_sin, mean_cos) >= F.lit(MIN_RESULTANT), folded)
 

@@ -28,7 +28,7 @@ def utc_hour(ts: Column) -> Column:
 
 def hour_angle(hour: Column) -> Column:
     """Position of an hour on the 24-hour circle, in radians."""
-    return hour.cast("double") * F.lit(2.0 * math.pi / 24.0)
+    return F.lit(2.0 * math.pi) * hour.cast("double") / F.lit(24.0)
 
 
 def parse_utc(text: Column) -> Column:

@@ -5,8 +5,8 @@ u AS (SELECT userId, avg(sin(2 * pi() * hr / 24)) AS s, avg(cos(2 * pi() * hr /
       FROM h GROUP BY userId HAVING count(*) >= 2),
 m AS (SELECT userId, n,
              CASE WHEN sqrt(s * s + co * co) < 1e-9 THEN NULL
-                  ELSE CASE WHEN (((atan2(s, co) * 24 / (2 * pi())) % 24) + 24) % 24 >= 24 - 1e-9 THEN 0.0
-                            ELSE (((atan2(s, co) * 24 / (2 * pi())) % 24) + 24) % 24 END END AS mh
+                  ELSE CASE WHEN ((round(atan2(s, co) * 24 / (2 * pi()), 10) % 24) + 24) % 24 >= 24 - 1e-9 THEN 0.0
+                            ELSE ((round(atan2(s, co) * 24 / (2 * pi()), 10) % 24) + 24) % 24 END END AS mh
       FROM u)
 SELECT m.userId, any_value(m.mh) AS circular_mean_hour,
        avg(least((((h.hr - m.mh) % 24) + 24) % 24, (((m.mh - h.hr) % 24) + 24) % 24)) AS mean_hour_deviance,
