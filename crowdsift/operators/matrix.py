@@ -81,20 +81,21 @@ def join_features(frames: Sequence[DataFrame], key: str = "userId") -> DataFrame
     """
     seen: set[str] = {key}
     parts: list[tuple[DataFrame, list[str]]] = []
+    types = {}
     for df in frames:
-        cols = [c for c in df.columns if c not in seen]
+        schema = df.schema
+        cols = [f.name for f in schema.fields if f.name not in seen]
         seen.update(cols)
         parts.append((df, cols))
+        for f in schema.fields:
+            if f.name in cols:
+                types[f.name] = f.dataType
     order = [c for _, cols in parts for c in cols]
-    types = {}
-    for df, cols in parts:
-        for c in cols:
-            types[c] = df.schema[c].dataType
     tagged = []
-    for i, (df, cols) in enumerate(parts):
+    for df, cols in parts:
         sel = [F.col(key)]
         for c in order:
-            sel.append(F.col(c).alias(c) if c in cols else F.lit(None).cast(types[c]).alias(c))
+            sel.append(F.col(c) if c in cols else F.lit(None).cast(types[c]).alias(c))
         tagged.append(df.select(*sel))
     union = tagged[0]
     for t in tagged[1:]:
