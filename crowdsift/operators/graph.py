@@ -50,34 +50,62 @@ def _blocked(df: DataFrame, group_cols: list[str], size_col: str, member: Column
     return df.withColumn("_nb", nb).withColumn("_blk", F.pmod(F.xxhash64(member), F.col("_nb")).cast("int"))
 
 
+def dense_user_ids(users: DataFrame) -> DataFrame:
+    """``userId`` -> ``uid``, a dense integer id (1..n) in a seeded hash order.
+
+    Pairs are generated and aggregated on one 64-bit key packed from two uids,
+    which is far cheaper to shuffle and hash than two strings; ids are mapped
+    back to strings only for the result.
+    """
+    keyed = users.select("userId", hash_order_key(0, F.col("userId")).alias("_k"))
+    return row_positions(keyed, "_k", "userId", "uid").select("userId", F.col("uid").cast("long"))
+
+
+def _pack(a: Column, b: Column) -> Column:
+    return F.shiftleft(F.least(a, b), 32) + F.greatest(a, b)
+
+
+def _named_pairs(pairs: DataFrame, ids: DataFrame, packed: str, extra: list[str]) -> DataFrame:
+    """Replace a packed uid pair by userId1 < userId2 (string order)."""
+    a = ids.select(F.col("uid").alias("_ua"), F.col("userId").alias("_na"))
+    b = ids.select(F.col("uid").alias("_ub"), F.col("userId").alias("_nb"))
+    named = (
+        pairs.withColumn("_ua", F.shiftright(F.col(packed), 32))
+        .withColumn("_ub", F.col(packed).bitwiseAND(F.lit(0xFFFFFFFF)))
+        .join(a, "_ua")
+        .join(b, "_ub")
+    )
+    return named.select(
+        F.least("_na", "_nb").alias("userId1"), F.greatest("_na", "_nb").alias("userId2"), *extra
+    )
+
+
 def user_projection(edges: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """User-user edges (userId1 < userId2) weighted by shared videos."""
+    ids = dense_user_ids(edges.select("userId").distinct())
     audience = edges.groupBy("videoId").agg(F.count(F.lit(1)).alias("_d")).where(F.col("_d") > 1)
-    e = _blocked(edges.join(audience, "videoId", "inner"), ["videoId"], "_d", F.col("userId"), block_size)
+    e = edges.join(audience, "videoId", "inner").join(ids, "userId").select("videoId", "_d", "uid")
+    e = _blocked(e, ["videoId"], "_d", F.col("uid"), block_size)
     # A pair of users in blocks i <= j meets in task (video, i, j) exactly once.
     left = e.select(
         "videoId",
         F.col("_blk").alias("_i"),
         F.explode(F.sequence(F.col("_blk"), F.col("_nb") - 1)).alias("_j"),
-        F.col("userId").alias("_u1"),
+        F.col("uid").alias("_u1"),
     )
     right = e.select(
         "videoId",
         F.explode(F.sequence(F.lit(0), F.col("_blk"))).alias("_i"),
         F.col("_blk").alias("_j"),
-        F.col("userId").alias("_u2"),
+        F.col("uid").alias("_u2"),
     )
     pairs = left.join(right, ["videoId", "_i", "_j"], "inner").where(
         (F.col("_i") < F.col("_j")) | (F.col("_u1") < F.col("_u2"))
     )
-    return (
-        pairs.select(
-            F.least("_u1", "_u2").alias("userId1"),
-            F.greatest("_u1", "_u2").alias("userId2"),
-        )
-        .groupBy("userId1", "userId2")
-        .agg(F.count(F.lit(1)).alias("weight"))
+    weights = pairs.select(_pack(F.col("_u1"), F.col("_u2")).alias("_p")).groupBy("_p").agg(
+        F.count(F.lit(1)).alias("weight")
     )
+    return _named_pairs(weights, ids, "_p", ["weight"])
 
 
 def temporal_co_commenting(
@@ -95,9 +123,11 @@ def temporal_co_commenting(
     user blocks, so a burst of comments on a hot video is spread over tasks.
     """
     w = int(round(window_minutes * 60_000_000))
-    c = comments.select("userId", "videoId", F.unix_micros("publishDate").alias("_t")).where(
+    base = comments.select("userId", "videoId", F.unix_micros("publishDate").alias("_t")).where(
         F.col("_t").isNotNull()
     )
+    ids = dense_user_ids(base.select("userId").distinct())
+    c = base.join(ids, "userId").select("uid", "videoId", "_t")
     if w > 0:
         c = c.withColumn("_b", F.floor(F.col("_t") / F.lit(w)).cast("bigint"))
         offsets = [-1, 0, 1]
@@ -105,41 +135,40 @@ def temporal_co_commenting(
         c = c.withColumn("_b", F.col("_t"))
         offsets = [0]
     sizes = c.groupBy("videoId", "_b").agg(F.count(F.lit(1)).alias("_n"))
-    right = _blocked(c.join(sizes, ["videoId", "_b"], "inner"), ["videoId", "_b"], "_n", F.col("userId"), block_size)
+    right = _blocked(c.join(sizes, ["videoId", "_b"], "inner"), ["videoId", "_b"], "_n", F.col("uid"), block_size)
     right = right.select(
         "videoId",
         "_b",
         F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("_i"),
         F.col("_blk").alias("_j"),
-        F.col("userId").alias("_u2"),
+        F.col("uid").alias("_u2"),
         F.col("_t").alias("_t2"),
     )
     shifted = c.select(
-        "userId", "videoId", "_t", F.explode(F.array(*[F.col("_b") + F.lit(o) for o in offsets])).alias("_b")
+        "uid", "videoId", "_t", F.explode(F.array(*[F.col("_b") + F.lit(o) for o in offsets])).alias("_b")
     )
-    left = _blocked(shifted.join(sizes, ["videoId", "_b"], "inner"), ["videoId", "_b"], "_n", F.col("userId"), block_size)
+    left = _blocked(shifted.join(sizes, ["videoId", "_b"], "inner"), ["videoId", "_b"], "_n", F.col("uid"), block_size)
     left = left.select(
         "videoId",
         "_b",
         F.col("_blk").alias("_i"),
         F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("_j"),
-        F.col("userId").alias("_u1"),
+        F.col("uid").alias("_u1"),
         F.col("_t").alias("_t1"),
     )
     matches = left.join(right, ["videoId", "_b", "_i", "_j"], "inner").where(
         (F.col("_u1") < F.col("_u2")) & (F.abs(F.col("_t1") - F.col("_t2")) <= F.lit(w))
     )
-    per_video = matches.select(
-        F.col("_u1").alias("userId1"), F.col("_u2").alias("userId2"), "videoId"
-    ).distinct()
-    return (
-        per_video.groupBy("userId1", "userId2")
+    per_video = matches.select(_pack(F.col("_u1"), F.col("_u2")).alias("_p"), "videoId").distinct()
+    counted = (
+        per_video.groupBy("_p")
         .agg(
             F.count(F.lit(1)).alias("coCommentCount"),
             F.array_sort(F.collect_list("videoId")).alias("sharedVideos"),
         )
         .where(F.col("coCommentCount") >= int(min_videos))
     )
+    return _named_pairs(counted, ids, "_p", ["coCommentCount", "sharedVideos"])
 
 
 # ---------------------------------------------------------------------------
