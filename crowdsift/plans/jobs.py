@@ -27,7 +27,8 @@ from crowdsift.plans.feature_store import FeatureStore, default_data_version
 from crowdsift.session import checkpoint_dir, materialize, use_utc
 from crowdsift.sources.pages import unparsed_counts
 from crowdsift.streaming import crawl_stream
-from crowdsift.sources.tables import SCHEMAS, current_comments, first_write, last_write, read_table
+from crowdsift.sources.tables import SCHEMAS, current_comments, first_write, last_write, peek, read_table
+from crowdsift.sources.tables import sql_query as run_sql
 
 
 def _comments(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -105,6 +106,36 @@ def steady_delay_suspects(spark: SparkSession, base_dir: str, n: int = 20) -> Da
     return scores.orderBy(F.col("latency_variance_score").desc(), F.col("userId")).limit(n)
 
 
+# ---------------------------------------------------------------------------
+# Table access
+
+
+def table_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One arbitrary stored comment row, a quick look at the table's contents."""
+    use_utc(spark)
+    return peek(spark, base_dir, "comments")
+
+
+# Comments (each counted once, however often it was loaded) and commenters
+# per channel, for channels with at least :min_comments comments.
+CHANNEL_ACTIVITY_SQL = """
+SELECT v.channelId,
+       COUNT(DISTINCT c.commentId)   AS comments,
+       COUNT(DISTINCT c.commenterId) AS commenters,
+       COUNT(DISTINCT c.videoId)     AS videos
+FROM comments c
+JOIN videos v ON v.videoId = c.videoId
+GROUP BY v.channelId
+HAVING COUNT(DISTINCT c.commentId) >= :min_comments
+"""
+
+
+def sql_query(spark: SparkSession, base_dir: str, min_comments: int = 1) -> DataFrame:
+    """Ad-hoc parameterised SQL over the keyed tables: activity per channel."""
+    use_utc(spark)
+    return run_sql(spark, base_dir, CHANNEL_ACTIVITY_SQL, {"min_comments": int(min_comments)})
+
+
 # ---------------------------------------------------------------------------
 # Exploration reports
 

@@ -92,3 +92,22 @@ def current_comments(spark: SparkSession, base_dir: str) -> DataFrame:
     """First write of every comment, with ``userId`` naming its commenter."""
     comments = first_write(read_table(spark, base_dir, "comments"))
     return comments.withColumn("userId", F.col("commenterId"))
+
+
+def register_views(spark: SparkSession, base_dir: str) -> list[str]:
+    """Register each keyed table as a temporary view named after the table."""
+    for name in SCHEMAS:
+        read_table(spark, base_dir, name).createOrReplaceTempView(name)
+    return list(SCHEMAS)
+
+
+def sql_query(spark: SparkSession, base_dir: str, query: str, args: dict | None = None) -> DataFrame:
+    """Run ad-hoc SQL over the keyed tables, with ``:name`` parameters bound from ``args``.
+
+    The tables are visible under their own names. Parameters are bound by
+    Spark, never pasted into the text, so values need no quoting. The result
+    is a lazy DataFrame; iterate it with ``toLocalIterator()`` to stream rows
+    to the caller without holding them all.
+    """
+    register_views(spark, base_dir)
+    return spark.sql(query, args=args or {})
