@@ -210,3 +210,35 @@ def largest_community(assignments: DataFrame) -> int | None:
         .first()
     )
     return None if row is None else int(row[0])
+
+
+def communities_of_pairs(pairs: DataFrame, weight_col: str = "coCommentCount", resolution: float = 1.0,
+                         seed: int = 42) -> DataFrame:
+    """Communities of a weighted pair list (``userId1``, ``userId2``, ``weight_col``).
+
+    Only users that appear in a pair are vertices: for coordination pairs this
+    groups accounts that act together, rather than accounts that merely share
+    an audience. Returns ``userId``, ``communityId`` and ``communitySize``.
+    """
+    edges = pairs.select("userId1", "userId2", F.col(weight_col).cast("double").alias("weight"))
+    users = edges.select(F.col("userId1").alias("userId")).union(edges.select("userId2")).distinct()
+    return number_communities(louvain(edges, users, resolution=resolution, seed=seed))
+
+
+def community_anomaly_overlap(assignments: DataFrame, scores: DataFrame) -> DataFrame:
+    """Per community: members, members with a model score, those labelled
+    anomalous, and the anomalous share of the scored members.
+
+    A community whose members are mostly flagged by the per-account model is a
+    coordinated group of unusual accounts; one with a low share is an ordinary
+    audience.
+    """
+    labelled = assignments.select("userId", "communityId").join(
+        scores.select("userId", "is_anomaly"), "userId", "left"
+    )
+    return labelled.groupBy("communityId").agg(
+        F.count(F.lit(1)).alias("members"),
+        F.count("is_anomaly").alias("scored"),
+        F.count_if(F.col("is_anomaly")).alias("anomalous"),
+        F.try_divide(F.count_if(F.col("is_anomaly")).cast("double"), F.count("is_anomaly")).alias("anomalousShare"),
+    )

@@ -585,6 +585,20 @@ def community_comments(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def co_commenting_communities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Communities of the coordination graph: accounts linked by commenting
+    within an hour of each other on at least three videos, weighted by the
+    number of such videos."""
+    pairs = materialize(gr.temporal_co_commenting(_comments(spark, base_dir), 60, 3))
+    return cm.communities_of_pairs(pairs, "coCommentCount")
+
+
+def community_anomaly_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each shared-audience community that the isolation forest flags."""
+    assignments = materialize(community_assignments(spark, base_dir))
+    return cm.community_anomaly_overlap(assignments, isolation_forest_score(spark, base_dir))
+
+
 # ---------------------------------------------------------------------------
 # Feature store and configured matrices
 

@@ -192,3 +192,35 @@ def test_layout_keeps_separated_clusters_apart(spark):
     gap = np.linalg.norm(ca.mean(axis=0) - cb.mean(axis=0))
     spread = max(ca.std(axis=0).max(), cb.std(axis=0).max())
     assert gap > 2 * spread
+
+
+def test_communities_of_pairs_separates_two_dense_groups(spark):
+    # Made-up coordination pairs: two groups of four accounts acting together,
+    # joined by a single light pair.
+    group_a = [f"a{i}" for i in range(4)]
+    group_b = [f"b{i}" for i in range(4)]
+    rows = [(x, y, 5) for g in (group_a, group_b) for x, y in itertools.combinations(g, 2)]
+    rows.append(("a0", "b0", 1))
+    pairs = spark.createDataFrame(rows, "userId1 string, userId2 string, coCommentCount long")
+    got = {r["userId"]: r["communityId"] for r in cm.communities_of_pairs(pairs).collect()}
+    assert set(got) == set(group_a) | set(group_b)
+    assert len({got[u] for u in group_a}) == 1 and len({got[u] for u in group_b}) == 1
+    assert got["a0"] != got["b0"]
+
+
+def test_community_anomaly_overlap_matches_brute_force(spark):
+    # Made-up labels: one account without a score and a community of one.
+    assign = [("u1", 0), ("u2", 0), ("u3", 0), ("u4", 1), ("u5", 1), ("u6", 2)]
+    scores = [("u1", True), ("u2", False), ("u4", True), ("u5", True), ("u6", False), ("other", True)]
+    got = cm.community_anomaly_overlap(
+        spark.createDataFrame(assign, "userId string, communityId int"),
+        spark.createDataFrame(scores, "userId string, is_anomaly boolean"),
+    ).collect()
+    label = dict(scores)
+    want = {}
+    for u, c in assign:
+        m, s, a = want.get(c, (0, 0, 0))
+        want[c] = (m + 1, s + (u in label), a + bool(label.get(u)))
+    assert {r["communityId"]: (r["members"], r["scored"], r["anomalous"]) for r in got} == want
+    shares = {r["communityId"]: r["anomalousShare"] for r in got}
+    assert shares == {c: a / s for c, (m, s, a) in want.items()}
