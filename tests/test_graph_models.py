@@ -224,3 +224,10 @@ def test_community_anomaly_overlap_matches_brute_force(spark):
     assert {r["communityId"]: (r["members"], r["scored"], r["anomalous"]) for r in got} == want
     shares = {r["communityId"]: r["anomalousShare"] for r in got}
     assert shares == {c: a / s for c, (m, s, a) in want.items()}
+
+
+def test_communities_of_pairs_without_pairs_is_empty(spark):
+    pairs = spark.createDataFrame([], "userId1 string, userId2 string, coCommentCount long")
+    out = cm.communities_of_pairs(pairs)
+    assert out.columns == ["userId", "communityId", "communitySize"]
+    assert out.count() == 0
