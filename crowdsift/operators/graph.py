@@ -55,7 +55,8 @@ def dense_user_ids(users: DataFrame) -> DataFrame:
 
     Pairs are generated and aggregated on one 64-bit key packed from two uids,
     which is far cheaper to shuffle and hash than two strings; ids are mapped
-    back to strings only for the result.
+    back to strings only for the result. The packing is exact for up to
+    2^32 - 1 distinct users.
     """
     keyed = users.select("userId", hash_order_key(0, F.col("userId")).alias("_k"))
     return row_positions(keyed, "_k", "userId", "uid").select("userId", F.col("uid").cast("long"))
@@ -70,7 +71,7 @@ def _named_pairs(pairs: DataFrame, ids: DataFrame, packed: str, extra: list[str]
     a = ids.select(F.col("uid").alias("_ua"), F.col("userId").alias("_na"))
     b = ids.select(F.col("uid").alias("_ub"), F.col("userId").alias("_nb"))
     named = (
-        pairs.withColumn("_ua", F.shiftright(F.col(packed), 32))
+        pairs.withColumn("_ua", F.shiftrightunsigned(F.col(packed), 32))
         .withColumn("_ub", F.col(packed).bitwiseAND(F.lit(0xFFFFFFFF)))
         .join(a, "_ua")
         .join(b, "_ub")
