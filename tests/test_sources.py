@@ -64,3 +64,9 @@ def test_matrix_round_trip_keeps_ids_as_text(spark, scratch):
         assert sorted(tuple(r) for r in back.collect()) == sorted(rows, key=lambda r: r)
     typed = read_matrix(spark, csv_path, "userId string, latency double, comment_count int")
     assert sorted(tuple(r) for r in typed.collect()) == sorted(rows)
+
+
+def test_sql_without_parameters_sees_every_keyed_table(spark, small_dir):
+    for name in SCHEMAS:
+        got = sql_query(spark, small_dir, f"SELECT count(*) AS n FROM {name}").first()["n"]
+        assert got == spark.read.parquet(os.path.join(small_dir, f"{name}.parquet")).count()
