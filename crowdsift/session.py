@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +18,10 @@ def use_utc(spark: SparkSession) -> SparkSession:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster uses for checkpoints.
 
-    Iterative jobs cut their lineage there. The folder must be configured on
-    the session (``spark.checkpoint.dir``) or on the context; a job never
-    invents a machine-local one.
+    Iterative jobs cut their lineage there. A cluster names the folder in
+    ``spark.checkpoint.dir``, as its machines share no local disk. Only a
+    session that runs on one machine (``local[...]``) gets a temporary folder
+    if none is named.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -26,9 +29,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; iterative jobs need a shared checkpoint folder"
-        )
+        if not re.match(r"local(\[|$)", sc.master):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; iterative jobs need a shared checkpoint folder"
+            )
+        configured = tempfile.mkdtemp(prefix="crowdsift-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
