@@ -1,6 +1,6 @@
 """The main text of web pages, chosen by tag-path ratios.
 
-A page is read as a sequence of text blocks, each with the path of tags from the root to it. Blocks
+A page is read as a sequence of text blocks, each with the path of tags (and their classes) to it. Blocks
 inside elements that announce themselves as something else (navigation, adverts, forms, comments and so
 on, by tag, role, class or id) are left out, and if the page marks an article or main part with text,
 only that counts. For each remaining path, the text length and the punctuation per block are fused into
@@ -46,14 +46,14 @@ _PUNCTUATION = re.compile(r"[.,;:!?…。、，；：！？]")
 
 def text_blocks(page: str) -> list[tuple[tuple[str, ...], bool, str]]:
     """(tag path, whether an element on it is marked as other than main text, text) of each block."""
-    stack: list[tuple[str, bool]] = []
+    stack: list[tuple[str, bool, str]] = []
     blocks, parts, at = [], [], 0
 
     def finish() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            blocks.append((tuple(t for t, _ in stack), bool(stack) and stack[-1][1], text))
+            blocks.append((tuple(label for _, _, label in stack), bool(stack) and stack[-1][1], text))
 
     while match := _TAG.search(page, at):
         parts.append(page[at : match.start()])
@@ -67,7 +67,7 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], bool, str]]:
             continue
         finish()
         if match[1]:
-            if any(t == tag for t, _ in stack):
+            if any(t == tag for t, _, _ in stack):
                 while stack.pop()[0] != tag:
                     pass
             continue
@@ -85,11 +85,12 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], bool, str]]:
             at = end.end() if end else len(page)
             continue
         names = " ".join(m[1] for m in _NAMED.finditer(match[3])).lower() if match[3] else ""
-        in_article = any(t in ("article", "main") for t, _ in stack)
+        in_article = any(t in ("article", "main") for t, _, _ in stack)
         other = tag in OTHER or (tag == "header" and not in_article)
         if not other and tag not in ("html", "body", "article", "main"):
             other = bool(names and MARKS.search(names)) and not (tag == "header" and in_article)
-        stack.append((tag, other or (bool(stack) and stack[-1][1])))
+        label = f"{tag} {names}" if names and tag not in ("html", "body", "article", "main") else tag
+        stack.append((tag, other or (bool(stack) and stack[-1][1]), label))
     parts.append(page[at:])
     finish()
     return blocks

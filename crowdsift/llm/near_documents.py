@@ -41,6 +41,7 @@ from crowdsift.llm.wordhash import Words, mix
 from crowdsift.session import materialize
 
 COUNTER_BITS = 22
+MEMBER_BITS = 25
 STRIPES = 64
 BLOCK = 2000
 LONG_LIST = 500
@@ -128,7 +129,9 @@ def _prefixes(batches: Iterator[pa.RecordBatch], n: int, percent: int, levels) -
             place = np.arange(len(text)) - (np.cumsum(size) - size)[text]
             needed = -(-size * percent // 100)
             wanted = (place <= (size - needed)[text]) & (rank > 0)
-            yield pa.record_batch([tables.signed(value[wanted]), tables.signed(key[text[wanted]])], ["shingle", "set_key"])
+            text, place = text[wanted], place[wanted]
+            columns = [tables.signed(value[wanted]), tables.signed(key[text]), pa.array(size[text], pa.int32()), pa.array(place, pa.int32())]
+            yield pa.record_batch(columns, ["shingle", "set_key", "size", "place"])
 
 
 class Block:
@@ -192,6 +195,46 @@ def _links(table: pa.Table, n: int, percent: int) -> pa.Table:
     return pa.table({"a": keys[new], "b": ends[new]})
 
 
+def _hub_members(prefixes: DataFrame, percent: int) -> DataFrame:
+    """(set_key, hub): the sets that share a shingle, under the smallest of their keys.
+
+    Where just two sets meet, they are dropped if their sizes, or the places of the shingle in their
+    order, rule out enough overlap. Such chance meetings are most of all meetings in a large corpus.
+    """
+    one = F.struct("set_key", "size", "place")
+    lists = prefixes.groupBy("shingle").agg(F.min(one).alias("a"), F.max(one).alias("b"), F.count("*").alias("n"))
+    lists = lists.where("a.set_key <> b.set_key")
+    most = F.expr("least(a.place, b.place) + least(a.size - a.place, b.size - b.place)")
+    two = lists.where((F.col("n") == 2) & (100 * most >= percent * (F.col("a.size") + F.col("b.size") - most)))
+    two = two.select(F.explode(F.array("a.set_key", "b.set_key")).alias("set_key"), F.col("a.set_key").alias("hub"))
+    more = lists.where("n > 2").select("shingle", F.col("a.set_key").alias("hub"))
+    return two.union(prefixes.select("shingle", "set_key").join(more, "shingle").select("set_key", "hub")).distinct()
+
+
+def _possible_members(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """Documents that may be among the members, told by a bitmap of 2 ** `MEMBER_BITS` hash slots.
+
+    It keeps most other texts out of the join that follows, and its size is the same for any corpus.
+    """
+    slot = F.shiftrightunsigned("row_key", 64 - MEMBER_BITS) + 1
+    rows = (
+        members.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("bucket"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect()
+    )
+    bits = np.zeros((1 << MEMBER_BITS) // 8, np.uint8).reshape(-1, 4096)
+    for row in rows:
+        bits[row["bucket"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    shared = docs.sparkSession.sparkContext.broadcast(bits.ravel())
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch["row_key"].to_numpy().view(np.uint64) >> np.uint64(64 - MEMBER_BITS)
+            held = shared.value[(at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8) & 1
+            yield batch.filter(pa.array(held.astype(bool)))
+
+    return docs.mapInArrow(select, docs.schema)
+
+
 def group_documents(docs: DataFrame, n: int = 5, percent: int = 80, block: int = BLOCK) -> DataFrame:
     """One row per document: `doc_id`, `row_key`, `n_shingles` and `component_id`, the smallest id
     that links reach, itself included."""
@@ -203,9 +246,10 @@ def group_documents(docs: DataFrame, n: int = 5, percent: int = 80, block: int =
             f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, row_key long, n_shingles long, set_key long",
         )
     )
-    prefixes = docs.select("text").mapInArrow(lambda batches: _prefixes(batches, n, percent, levels), "shingle long, set_key long")
-    hubs = prefixes.groupBy("shingle").agg(F.min("set_key").alias("hub"), F.max("set_key").alias("last")).where("hub <> last")
-    members = prefixes.join(hubs.select("shingle", "hub"), "shingle").select("set_key", "hub").distinct()
+    prefixes = docs.select("text").mapInArrow(
+        lambda batches: _prefixes(batches, n, percent, levels), "shingle long, set_key long, size int, place int"
+    )
+    members = _hub_members(prefixes, percent)
     one = profile.where("set_key IS NOT NULL").groupBy("set_key").agg(F.min("row_key").alias("row_key"))
     members = materialize(members.join(one, "set_key"))
 
@@ -215,7 +259,7 @@ def group_documents(docs: DataFrame, n: int = 5, percent: int = 80, block: int =
         members.join(large, "hub", "left")
         .withColumn("slices", F.coalesce("slices", F.lit(1)))
         .withColumn("slice", F.pmod(F.hash("set_key"), "slices"))
-        .join(docs.select("row_key", "text"), "row_key")
+        .join(_possible_members(docs.select("row_key", "text"), members), "row_key")
         .select("hub", "slices", "slice", "set_key", "text")
     )
     everywhere = F.sequence(F.lit(0), F.col("slices") - 1)

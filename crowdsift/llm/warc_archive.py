@@ -107,7 +107,7 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str, dictionary: bytes) ->
         for page_id, url, html, largest in zip(*(batch[c].to_pylist() for c in ("page_id", "url", "html", "largest"))):
             if out is None:
                 name, held, records = f"{uuid.uuid4().hex}.warc.zst", 0, 0
-                out = store.open_output_stream(f"{path}/{name}")
+                out = store.open_output_stream(f"{path}/{name}", compression=None)
                 if dictionary:
                     out.write(struct.pack("<II", _DICTIONARY_FRAME, len(dictionary)) + dictionary)
             frame = compress(make_record(page_id, url, (html or "").encode(), largest, largest is not None and largest != page_id))
@@ -165,7 +165,7 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
         for batch in batches:
             for name in batch["archive"].to_pylist():
                 rows: list[dict] = []
-                with store.open_input_stream(f"{path}/{name}") as source:
+                with store.open_input_stream(f"{path}/{name}", compression=None) as source:
                     for record in records_of(source):
                         rows.append({k: v for k, v in parse_record(record).items() if k != "payload"})
                         if len(rows) == 10_000:
