@@ -129,9 +129,9 @@ def _prefixes(batches: Iterator[pa.RecordBatch], n: int, percent: int, levels) -
             place = np.arange(len(text)) - (np.cumsum(size) - size)[text]
             needed = -(-size * percent // 100)
             wanted = (place <= (size - needed)[text]) & (rank > 0)
-            text, place = text[wanted], place[wanted]
-            columns = [tables.signed(value[wanted]), tables.signed(key[text]), pa.array(size[text], pa.int32()), pa.array(place, pa.int32())]
-            yield pa.record_batch(columns, ["shingle", "set_key", "size", "place"])
+            text = text[wanted]
+            columns = [tables.signed(value[wanted]), tables.signed(key[text]), pa.array(size[text], pa.int32())]
+            yield pa.record_batch(columns, ["shingle", "set_key", "size"])
 
 
 class Block:
@@ -198,16 +198,15 @@ def _links(table: pa.Table, n: int, percent: int) -> pa.Table:
 def _hub_members(prefixes: DataFrame, percent: int) -> DataFrame:
     """(set_key, hub): the sets that share a shingle, under the smallest of their keys.
 
-    Where just two sets meet, they are dropped if their sizes, or the places of the shingle in their
-    order, rule out enough overlap. Such chance meetings are most of all meetings in a large corpus.
+    Where just two sets meet, they are dropped if their sizes rule out enough overlap. Such chance
+    meetings are most of all meetings in a large corpus.
     """
-    one = F.struct("set_key", "size", "place")
-    lists = prefixes.groupBy("shingle").agg(F.min(one).alias("a"), F.max(one).alias("b"), F.count("*").alias("n"))
-    lists = lists.where("a.set_key <> b.set_key")
-    most = F.expr("least(a.place, b.place) + least(a.size - a.place, b.size - b.place)")
-    two = lists.where((F.col("n") == 2) & (100 * most >= percent * (F.col("a.size") + F.col("b.size") - most)))
-    two = two.select(F.explode(F.array("a.set_key", "b.set_key")).alias("set_key"), F.col("a.set_key").alias("hub"))
-    more = lists.where("n > 2").select("shingle", F.col("a.set_key").alias("hub"))
+    ends = [f(c).alias(f"{f.__name__}_{c}") for c in ("set_key", "size") for f in (F.min, F.max)]
+    lists = prefixes.groupBy("shingle").agg(*ends, F.count("*").alias("n")).where("min_set_key <> max_set_key")
+    lists = materialize(lists.where((F.col("n") > 2) | (100 * F.col("min_size") >= percent * F.col("max_size"))))
+    hub = F.col("min_set_key").alias("hub")
+    two = lists.where("n = 2").select(F.explode(F.array("min_set_key", "max_set_key")).alias("set_key"), hub)
+    more = lists.where("n > 2").select("shingle", hub)
     return two.union(prefixes.select("shingle", "set_key").join(more, "shingle").select("set_key", "hub")).distinct()
 
 
@@ -247,7 +246,7 @@ def group_documents(docs: DataFrame, n: int = 5, percent: int = 80, block: int =
         )
     )
     prefixes = docs.select("text").mapInArrow(
-        lambda batches: _prefixes(batches, n, percent, levels), "shingle long, set_key long, size int, place int"
+        lambda batches: _prefixes(batches, n, percent, levels), "shingle long, set_key long, size int"
     )
     members = _hub_members(prefixes, percent)
     one = profile.where("set_key IS NOT NULL").groupBy("set_key").agg(F.min("row_key").alias("row_key"))

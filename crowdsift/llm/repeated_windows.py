@@ -5,9 +5,11 @@ sequence starts anywhere else in the corpus is repeated, and the words that repe
 removed. Overlapping windows merge into maximal intervals.
 
 Counting every window would shuffle more bytes than the texts hold. Most windows can be ruled out
-first: equal windows have the same smallest `seed`-word hash, and only about one position in fifteen
+first: equal windows have the same smallest `seed`-word hash, and only about one position in ten
 is the smallest of some window. Seeds are counted over the corpus, and only windows whose seed repeats
-are counted themselves. The result is the same as that of counting all windows.
+are counted themselves. Texts that occur as a whole more than once lose all words if they fill a window;
+one of them stands for the others when windows are counted. The result is the same as that of counting
+all windows.
 
 Defined cases: a null text has no words; a text shorter than a window loses nothing; rows with equal
 id and text are two occurrences of their windows and so remove each other; an empty table gives an
@@ -28,7 +30,7 @@ from crowdsift.llm import tables
 from crowdsift.llm.wordhash import Words
 
 WINDOW = 35
-SEED = 8
+SEED = 16
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -84,8 +86,9 @@ def _windows_of(batches: Iterator[pa.RecordBatch], window: int, seed: int) -> It
                     tables.signed(words.grams(window)[at]),
                     pa.array(part["row_key"].to_numpy()[text]),
                     pa.array((at - words.first[text]).astype(np.int32)),
+                    part["copied"].take(pa.array(text)),
                 ],
-                ["window", "row_key", "start"],
+                ["window", "row_key", "start", "copied"],
             )
 
 
@@ -102,9 +105,12 @@ def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBa
     for batch in batches:
         for part, texts in tables.slices(batch, tables.byte_strings(batch["text"])):
             counts, removed, kept, spans = [], [], [], []
-            for text, starts in zip(texts, part["starts"].to_pylist()):
+            for text, starts, copied in zip(texts, part["starts"].to_pylist(), part["copied"].to_pylist()):
                 words = text.split()
-                intervals = merge_windows(starts or [], window)
+                if copied and len(words) >= window:
+                    intervals = [(0, len(words))]
+                else:
+                    intervals = merge_windows(starts or [], window)
                 counts.append(len(words))
                 for begin, end in reversed(intervals):
                     del words[begin:end]
@@ -133,12 +139,21 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, seed: int = SEED) -> D
     )
     repeated = seeds.groupBy("seed").count().where("count > 1").select("seed")
     wanted = seeds.join(repeated, "seed").groupBy("row_key").agg(F.collect_set("seed").alias("seeds"))
-    windows = docs.join(wanted, "row_key").select("text", "row_key", "seeds").mapInArrow(
-        lambda batches: _windows_of(batches, window, seed), "window long, row_key long, start int"
+
+    texts = docs.select("row_key", F.xxhash64("text").alias("text_key"))
+    whole = texts.groupBy("text_key").agg(F.count("*").alias("n"), F.min("row_key").alias("first")).where("n > 1")
+    copies = texts.join(whole, "text_key").groupBy("row_key").agg(F.max(F.col("row_key") == F.col("first")).alias("first"))
+
+    searched = wanted.join(copies, "row_key", "left").where("first IS NULL OR first")
+    searched = searched.select("row_key", "seeds", F.col("first").isNotNull().alias("copied"))
+    windows = docs.join(searched, "row_key").select("text", "row_key", "seeds", "copied").mapInArrow(
+        lambda batches: _windows_of(batches, window, seed), "window long, row_key long, start int, copied boolean"
     )
-    twice = windows.groupBy("window").count().where("count > 1").select("window")
-    starts = windows.join(twice, "window").groupBy("row_key").agg(F.collect_list("start").alias("starts"))
-    return docs.join(starts, "row_key", "left").select("doc_id", "text", "starts").mapInArrow(
+    counts = windows.groupBy("window").agg(F.count("*").alias("n"), F.max("copied").alias("copied"))
+    twice = counts.where("n > 1 OR copied").select("window")
+    starts = windows.where("NOT copied").join(twice, "window").groupBy("row_key").agg(F.collect_list("start").alias("starts"))
+    marked = docs.join(starts, "row_key", "left").join(copies, "row_key", "left")
+    return marked.select("doc_id", "text", "starts", F.col("first").isNotNull().alias("copied")).mapInArrow(
         lambda batches: _cut(batches, window),
         f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words long, n_removed long, kept_sha256 string, "
         "removed array<struct<start: int, end: int>>, kept_text string",
