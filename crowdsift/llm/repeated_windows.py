@@ -5,7 +5,7 @@ sequence starts anywhere else in the corpus is repeated, and the words that repe
 removed. Overlapping windows merge into maximal intervals.
 
 Counting every window would shuffle more bytes than the texts hold. Most windows can be ruled out
-first: equal windows have the same smallest `seed`-word hash, and only about one position in ten
+first: equal windows have the same smallest `seed`-word hash, and only about one position in thirteen
 is the smallest of some window. Seeds are counted over the corpus, and only windows whose seed repeats
 are counted themselves. Texts that occur as a whole more than once lose all words if they fill a window;
 one of them stands for the others when windows are counted. The result is the same as that of counting
@@ -30,7 +30,7 @@ from crowdsift.llm import tables
 from crowdsift.llm.wordhash import Words
 
 WINDOW = 35
-SEED = 16
+SEED = 10
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
