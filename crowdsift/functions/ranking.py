@@ -131,3 +131,55 @@ def sorted_positions(df: DataFrame, order_col: str, out_col: str, partitions: in
     return ranged.withColumn(
         out_col, _offset_column(F.col("_range"), offsets) + F.row_number().over(w) - 1
     ).drop("_range")
+
+
+def exact_quantiles(
+    df: DataFrame, columns: list[str], shares: list[float], most: int = 1_000_000
+) -> dict[str, list[float] | None]:
+    """Linearly interpolated quantiles of numeric columns, None for a column without values.
+
+    Spark's exact percentile merges every distinct value in one task, so it only
+    serves columns of at most ``most`` values. For longer ones, approximate
+    quantiles bracket each wanted position, the rows below the bracket are
+    counted, and the bracket is narrowed until its distinct values are few.
+    """
+    if not columns:
+        return {}
+    names = [f"_v{i}" for i in range(len(columns))]
+    values = df.select(*[F.col(c).cast("double").alias(n) for c, n in zip(columns, names)])
+    counts = values.agg(*[F.count(n) for n in names]).first()
+    short = [n for n, rows in zip(names, counts) if 0 < rows <= most]
+    found = dict(zip(short, values.agg(*[F.percentile(n, shares) for n in short]).first())) if short else {}
+    for name, rows in zip(names, counts):
+        if rows > most:
+            found[name] = [_quantile(values.select(name).dropna(), name, rows, share, most) for share in shares]
+    return {c: found.get(n) for c, n in zip(columns, names)}
+
+
+def _quantile(values: DataFrame, name: str, rows: int, share: float, most: int) -> float:
+    position = share * (rows - 1)
+    below, part, inside = 0, values, rows
+    while inside > most:
+        near = [(position - below) / inside + step for step in (-0.001, 0.001 + 1 / inside)]
+        low, high = part.agg(F.percentile_approx(name, [min(1.0, max(0.0, s)) for s in near], 10_000)).first()[0]
+        if near[0] <= 0:
+            low = part.agg(F.min(name)).first()[0]
+        if near[1] >= 1:
+            high = part.agg(F.max(name)).first()[0]
+        if low == high:
+            break
+        value = F.col(name)
+        under, within = part.agg(F.count_if(value < low), F.count_if((value >= low) & (value <= high))).first()
+        if within == inside:
+            break
+        below, part, inside = below + under, part.where((value >= low) & (value <= high)), within
+    first, second = math.floor(position), math.ceil(position)
+    ends: dict[int, float] = {}
+    for value, count in part.groupBy(name).count().orderBy(name).toLocalIterator():
+        below += count
+        for at in (first, second):
+            if at < below:
+                ends.setdefault(at, value)
+        if second < below:
+            break
+    return ends[first] + (position - first) * (ends[second] - ends[first])

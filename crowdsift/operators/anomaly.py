@@ -24,7 +24,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crowdsift.functions.ranking import average_rank, hash_order_key, row_positions
+from crowdsift.functions.ranking import average_rank, exact_quantiles, hash_order_key, row_positions
 
 # Functions of this module run inside Python tasks; ship them by value so the
 # executors need not have the package installed.
@@ -39,7 +39,8 @@ EULER_GAMMA = 0.5772156649
 
 def score_offset(scores: DataFrame, contamination: float = 0.1) -> float | None:
     """The ``contamination`` quantile of ``anomaly_score`` (interpolated)."""
-    return scores.agg(F.percentile("anomaly_score", float(contamination))).first()[0]
+    found = exact_quantiles(scores, ["anomaly_score"], [float(contamination)])["anomaly_score"]
+    return found and found[0]
 
 
 def label_scores(scores: DataFrame, contamination: float = 0.1) -> DataFrame:
@@ -295,7 +296,8 @@ class IsolationForestModel:
 
     def fit_offset(self, vectors: DataFrame, contamination: float = 0.1, features_col: str = "features") -> float:
         raw = self.raw_scores(vectors, features_col)
-        self.offset = raw.agg(F.percentile("raw_score", float(contamination))).first()[0]
+        found = exact_quantiles(raw, ["raw_score"], [float(contamination)])["raw_score"]
+        self.offset = found and found[0]
         return self.offset
 
     def score(self, vectors: DataFrame, features_col: str = "features") -> DataFrame:

@@ -242,8 +242,10 @@ def pagerank(
             .agg(F.sum(F.abs(F.col("r") - F.col("_p"))))
             .first()[0]
         )
-        if change is not None and change / rounds_per_checkpoint < tol:
+        if change is None or change / rounds_per_checkpoint < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change after {max_iter} rounds; allow more or a larger tol")
     shared.unpersist()
     linked_ranks = ranks.select("userId", F.col("r").alias("pagerank"))
     return users.join(linked_ranks, "userId", "left").select(

@@ -426,7 +426,6 @@ def cascade_delete(
     comments: DataFrame,
     users: DataFrame,
     checkpoint: bool = True,
-    max_depth: int = 1000,
 ) -> DataFrame:
     """Comments removed when the accounts in ``users`` (a ``userId`` column) are
     deleted: their comments at depth 0, then replies to deleted comments at
@@ -448,7 +447,7 @@ def cascade_delete(
     deleted = roots
     frontier = roots
     depth = 0
-    while depth < max_depth:
+    while True:
         if checkpoint:
             deleted = deleted.checkpoint(eager=True)
         depth += 1

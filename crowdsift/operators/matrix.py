@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crowdsift.functions.ranking import hash_order_key, row_positions
+from crowdsift.functions.ranking import exact_quantiles, hash_order_key, row_positions
 from crowdsift.operators import features as fe
 
 
@@ -126,7 +126,7 @@ def feature_join(
 # Column reports
 
 
-def _profile_struct(c: str, dt: T.DataType, n: Column) -> Column:
+def _profile_struct(c: str, dt: T.DataType, n: Column, median: float | None) -> Column:
     x = F.col(c).cast("double") if is_numeric(dt) else None
     nulls = F.count_if(F.col(c).isNull())
 
@@ -143,7 +143,7 @@ def _profile_struct(c: str, dt: T.DataType, n: Column) -> Column:
         num(F.stddev_samp(x) if x is not None else None).alias("std"),
         num(F.min(x) if x is not None else None).alias("min"),
         num(F.max(x) if x is not None else None).alias("max"),
-        num(F.percentile(x, 0.5) if x is not None else None).alias("median"),
+        F.lit(median).cast("double").alias("median"),
     )
 
 
@@ -151,11 +151,12 @@ def feature_profile(matrix: DataFrame, key: str = "userId") -> DataFrame:
     """One row per column: type, count (NULLs included), NULLs and, for numeric
     columns, mean, sample std, min, max and interpolated median.
 
-    All columns are profiled in a single aggregate.
+    All columns but the medians are profiled in a single aggregate.
     """
     n = F.count(F.lit(1))
     fields = [f for f in matrix.schema.fields if f.name != key]
-    structs = [_profile_struct(f.name, f.dataType, n) for f in fields]
+    medians = exact_quantiles(matrix, [f.name for f in fields if is_numeric(f.dataType)], [0.5])
+    structs = [_profile_struct(f.name, f.dataType, n, (medians.get(f.name) or [None])[0]) for f in fields]
     return matrix.agg(F.array(*structs).alias("_p")).select(F.inline("_p"))
 
 

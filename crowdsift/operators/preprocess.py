@@ -23,6 +23,8 @@ from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crowdsift.functions.ranking import exact_quantiles
+
 IMPUTE_STRATEGIES = ("mean", "median", "most_frequent")
 SCALERS = ("standard", "minmax", "robust", "inverse_robust", "weighted_inverse_robust", "none")
 
@@ -71,22 +73,23 @@ def drop_sparse_report(df: DataFrame, cols: Sequence[str], threshold: float = 0.
 # Imputation
 
 
-def _fill_expr(c: str, strategy: str) -> Column:
-    if strategy == "mean":
-        return F.avg(c)
-    if strategy == "median":
-        return F.percentile(F.col(c), 0.5)
-    if strategy == "most_frequent":
-        return F.mode(F.col(c), True)
-    raise ValueError(f"unknown impute strategy {strategy!r}; use one of {IMPUTE_STRATEGIES}")
-
-
 def fill_values(df: DataFrame, cols: Sequence[str], strategy: str = "median") -> dict[str, float | None]:
     """The per-column statistic used to fill NULLs, over non-NULL values."""
+    if strategy not in IMPUTE_STRATEGIES:
+        raise ValueError(f"unknown impute strategy {strategy!r}; use one of {IMPUTE_STRATEGIES}")
     if not cols:
         return {}
-    row = df.agg(*[_fill_expr(c, strategy).cast("double").alias(f"_f{i}") for i, c in enumerate(cols)]).first()
-    return {c: row[f"_f{i}"] for i, c in enumerate(cols)}
+    if strategy == "median":
+        return {c: q and q[0] for c, q in exact_quantiles(df, list(cols), [0.5]).items()}
+    if strategy == "most_frequent":
+        tops = {}
+        for c in cols:
+            counts = df.where(F.col(c).isNotNull()).groupBy(F.col(c).cast("double").alias("value")).count()
+            top = counts.orderBy(F.desc("count"), "value").first()
+            tops[c] = top and top["value"]
+        return tops
+    row = df.agg(*[F.avg(c).cast("double") for c in cols]).first()
+    return dict(zip(cols, row))
 
 
 def apply_fill(df: DataFrame, fills: dict[str, float | None]) -> DataFrame:
@@ -134,18 +137,17 @@ def scale_stats(df: DataFrame, cols: Sequence[str], method: str) -> dict[str, Sc
     """Centre and scale per column for ``standard``, ``minmax`` or ``robust``."""
     if not cols:
         return {}
-    aggs: list[Column] = []
+    quartiles = exact_quantiles(df, list(cols), [0.25, 0.5, 0.75]) if method == "robust" else {}
+    aggs: list[Column] = [F.lit(0)]
     for i, c in enumerate(cols):
         x = F.col(c)
         if method == "standard":
             aggs += [F.avg(x).alias(f"_a{i}"), F.stddev_pop(x).alias(f"_b{i}")]
         elif method == "minmax":
             aggs += [F.min(x).cast("double").alias(f"_a{i}"), F.max(x).cast("double").alias(f"_b{i}")]
-        elif method == "robust":
-            aggs += [F.percentile(x, [0.25, 0.5, 0.75]).alias(f"_q{i}")]
-        else:
+        elif method != "robust":
             raise ValueError(f"unknown scaling method {method!r}; use one of {SCALERS}")
-    row = df.agg(*aggs).first()
+    row = df.agg(*aggs).first() if aggs[1:] else None
     out: dict[str, ScaleStats] = {}
     for i, c in enumerate(cols):
         if method == "standard":
@@ -155,7 +157,7 @@ def scale_stats(df: DataFrame, cols: Sequence[str], method: str) -> dict[str, Sc
             span = None if lo is None or hi is None else hi - lo
             out[c] = ScaleStats(lo or 0.0, _spread(span))
         else:
-            q = row[f"_q{i}"]
+            q = quartiles[c]
             if q is None:
                 out[c] = ScaleStats(0.0, 1.0)
             else:

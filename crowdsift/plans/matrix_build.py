@@ -191,7 +191,7 @@ def run(
         matrices["train"] = model.transform(train)
         matrices["test"] = model.transform(test)
 
-    name = f"{config.get('name', 'matrix')}_v{str(config.get('version', '1')).replace('.', '_')}"
+    name = f"{config.get('name', 'matrix')}_v{str(config.get('version', '1')).lstrip('v').replace('.', '_')}"
     output = config.get("output", {}) or {}
     formats = output.get("formats", ["csv"])
     shapes = {}

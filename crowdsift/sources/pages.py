@@ -71,13 +71,14 @@ def parse_body(body: Column, kind: str) -> Column:
     return F.from_json(body, body_schema(kind), {"columnNameOfCorruptRecord": BAD_BODY, "mode": "PERMISSIVE"})
 
 
-def body_parses(page: Column) -> Column:
-    return page.isNotNull() & page[BAD_BODY].isNull()
+def body_parses(body: Column) -> Column:
+    """Whether a body is one complete JSON value, whatever the types of its fields."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, F.lit(False))
 
 
 def parsed_pages(pages: DataFrame, kind: str) -> DataFrame:
     """Pages with status 200 and a body, with the body parsed into ``page`` and
-    ``parses`` telling whether it fit the declared schema."""
+    ``parses`` telling whether it is complete JSON."""
     ok = pages.where((F.col("status_code") == 200) & F.col("body").isNotNull())
     return ok.select(
         "batch_id",
@@ -85,7 +86,8 @@ def parsed_pages(pages: DataFrame, kind: str) -> DataFrame:
         "page_no",
         "fetched_at",
         parse_body(F.col("body"), kind).alias("page"),
-    ).withColumn("parses", body_parses(F.col("page")))
+        body_parses(F.col("body")).alias("parses"),
+    )
 
 
 def counted_pages(pages: DataFrame, kind: str) -> DataFrame:
