@@ -43,7 +43,8 @@ _DAYS = datetime.date(2100, 1, 1).toordinal() - _FIRST_DAY
 PATTERN = re.compile(
     r"(?P<email>[\w.%+-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})"
     r"|(?P<secret>(?<![A-Za-z])(?:token|secret|password|passwd|pwd|api[_-]?key|key)\s*[=:]\s*[\"']?[A-Za-z0-9_+/-]{8,})"
-    r"|(?P<phone>\+\d{1,3}(?:[ .-]?\(?\d{2,4}\)?){2,5}(?!\d))"
+    r"|(?P<phone>\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)"  # then other country codes, up to an ip
+    r"|\+\d{1,3}(?:[ .-]?(?!\d{1,3}(?:\.\d{1,3}){3}(?!\d))\(?\d{2,4}\)?){2,5}(?!\d))"
     r"|(?P<ip>(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d))"
     r"|(?P<date>(?<!\d)(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?!\d))"
     r"|(?P<card>(?<!\d)\d(?:[ -]?\d){12,18}(?!\d))",

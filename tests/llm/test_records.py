@@ -145,3 +145,14 @@ def test_packed_pieces_hold_every_token_once(spark):
         assert (own.doc_tokens == len(ids)).all() and own.start.tolist() == (own.length.cumsum() - own.length).tolist()
         assert [zlib.crc32(ids[a : a + n].tobytes()) for a, n in zip(own.start, own.length)] == own.ids_crc32.tolist()
     assert packed.groupby("sequence_id").length.sum().max() <= 1024
+
+
+def test_values_that_follow_a_phone_number_are_replaced_too():
+    # All values are made up for this test.
+    phone, key = "+1 (826) 555-4081", b"k" * 32
+    alone = pseudonyms.pseudonymise(phone, key)[0]
+    for kind, value in (("ip", "190.137.223.204"), ("date", "12/03/2021"), ("card", "4111111111111111")):
+        text, kinds = pseudonyms.pseudonymise(f"{phone} {value}", key)
+        assert kinds == ["phone", kind] and text == f"{alone} {pseudonyms.pseudonymise(value, key)[0]}"
+    assert pseudonyms.pseudonymise(f"{phone} 42 times", key)[0] == f"{alone} 42 times"
+    assert pseudonyms.pseudonymise("+44 20 7946 0958 190.137.223.204", key)[1] == ["phone", "ip"]
