@@ -8,7 +8,9 @@ sets' intersection is at least `percent` per cent of their union.
 2. Shingles are ordered by their rarest word, from word counts over the whole corpus. Sets that are
    similar enough share one of the first few shingles in this (or any common) order, so only those are
    compared across documents. Rare words make them occur in few other documents, and one that holds a
-   word which occurs once in the corpus is left out, as no other document can share it.
+   word which occurs once in the corpus is left out, as no other document can share it. These prefixes
+   are long enough for similar sets to share `MEETINGS` shingles, so a document that shares fewer has
+   no similar one.
 3. Of the documents that share such a shingle, the one with the smallest key is the hub. Every document
    joins the blocks of its hubs, usually one or two, so each similar pair meets in a block.
 4. In a block, a T-occurrence search finds the documents that hold at least T shingles of a given one:
@@ -44,6 +46,7 @@ COUNTER_BITS = 22
 MEMBER_BITS = 25
 STRIPES = 64
 BLOCK = 2000
+MEETINGS = 4
 LONG_LIST = 500
 
 
@@ -128,7 +131,7 @@ def _prefixes(batches: Iterator[pa.RecordBatch], n: int, percent: int, levels) -
             size, key = _set_keys(text, value, len(texts))
             place = np.arange(len(text)) - (np.cumsum(size) - size)[text]
             needed = -(-size * percent // 100)
-            wanted = (place <= (size - needed)[text]) & (rank > 0)
+            wanted = (place < (size - needed)[text] + MEETINGS) & (rank > 0)
             text = text[wanted]
             columns = [tables.signed(value[wanted]), tables.signed(key[text]), pa.array(size[text], pa.int32())]
             yield pa.record_batch(columns, ["shingle", "set_key", "size"])
@@ -198,40 +201,53 @@ def _links(table: pa.Table, n: int, percent: int) -> pa.Table:
 def _hub_members(prefixes: DataFrame, percent: int) -> DataFrame:
     """(set_key, hub): the sets that share a shingle, under the smallest of their keys.
 
-    Where just two sets meet, they are dropped if their sizes rule out enough overlap. Such chance
-    meetings are most of all meetings in a large corpus.
+    Sets that meet others less often than similar sets do are left out, unless they are a hub. Such
+    chance meetings are most of all meetings in a large corpus.
     """
     ends = [f(c).alias(f"{f.__name__}_{c}") for c in ("set_key", "size") for f in (F.min, F.max)]
     lists = prefixes.groupBy("shingle").agg(*ends, F.count("*").alias("n")).where("min_set_key <> max_set_key")
     lists = materialize(lists.where((F.col("n") > 2) | (100 * F.col("min_size") >= percent * F.col("max_size"))))
-    hub = F.col("min_set_key").alias("hub")
-    two = lists.where("n = 2").select(F.explode(F.array("min_set_key", "max_set_key")).alias("set_key"), hub)
-    more = lists.where("n > 2").select("shingle", hub)
-    return two.union(prefixes.select("shingle", "set_key").join(more, "shingle").select("set_key", "hub")).distinct()
+    def enough(count: str, size: str):
+        return F.col(count) >= F.least(F.lit(MEETINGS), F.ceil(F.col(size) * percent / 100))
+
+    pairs = lists.where("n = 2").groupBy("min_set_key", "max_set_key").agg(
+        F.count("*").alias("times"), F.min("min_size").alias("size"), F.max("max_size").alias("max_size")
+    )
+    # Two sets that meet alone too rarely are not similar, or also meet in a longer list.
+    hub = F.when(enough("times", "max_size"), F.col("min_set_key")).alias("hub")
+    two = pairs.select(F.explode(F.array("min_set_key", "max_set_key")).alias("set_key"), hub, "times", "size")
+    more = lists.where("n > 2").select("shingle", F.col("min_set_key").alias("hub"))
+    held = _possibly_among(prefixes, more, "shingle").join(more, "shingle")
+    held = held.groupBy("set_key", "hub").agg(F.count("*").alias("times"), F.min("size").alias("size"))
+    sets = two.union(held).groupBy("set_key").agg(
+        F.collect_set("hub").alias("hubs"), F.sum("times").alias("times"), F.min("size").alias("size")
+    )
+    members = sets.select("set_key", F.explode("hubs").alias("hub"), enough("times", "size").alias("enough"))
+    return members.where("enough OR set_key = hub").select("set_key", "hub")
 
 
-def _possible_members(docs: DataFrame, members: DataFrame) -> DataFrame:
-    """Documents that may be among the members, told by a bitmap of 2 ** `MEMBER_BITS` hash slots.
+def _possibly_among(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """Rows whose key, a 64-bit hash, may be among the others', told by a bitmap of 2 ** `MEMBER_BITS` slots.
 
-    It keeps most other texts out of the join that follows, and its size is the same for any corpus.
+    It keeps most other rows out of the join that follows, and its size is the same for any corpus.
     """
-    slot = F.shiftrightunsigned("row_key", 64 - MEMBER_BITS) + 1
-    rows = (
-        members.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("bucket"))
+    slot = F.shiftrightunsigned(key, 64 - MEMBER_BITS) + 1
+    parts = (
+        others.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("bucket"))
         .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect()
     )
     bits = np.zeros((1 << MEMBER_BITS) // 8, np.uint8).reshape(-1, 4096)
-    for row in rows:
-        bits[row["bucket"] - 1] = np.frombuffer(row["bits"], np.uint8)
-    shared = docs.sparkSession.sparkContext.broadcast(bits.ravel())
+    for part in parts:
+        bits[part["bucket"] - 1] = np.frombuffer(part["bits"], np.uint8)
+    shared = rows.sparkSession.sparkContext.broadcast(bits.ravel())
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = batch["row_key"].to_numpy().view(np.uint64) >> np.uint64(64 - MEMBER_BITS)
+            at = batch[key].to_numpy().view(np.uint64) >> np.uint64(64 - MEMBER_BITS)
             held = shared.value[(at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8) & 1
             yield batch.filter(pa.array(held.astype(bool)))
 
-    return docs.mapInArrow(select, docs.schema)
+    return rows.mapInArrow(select, rows.schema)
 
 
 def group_documents(docs: DataFrame, n: int = 5, percent: int = 80, block: int = BLOCK) -> DataFrame:
@@ -248,17 +264,16 @@ def group_documents(docs: DataFrame, n: int = 5, percent: int = 80, block: int =
     prefixes = docs.select("text").mapInArrow(
         lambda batches: _prefixes(batches, n, percent, levels), "shingle long, set_key long, size int"
     )
-    members = _hub_members(prefixes, percent)
+    members = materialize(_hub_members(prefixes, percent))
     one = profile.where("set_key IS NOT NULL").groupBy("set_key").agg(F.min("row_key").alias("row_key"))
-    members = materialize(members.join(one, "set_key"))
+    blocks = members.groupBy("hub").count().where("count > 1")
+    blocks = blocks.select("hub", F.ceil(F.col("count") / block).cast("int").alias("slices"))
+    members = materialize(members.join(blocks, "hub").join(one, "set_key"))
 
-    large = members.groupBy("hub").count().where(F.col("count") > block)
-    large = large.select("hub", F.ceil(F.col("count") / block).cast("int").alias("slices"))
     rows = materialize(
-        members.join(large, "hub", "left")
-        .withColumn("slices", F.coalesce("slices", F.lit(1)))
+        members
         .withColumn("slice", F.pmod(F.hash("set_key"), "slices"))
-        .join(_possible_members(docs.select("row_key", "text"), members), "row_key")
+        .join(_possibly_among(docs.select("row_key", "text"), members, "row_key"), "row_key")
         .select("hub", "slices", "slice", "set_key", "text")
     )
     everywhere = F.sequence(F.lit(0), F.col("slices") - 1)
