@@ -90,6 +90,25 @@ def crawl_comments(pages: Mapping[str, DataFrame]) -> DataFrame:
     return crawl_batch(pages).comments.select(*COMMENT_COLUMNS)
 
 
+# References that a load has to satisfy: (column, parent table, its key).
+PARENTS = {
+    "videos": [("channelId", "channels", "channelId")],
+    "comments": [("commenterId", "accounts", "userId"), ("videoId", "videos", "videoId")],
+}
+
+
+def split_orphans(spark: SparkSession, df: DataFrame, table: str, target_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(rows whose parents are stored, other rows with a ``failed`` column naming the references)."""
+    lost = []
+    for column, parent, key in PARENTS.get(table, []):
+        stored = ks.read_or_empty(spark, target_dir, parent).select(F.col(key).alias(column)).distinct()
+        df = df.join(stored.withColumn(f"_{column}", F.lit(True)), column, "left")
+        lost.append(F.when(F.col(column).isNotNull() & F.col(f"_{column}").isNull(), F.lit(column)))
+    tagged = df.withColumn("failed", F.array_compact(F.array(*lost)).cast("array<string>"))
+    tagged = tagged.drop(*[f"_{column}" for column, _, _ in PARENTS.get(table, [])])
+    return tagged.where(F.size("failed") == 0).drop("failed"), tagged.where(F.size("failed") > 0)
+
+
 @dataclass
 class LoadReport:
     version: str
@@ -112,7 +131,8 @@ def load_crawl(
     Rows are stamped with a new version, validated (failures are written to
     ``quarantine_dir/<table>`` with the columns they break, or with ``strict``
     the load stops at the first bad row) and appended first-write-wins, parents
-    first. Running the same load again appends nothing.
+    first. Rows whose parent was rejected are quarantined too. Running the same
+    load again appends nothing.
     """
     at = at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     version = ks.version_name(name, at)
@@ -131,7 +151,8 @@ def load_crawl(
         if strict:
             ig.check_strict(df, table)
         valid, bad = ig.split_valid(df, table)
-        bad = bad.persist()
+        valid, orphans = split_orphans(spark, valid, table, target_dir)
+        bad = bad.unionByName(orphans).persist()
         rejected[table] = bad.count()
         if rejected[table]:
             bad.write.mode("append").parquet(f"{quarantine_dir}/{table}")

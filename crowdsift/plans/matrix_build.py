@@ -116,6 +116,10 @@ def group_specs(config: Mapping, columns_of: Mapping[str, list[str]]) -> list[pp
         cols: list[str] = []
         for f in g["features"]:
             cols += [c for c in columns_of[f] if c != "userId" and c not in cols]
+        # The inverse scalers' own settings; latencies are weighted by the comments behind them.
+        inverse = {k: pre[k] for k in ("epsilon", "inverse_column", "weight_column", "log_weight") if k in pre}
+        if "valid_comment_count" in cols:
+            inverse.setdefault("weight_column", "valid_comment_count")
         specs.append(
             pp.GroupSpec(
                 name=g["name"],
@@ -124,6 +128,7 @@ def group_specs(config: Mapping, columns_of: Mapping[str, list[str]]) -> list[pp
                 impute_strategy=pre.get("impute_strategy"),
                 log_transform=bool(pre.get("log_transform", False)),
                 scaling_method=pre.get("scaling_method"),
+                **inverse,
             )
         )
     return specs

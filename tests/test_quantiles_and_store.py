@@ -10,7 +10,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from crowdsift.functions.ranking import exact_quantiles
-from crowdsift.plans import jobs
+from crowdsift.operators.preprocess import FeatureGroupPreprocessor
+from crowdsift.plans import jobs, matrix_build
 from crowdsift.plans.keyed_store import append_new_keys, read_or_empty
 from crowdsift.sources.pages import body_parses
 from crowdsift.sources.tables import SCHEMAS
@@ -52,3 +53,14 @@ def test_stored_features_belong_to_their_folder(spark, data_root):
         assert jobs.feature_store_materialize(spark, folder).count() == (n := jobs.comment_latency(spark, folder).count())
         counts.append(n)
     assert counts[0] != counts[1]
+
+
+def test_weighted_latency_scaler_from_a_configuration(spark):
+    columns = ["userId", "mean_latency_minutes", "valid_comment_count"]
+    rows = [("a", 1.0, 9.0), ("b", 2.0, 9.0), ("c", 4.0, 9.0)]
+    group = {"name": "g", "features": ["f"], "preprocessing": {"scaling_method": "weighted_inverse_robust", "epsilon": 0.0}}
+    specs = matrix_build.group_specs({"feature_groups": [group]}, {"f": columns})
+    df = spark.createDataFrame(rows, columns)
+    found = FeatureGroupPreprocessor(specs).fit(df).transform(df).orderBy("userId").collect()
+    # Equal weights cancel out: 1, 1/2 and 1/4 less their median, over their interquartile range of 3/8.
+    assert np.allclose([r.weighted_inverse_latency for r in found], [4 / 3, 0.0, -2 / 3])
