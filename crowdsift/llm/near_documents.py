@@ -13,7 +13,9 @@ sets' intersection is at least `percent` per cent of their union.
    no similar one.
 3. Of the documents that share such a shingle, the one with the smallest key is the hub. Every document
    joins the blocks of its hubs, usually one or two, so each similar pair meets in a block.
-4. In a block, a T-occurrence search finds the documents that hold at least T shingles of a given one:
+4. Most blocks are small and hold chance meetings only. There, counts of the shingles by hash bucket show
+   which sets differ too much, before any text is moved.
+5. In a block, a T-occurrence search finds the documents that hold at least T shingles of a given one:
    inverted lists of shingles are divided into a few long and the remaining short ones (DivideSkip).
    Short lists are merged, and the long ones are only probed by binary search for the documents that
    the merge leaves.
@@ -42,12 +44,13 @@ from crowdsift.llm.components import connected_components
 from crowdsift.llm.wordhash import Words, mix
 from crowdsift.session import materialize
 
-COUNTER_BITS = 22
+COUNTER_BITS = 24
 MEMBER_BITS = 25
 STRIPES = 64
 BLOCK = 2000
 MEETINGS = 4
 LONG_LIST = 500
+SMALL_BLOCK = 64
 
 
 def _slots(words: Words) -> np.ndarray:
@@ -116,12 +119,50 @@ def _set_keys(text: np.ndarray, value: np.ndarray, count: int) -> tuple[np.ndarr
     return size, mix(total + size.astype(np.uint64))
 
 
+def bucket_counts(text: np.ndarray, value: np.ndarray, size: np.ndarray) -> list[bytes]:
+    """For each text, how many of its shingles fall into each hash bucket, modulo 256.
+
+    There is a bucket for every 8 to 16 shingles, as a power of two, so counts of unlike texts differ widely.
+    """
+    width = 1 << np.ceil(np.log2(np.maximum(size / 16, 1))).astype(np.int64)
+    ends = np.cumsum(width)
+    slot = (value & (width[text] - 1).astype(np.uint64)).astype(np.int64)
+    counts = np.bincount((ends - width)[text] + slot, minlength=width.sum()).astype(np.uint8).tobytes()
+    return [counts[end - k : end] for end, k in zip(ends.tolist(), width.tolist())]
+
+
+def may_be_similar(buckets: list[bytes], size: np.ndarray, percent: int) -> np.ndarray:
+    """Whether each set may be similar to another one of these.
+
+    Counts of two sets differ by no more than the sets do, also once modulo 256 or added up to fewer
+    buckets, so no similar pair is missed.
+    """
+    width = np.array([len(x) for x in buckets])
+    found = np.zeros(len(buckets), bool)
+    for least in np.unique(width).tolist():
+        at = np.flatnonzero(width >= least)
+        counts = np.stack([np.frombuffer(buckets[i], np.uint8).reshape(-1, least).sum(0, dtype=np.uint8) for i in at])
+        for i in np.flatnonzero(width[at] == least):
+            apart = np.abs((counts - counts[i]).view(np.int8).astype(np.int64)).sum(1)
+            near = (100 + percent) * apart <= (100 - percent) * (size[at] + size[at[i]])
+            near &= 100 * np.minimum(size[at], size[at[i]]) >= percent * np.maximum(size[at], size[at[i]])
+            near[i] = False
+            found[at[near]] = True
+            found[at[i]] |= near.any()
+    return found
+
+
 def _profile(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part, texts in tables.slices(batch, tables.byte_strings(batch["text"])):
-            size, key = _set_keys(*shingle_sets(Words(texts, lower=True), n)[:2], len(texts))
+            text, value, _ = shingle_sets(Words(texts, lower=True), n)
+            size, key = _set_keys(text, value, len(texts))
             keys = pa.array(key.view(np.int64), mask=size == 0)
-            yield pa.record_batch([part["doc_id"], part["row_key"], pa.array(size), keys], ["doc_id", "row_key", "n_shingles", "set_key"])
+            buckets = pa.array(bucket_counts(text, value, size), pa.binary())
+            yield pa.record_batch(
+                [part["doc_id"], part["row_key"], pa.array(size), keys, buckets],
+                ["doc_id", "row_key", "n_shingles", "set_key", "buckets"],
+            )
 
 
 def _prefixes(batches: Iterator[pa.RecordBatch], n: int, percent: int, levels) -> Iterator[pa.RecordBatch]:
@@ -226,6 +267,19 @@ def _hub_members(prefixes: DataFrame, percent: int) -> DataFrame:
     return members.where("enough OR set_key = hub").select("set_key", "hub")
 
 
+def _without_chance_meetings(members: DataFrame, percent: int) -> DataFrame:
+    """Members of small blocks that may be similar to another member, and all members of larger blocks."""
+
+    def select(table: pa.Table) -> pa.Table:
+        found = may_be_similar(table["buckets"].to_pylist(), table["n_shingles"].to_numpy(), percent)
+        return table.select(columns).filter(pa.array(found))
+
+    columns = ["set_key", "hub", "slices", "row_key"]
+    small = members.where(F.col("count") <= SMALL_BLOCK)
+    large = members.where(F.col("count") > SMALL_BLOCK).select(*columns)
+    return large.union(small.groupBy("hub").applyInArrow(select, members.select(*columns).schema))
+
+
 def _possibly_among(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """Rows whose key, a 64-bit hash, may be among the others', told by a bitmap of 2 ** `MEMBER_BITS` slots.
 
@@ -258,17 +312,20 @@ def group_documents(docs: DataFrame, n: int = 5, percent: int = 80, block: int =
     profile = materialize(
         docs.mapInArrow(
             lambda batches: _profile(batches, n),
-            f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, row_key long, n_shingles long, set_key long",
+            f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, row_key long, n_shingles long, set_key long, buckets binary",
         )
     )
     prefixes = docs.select("text").mapInArrow(
         lambda batches: _prefixes(batches, n, percent, levels), "shingle long, set_key long, size int"
     )
     members = materialize(_hub_members(prefixes, percent))
-    one = profile.where("set_key IS NOT NULL").groupBy("set_key").agg(F.min("row_key").alias("row_key"))
+    one = profile.where("set_key IS NOT NULL").groupBy("set_key").agg(
+        F.min("row_key").alias("row_key"), F.first("n_shingles").alias("n_shingles"), F.first("buckets").alias("buckets")
+    )
     blocks = members.groupBy("hub").count().where("count > 1")
-    blocks = blocks.select("hub", F.ceil(F.col("count") / block).cast("int").alias("slices"))
+    blocks = blocks.select("hub", "count", F.ceil(F.col("count") / block).cast("int").alias("slices"))
     members = materialize(members.join(blocks, "hub").join(one, "set_key"))
+    members = materialize(_without_chance_meetings(members, percent))
 
     rows = materialize(
         members

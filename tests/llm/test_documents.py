@@ -87,6 +87,21 @@ def test_near_documents_match_all_pairs(docs, n, percent, block):
     assert len(set(group)) < len(rows) - 8
 
 
+@pytest.mark.parametrize("percent", [50, 80, 90])
+def test_bucket_counts_miss_no_similar_pair(percent):
+    rng = np.random.default_rng(percent)
+    base = rng.integers(0, 1 << 63, 9000, np.uint64)
+    ends = [40, 44, 47, 60, 1000, 1090, 1200, 1999, 2100, 7000, 8000, 9000]
+    sets = [base[:end] for end in ends] + [rng.integers(0, 1 << 63, n, np.uint64) for n in (1050, 8500)]
+    size = np.array([len(x) for x in sets])
+    counts = near_documents.bucket_counts(np.repeat(np.arange(len(sets)), size), np.concatenate(sets), size)
+    found = near_documents.may_be_similar(counts, size, percent)
+    near = [any(i != j and j < 12 and 100 * min(a, b) >= percent * max(a, b) for j, b in enumerate(ends)) for i, a in enumerate(ends)]
+    assert all(found[:12][near])
+    if percent >= 80:  # below, the filter lets unlike sets pass to the exact search
+        assert not found[12:].any()
+
+
 def test_one_document_of_each_group_stays(docs):
     groups = {r.doc_id: r.component_id for r in near_documents.group_documents(docs).collect()}
     kept = near_documents.keep_one_of_each_group(docs)
