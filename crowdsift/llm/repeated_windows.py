@@ -146,7 +146,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, seed: int = SEED) -> D
 
     searched = wanted.join(copies, "row_key", "left").where("first IS NULL OR first")
     searched = searched.select("row_key", "seeds", F.col("first").isNotNull().alias("copied"))
-    windows = docs.join(searched, "row_key").select("text", "row_key", "seeds", "copied").mapInArrow(
+    # All columns of docs are kept, so that this join and the last one use one shuffle of the texts.
+    windows = docs.join(searched, "row_key").select(*docs.columns, "seeds", "copied").mapInArrow(
         lambda batches: _windows_of(batches, window, seed), "window long, row_key long, start int, copied boolean"
     )
     counts = windows.groupBy("window").agg(F.count("*").alias("n"), F.max("copied").alias("copied"))
