@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdsift.functions.ranking import average_rank, exact_quantiles, hash_order_key, row_positions
+from crowdsift.session import materialize
 
 # Functions of this module run inside Python tasks; ship them by value so the
 # executors need not have the package installed.
@@ -127,33 +128,22 @@ def score_distribution(labelled: DataFrame, bins: int = 50) -> DataFrame:
 
 def score_quartiles(labelled: DataFrame) -> DataFrame:
     """Box-plot numbers per class: quartiles, 1.5 IQR whiskers and outliers."""
-    q = labelled.groupBy("is_anomaly").agg(
-        F.percentile("anomaly_score", [0.25, 0.5, 0.75]).alias("_q"),
-        F.count(F.lit(1)).alias("users"),
-    ).select(
-        "is_anomaly",
-        F.col("_q")[0].alias("q1"),
-        F.col("_q")[1].alias("median"),
-        F.col("_q")[2].alias("q3"),
-        "users",
-    ).withColumn("iqr", F.col("q3") - F.col("q1"))
+    labelled = materialize(labelled.select("is_anomaly", "anomaly_score"))
+    quartiles = []
+    for anomalous in (False, True):
+        own = labelled.where(F.col("is_anomaly") == anomalous)
+        found = exact_quantiles(own, ["anomaly_score"], [0.25, 0.5, 0.75])["anomaly_score"]
+        if found:
+            quartiles.append((anomalous, *found))
+    q = labelled.sparkSession.createDataFrame(quartiles, "is_anomaly boolean, q1 double, median double, q3 double")
     s = F.col("anomaly_score")
-    lo_fence = F.col("q1") - F.lit(1.5) * F.col("iqr")
-    hi_fence = F.col("q3") + F.lit(1.5) * F.col("iqr")
-    whiskers = (
-        labelled.join(F.broadcast(q), "is_anomaly")
-        .groupBy("is_anomaly")
-        .agg(
-            F.min(F.when(s >= lo_fence, s)).alias("whisker_low"),
-            F.max(F.when(s <= hi_fence, s)).alias("whisker_high"),
-        )
-    )
-    with_w = labelled.join(F.broadcast(whiskers), "is_anomaly")
-    outliers = with_w.groupBy("is_anomaly").agg(
-        F.count_if((s < F.col("whisker_low")) | (s > F.col("whisker_high"))).alias("outliers")
-    )
-    return q.join(whiskers, "is_anomaly").join(outliers, "is_anomaly").select(
-        "is_anomaly", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers", "users"
+    reach = F.lit(1.5) * (F.col("q3") - F.col("q1"))
+    low, high = F.col("q1") - reach, F.col("q3") + reach
+    return labelled.join(F.broadcast(q), "is_anomaly").groupBy("is_anomaly", "q1", "median", "q3").agg(
+        F.min(F.when(s >= low, s)).alias("whisker_low"),
+        F.max(F.when(s <= high, s)).alias("whisker_high"),
+        F.count_if((s < low) | (s > high)).alias("outliers"),
+        F.count(F.lit(1)).alias("users"),
     )
 
 
