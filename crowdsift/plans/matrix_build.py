@@ -38,12 +38,12 @@ def _group(name, features, scaling, null_pct, log=False, params=None):
     }
 
 
-def _config(version: str, description: str, groups: list[dict]) -> dict:
+def _config(version: str, description: str, groups: list[dict], clear_first: bool = False) -> dict:
     return {
         "name": "basic_pipeline",
         "version": version,
         "description": description,
-        "cache": {"enabled": True, "clear_before_run": False},
+        "cache": {"enabled": True, "clear_before_run": clear_first},
         "data": {"min_comments": 5, "user_ids": None, "sample_size": None},
         "feature_groups": groups,
         "split": {"enabled": False, "test_size": 0.2, "random_state": 42, "stratify": None},
@@ -76,7 +76,7 @@ CONFIGS: dict[str, dict] = {
         _group("text_features", ["text_length_stats", "text_repetition_stats"], "standard", 0.5),
         _group("temporal_features", ["comment_hour_stats"], "standard", 0.5),
         _group("behavioral_features", ["channel_diversity"], "minmax", 0.5),
-    ]),
+    ], clear_first=True),
     "v4": _config("4.0", "Adds reply features at two comments", [
         _group("counting_features", ["comment_count"], "robust", 0.5),
         _group("latency_variance_score", ["comment_latency_variance_score"], "robust", 0.5),
@@ -92,7 +92,7 @@ CONFIGS: dict[str, dict] = {
         _group("temporal_features", ["comment_hour_stats"], "robust", 0.9),
         _group("behavioral_features", ["channel_diversity"], "minmax", 0.9),
         _group("replies", ["reply_ratio"], "minmax", 0.9, params={"min_comments": 2}),
-    ]),
+    ], clear_first=True),
 }
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import datetime as dt
 import os
 import random
@@ -64,3 +65,13 @@ def test_weighted_latency_scaler_from_a_configuration(spark):
     found = FeatureGroupPreprocessor(specs).fit(df).transform(df).orderBy("userId").collect()
     # Equal weights cancel out: 1, 1/2 and 1/4 less their median, over their interquartile range of 3/8.
     assert np.allclose([r.weighted_inverse_latency for r in found], [4 / 3, 0.0, -2 / 3])
+
+
+def test_a_build_that_clears_stored_features_stores_them_again(spark, small_dir, scratch):
+    tables = jobs.keyed_tables(spark, small_dir)
+    group = matrix_build._group("counts", ["comment_count"], "robust", 0.9)
+    config = {**matrix_build.CONFIGS["v5"], "feature_groups": [group]}
+    for run in ("first", "second"):
+        matrix_build.run(spark, tables, config, f"{scratch}/{run}", store_root=f"{scratch}/store")
+    assert len(glob.glob(f"{scratch}/store/**/_SUCCESS", recursive=True)) > 2
+    assert spark.read.csv(f"{scratch}/second", recursiveFileLookup=True).count() > 0
