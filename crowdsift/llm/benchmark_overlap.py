@@ -1,6 +1,6 @@
 """Documents that hold passages of an evaluation benchmark, found by greedy string tiling.
 
-Document and benchmark item are compared as words (ASCII letters in lower case). Both are cut into
+Document and benchmark item are compared as words without regard to case, in any script. Both are cut into
 overlapping seeds of `seed` words; a document and an item that share a seed are tiled: the longest run
 of words that both hold and that no earlier tile covers is marked, again and again, until no run of
 `seed` words is left. The share of the item's words that tiles cover is its coverage. Tiles may lie in
@@ -34,12 +34,17 @@ COVERAGE = 0.6
 BLOCK_BYTES = 16_000_000
 
 
+def _words(texts: list[bytes]) -> Words:
+    """The words of these texts after Unicode case folding; bytes that aren't UTF-8 stay as they are."""
+    return Words([t.decode(errors="surrogateescape").casefold().encode(errors="surrogateescape") for t in texts])
+
+
 class Benchmark:
     """Seeds of a block of items, sorted so that many can be looked up at once."""
 
     def __init__(self, items: list[int | None], texts: list[str | None], seed: int = SEED):
         self.items, self.seed = items, seed
-        words = Words([(t or "").encode() for t in texts], lower=True)
+        words = _words([(t or "").encode() for t in texts])
         self.words, self.first = words.hash, words.first
         at = np.flatnonzero(words.whole(seed))
         order = np.argsort(words.grams(seed)[at], kind="stable")
@@ -92,7 +97,7 @@ def _common_runs(doc_at: np.ndarray, bench_at: np.ndarray, seed: int) -> list[tu
 
 def overlaps(texts: list[bytes], benchmark: Benchmark, coverage: float) -> Iterator[tuple[int, int, int]]:
     """(text, item, covered words) for each pair of at least this coverage."""
-    seed, words = benchmark.seed, Words(texts, lower=True)
+    seed, words = benchmark.seed, _words(texts)
     if len(words) < seed or not len(benchmark.distinct):
         return
     grams = words.grams(seed)

@@ -148,6 +148,13 @@ def test_reordered_benchmark_passages_are_found(spark):
     assert benchmark_overlap.covered_items(docs, items.limit(0)).count() == 0
 
 
+def test_benchmark_passages_in_accented_capitals_are_found():
+    item = "Où était la forêt près du château, où l'été passé les élèves fêtaient Noël? Straße, Ёлка, ΟΔΟΣ"
+    benchmark = benchmark_overlap.Benchmark([1], [item])
+    for copy in (item.upper(), item.lower(), item):
+        assert list(benchmark_overlap.overlaps([copy.encode()], benchmark, 1.0)) == [(0, 0, len(item.split()))]
+
+
 def test_tiles_take_the_longest_run_first():
     # The longest run wins; of the one that it cuts, the free part is still long enough.
     assert benchmark_overlap.tile([(6, 0, 0), (9, 4, 20)], 3) == [(9, 4, 20), (4, 0, 0)]
