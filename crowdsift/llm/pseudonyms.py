@@ -14,6 +14,10 @@ document, so records stay linked without revealing whom they are about.
 | email | one `@` and a dotted domain | letters and digits before the `@` |
 | secret | letters and digits assigned to a name such as token, password or key | its letters and digits |
 
+A card number may stand next to other numbers. In a run of digit groups, one group that passes the check
+alone is the card number. Else the whole run is tried, then its shorter parts, longest first from each
+group on. The search goes on right behind what was replaced.
+
 Defined cases: a null text stays null; values that fail their check stay as they are; separators, signs
 and letter case stay in place. Values with only a few possible forms (a one-letter mailbox) can map to
 themselves.
@@ -50,6 +54,9 @@ PATTERN = re.compile(
     r"|(?P<card>(?<!\d)\d(?:[ -]?\d){12,18}(?!\d))",
     re.IGNORECASE,
 )
+_FIRST_GROUP = re.compile(r"\+?\d+")
+_LONG_GROUP = re.compile(r"\d{13,}")
+_LAST_GROUP = re.compile(r"[ -]\d+\Z")
 
 
 def permute(value: int, size: int, key: bytes) -> int:
@@ -98,7 +105,7 @@ def luhn_digit(digits: str) -> str:
 
 def _card(text: str, key: bytes) -> str:
     digits = re.sub(r"\D", "", text)
-    if luhn_digit(digits[:-1]) != digits[-1]:
+    if len(digits) < 13 or luhn_digit(digits[:-1]) != digits[-1]:
         return text
     changed = _permute_characters(digits[:-1], key, (string.digits,))
     rest = iter(changed + luhn_digit(changed))
@@ -157,14 +164,23 @@ def pseudonym(kind: str, value: str, key: bytes) -> str:
 def pseudonymise(text: str, key: bytes) -> tuple[str, list[str]]:
     """The text with pseudonyms, and the kind of each replaced value in order."""
     kinds: list[str] = []
-
-    def replace(match: re.Match) -> str:
-        new = pseudonym(match.lastgroup, match[0], key)
-        if new != match[0]:
-            kinds.append(match.lastgroup)
-        return new
-
-    return PATTERN.sub(replace, text), kinds
+    parts, done, at = [], 0, 0
+    while match := PATTERN.search(text, at):
+        kind, value, start = match.lastgroup, match[0], match.start()
+        if kind == "card" and (alone := _LONG_GROUP.search(value)) and pseudonym(kind, alone[0], key) != alone[0]:
+            value, start = alone[0], start + alone.start()
+        new = pseudonym(kind, value, key)
+        while kind == "card" and new == value and (last := _LAST_GROUP.search(value)):
+            value = value[: last.start()]
+            new = pseudonym(kind, value, key)
+        if new != value:
+            kinds.append(kind)
+            parts += [text[done:start], new]
+            done = at = start + len(value)
+        else:  # the groups behind the first may begin another value
+            group = _FIRST_GROUP.match(text, start)
+            at = group.end() if group else match.end()
+    return "".join([*parts, text[done:]]), kinds
 
 
 _DIGIT_OR_AT = re.compile(r"[0-9@]|(?i:token|secret|passw|pwd|key)")

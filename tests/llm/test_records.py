@@ -156,3 +156,15 @@ def test_values_that_follow_a_phone_number_are_replaced_too():
         assert kinds == ["phone", kind] and text == f"{alone} {pseudonyms.pseudonymise(value, key)[0]}"
     assert pseudonyms.pseudonymise(f"{phone} 42 times", key)[0] == f"{alone} 42 times"
     assert pseudonyms.pseudonymise("+44 20 7946 0958 190.137.223.204", key)[1] == ["phone", "ip"]
+
+
+def test_card_numbers_next_to_other_numbers_are_replaced():
+    # All values are made up for this test.
+    card, key = "4111111111111111", b"k" * 32
+    new = pseudonyms.pseudonymise(card, key)[0]
+    for text in ("{} 123", "{} 05/27", "12 {}", "12 34 {}-7", "5 {} 6 {}"):
+        assert pseudonyms.pseudonymise(text.replace("{}", card), key)[0] == text.replace("{}", new)
+    for number in (card, "4111111111111112"):  # the second one is no card
+        text, kinds = pseudonyms.pseudonymise(f"{number} 97.51.17.173", key)
+        assert kinds[-1] == "ip" and text.endswith(pseudonyms.pseudonymise("97.51.17.173", key)[0])
+        assert (number in text) == (number != card)
