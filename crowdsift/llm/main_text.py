@@ -3,7 +3,8 @@
 A page is read as a sequence of text blocks, each with the path of tags (and their classes) to it. Blocks
 inside elements that announce themselves as something else (navigation, adverts, forms, comments and so
 on, by tag, role, class or id) are left out, and if the page marks an article or main part with text,
-only that counts. For each remaining path, the text length and the punctuation per block are fused into
+only that counts. Elements around that part don't count as something else, unless the rest of the page
+holds more text than the articles in them, as with readers' comments. For each remaining path, the text length and the punctuation per block are fused into
 one ratio; ratios are smoothed along the page, and paths of at least `SHARE` of the best one are content.
 Other blocks of the same container, such as headings and short paragraphs, belong to it.
 
@@ -33,27 +34,30 @@ INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i i
 # An element of the first kind ends open ones of the second.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "body": {"head"}}
 SCOPES = set("ul ol dl table article section div main body".split())
-# Words in a class, id or role that mark parts other than main text.
+# Words in a class, id or role that mark parts other than main text, and those before them in a name that
+# only tell whether the element has such a part ("no-sidebar").
 MARKS = re.compile(
     r"(?<![a-z])(?:ads?|advert[a-z]*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|header|masthead"
     r"|menu|modal|nav(?:bar|igation)?|newsletter|notices?|pagination|popup|promo[a-z]*|related|replies|search|share|sharing|sidebar|signup"
     r"|social|sponsor[a-z]*|subscribe|toolbar|widget)(?![a-z])"
 )
+ABOUT = re.compile(r"(?<![a-z])(?:no|not|has|have|with|without|hide|hides|show|shows)[-_]+[^\s\"']*")
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)(?:>|\Z)""", re.DOTALL)
 _PUNCTUATION = re.compile(r"[.,;:!?…。、，；：！？]")
 
 
-def text_blocks(page: str) -> list[tuple[tuple[str, ...], bool, str]]:
-    """(tag path, whether an element on it is marked as other than main text, text) of each block."""
-    stack: list[tuple[str, bool, str]] = []
+def text_blocks(page: str) -> list[tuple[tuple[str, ...], bool, bool, str]]:
+    """(tag path, whether an element on it is marked as other than main text, whether one inside the
+    article or main element is, text) of each block."""
+    stack: list[tuple[str, bool, bool, str]] = []
     blocks, parts, at = [], [], 0
 
     def finish() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            blocks.append((tuple(label for _, _, label in stack), bool(stack) and stack[-1][1], text))
+            blocks.append((tuple(x[3] for x in stack), *(stack[-1][1:3] if stack else (False, False)), text))
 
     while match := _TAG.search(page, at):
         parts.append(page[at : match.start()])
@@ -67,7 +71,7 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], bool, str]]:
             continue
         finish()
         if match[1]:
-            if any(t == tag for t, _, _ in stack):
+            if any(x[0] == tag for x in stack):
                 while stack.pop()[0] != tag:
                     pass
             continue
@@ -85,21 +89,30 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], bool, str]]:
             at = end.end() if end else len(page)
             continue
         names = " ".join(m[1] for m in _NAMED.finditer(match[3])).lower() if match[3] else ""
-        in_article = any(t in ("article", "main") for t, _, _ in stack)
+        in_article = any(x[0] in ("article", "main") for x in stack)
         other = tag in OTHER or (tag == "header" and not in_article)
         if not other and tag not in ("html", "body", "article", "main"):
-            other = bool(names and MARKS.search(names)) and not (tag == "header" and in_article)
+            other = bool(names and MARKS.search(ABOUT.sub("", names))) and not (tag == "header" and in_article)
         label = f"{tag} {names}" if names and tag not in ("html", "body", "article", "main") else tag
-        stack.append((tag, other or (bool(stack) and stack[-1][1]), label))
+        inside = in_article and (other or stack[-1][2])
+        stack.append((tag, other or (bool(stack) and stack[-1][1]), inside, label))
     parts.append(page[at:])
     finish()
     return blocks
 
 
+def _size(blocks: list[tuple[tuple[str, ...], str]]) -> int:
+    return sum(len(text) for _, text in blocks)
+
+
 def main_text(page: str | None, share: float = SHARE) -> str:
     """Main text of a page, one line per block."""
-    blocks = [(path, text) for path, other, text in text_blocks(page or "") if not other]
+    found = text_blocks(page or "")
+    blocks = [(path, text) for path, other, _, text in found if not other]
     marked = [b for b in blocks if "article" in b[0] or "main" in b[0]]
+    if not marked:  # an element around the article is no other part, but one around articles of readers is
+        held = [(path, text) for path, _, inside, text in found if not inside and ("article" in path or "main" in path)]
+        marked = [b for b in held if "main" in b[0]] or (held if _size(held) > _size(blocks) else [])
     blocks = marked or blocks
     if not blocks:
         return ""

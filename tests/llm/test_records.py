@@ -107,6 +107,21 @@ def test_main_text_without_an_article_element():
     assert main_text.main_text(page).count("\n") == 5
 
 
+@pytest.mark.parametrize("around", ['div class="content no-sidebar"', 'div class="page has-header"', "div id=sidebar-layout", "form id=page"])
+def test_elements_around_the_article_are_kept(around):
+    tag = around.split()[0]
+    page = f"<body><nav>Home</nav><p>Log in</p><{around}><article><p>A sentence, long enough.</p><div class=share>Share</div></article></{tag}>"
+    assert main_text.main_text(page) == "A sentence, long enough."
+    assert main_text.main_text(page.replace("article", "main")) == "A sentence, long enough."
+
+
+def test_class_names_about_other_parts():
+    text = "<p>The story, told in a sentence or two. It ends here.</p>"
+    replies = "<section class=comments><article><p>Nice, thanks.</p></article></section>"
+    page = f'<body><div class="story with-sidebar no_ads">{text}</div><div class="site-sidebar">{text}</div>{replies}'
+    assert main_text.main_text(page) == "The story, told in a sentence or two. It ends here."
+
+
 def test_odd_pages():
     for page in (None, "", " ", "<p", "<script>x", "<!-- open", "</p></div>"):
         assert main_text.main_text(page) == ""
