@@ -4,9 +4,12 @@ A page is read as a sequence of text blocks, each with the path of tags (and the
 inside elements that announce themselves as something else (navigation, adverts, forms, comments and so
 on, by tag, role, class or id) are left out, and if the page marks an article or main part with text,
 only that counts. Elements around that part don't count as something else, unless the rest of the page
-holds more text than the articles in them, as with readers' comments. For each remaining path, the text length and the punctuation per block are fused into
-one ratio; ratios are smoothed along the page, and paths of at least `SHARE` of the best one are content.
-Other blocks of the same container, such as headings and short paragraphs, belong to it.
+holds more text than the articles in them, as with readers' comments.
+
+An article or main part is kept whole. On other pages, the text length and the punctuation per block are
+fused into one ratio for each remaining path; ratios are smoothed along the page, and paths of at least
+`SHARE` of the best one are content. Other blocks of the same container, such as headings and short
+paragraphs, belong to it.
 
 Defined cases: a null page, or one without text, has an empty text; markup that is cut off or never
 closed ends with its surroundings; each page is judged by itself, so repeated pages have equal texts.
@@ -113,9 +116,8 @@ def main_text(page: str | None, share: float = SHARE) -> str:
     if not marked:  # an element around the article is no other part, but one around articles of readers is
         held = [(path, text) for path, _, inside, text in found if not inside and ("article" in path or "main" in path)]
         marked = [b for b in held if "main" in b[0]] or (held if _size(held) > _size(blocks) else [])
-    blocks = marked or blocks
-    if not blocks:
-        return ""
+    if marked or not blocks:
+        return "\n".join(text for _, text in marked)
     totals: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0, 0, 0])
     for path, text in blocks:
         total = totals[path]

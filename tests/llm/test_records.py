@@ -115,6 +115,13 @@ def test_elements_around_the_article_are_kept(around):
     assert main_text.main_text(page.replace("article", "main")) == "A sentence, long enough."
 
 
+def test_short_blocks_of_an_article_are_kept():
+    long = "A long paragraph, with commas, and several sentences. It goes on for a while; then it ends. " * 3
+    page = f"""<article><header><h1>Title</h1></header><div class="body"><p>{long}</p><p>{long}</p></div>
+    <div class="facts"><ul><li>short</li><li>brief</li></ul></div><div class="share">Share</div></article>"""
+    assert main_text.main_text(page).split("\n") == ["Title", long.strip(), long.strip(), "short", "brief"]
+
+
 def test_class_names_about_other_parts():
     text = "<p>The story, told in a sentence or two. It ends here.</p>"
     replies = "<section class=comments><article><p>Nice, thanks.</p></article></section>"
