@@ -13,16 +13,17 @@ sets' intersection is at least `percent` per cent of their union.
    no similar one.
 3. Of the documents that share such a shingle, the one with the smallest key is the hub. Every document
    joins the blocks of its hubs, usually one or two, so each similar pair meets in a block.
-4. Most blocks are small and hold chance meetings only. There, counts of the shingles by hash bucket show
-   which sets differ too much, before any text is moved.
+4. Most meetings in a block are chance, or due to a passage that many unlike documents share. Counts of the
+   shingles by hash bucket show which sets differ too much, before any text is moved.
 5. In a block, a T-occurrence search finds the documents that hold at least T shingles of a given one:
    inverted lists of shingles are divided into a few long and the remaining short ones (DivideSkip).
    Short lists are merged, and the long ones are only probed by binary search for the documents that
    the merge leaves.
 
 Documents found near the hub are known to be connected, so only the others are searched for. Blocks of
-more than `block` documents are cut into slices, each with the hub; documents that aren't near the hub
-then visit all slices. No step lists all pairs of a group.
+more than `block` documents are cut into slices, each with the hub. Documents that aren't near the hub are
+then cut into parts of about `block` documents too, and each part is compared with each slice in a task of
+its own. So no task holds more than two slices, and no step lists all pairs of a group.
 
 Defined cases: a null or blank text has an empty set and links with nothing; rows that repeat an id are
 separate documents; an empty table gives an empty result.
@@ -50,7 +51,7 @@ STRIPES = 64
 BLOCK = 2000
 MEETINGS = 4
 LONG_LIST = 500
-SMALL_BLOCK = 64
+CELL = ["hub", "part", "slice"]
 
 
 def _slots(words: Words) -> np.ndarray:
@@ -131,24 +132,30 @@ def bucket_counts(text: np.ndarray, value: np.ndarray, size: np.ndarray) -> list
     return [counts[end - k : end] for end, k in zip(ends.tolist(), width.tolist())]
 
 
-def may_be_similar(buckets: list[bytes], size: np.ndarray, percent: int) -> np.ndarray:
-    """Whether each set may be similar to another one of these.
+def may_be_similar(buckets: list[bytes], size: np.ndarray, percent: int, searched: np.ndarray | None = None) -> np.ndarray:
+    """Whether each set may be similar to another one of these; if `searched` marks some sets, only pairs
+    with one of them count.
 
     Counts of two sets differ by no more than the sets do, also once modulo 256 or added up to fewer
     buckets, so no similar pair is missed.
     """
     width = np.array([len(x) for x in buckets])
     found = np.zeros(len(buckets), bool)
+    searched = np.ones(len(buckets), bool) if searched is None else searched
     for least in np.unique(width).tolist():
         at = np.flatnonzero(width >= least)
         counts = np.stack([np.frombuffer(buckets[i], np.uint8).reshape(-1, least).sum(0, dtype=np.uint8) for i in at])
         for i in np.flatnonzero(width[at] == least):
-            apart = np.abs((counts - counts[i]).view(np.int8).astype(np.int64)).sum(1)
-            near = (100 + percent) * apart <= (100 - percent) * (size[at] + size[at[i]])
-            near &= 100 * np.minimum(size[at], size[at[i]]) >= percent * np.maximum(size[at], size[at[i]])
-            near[i] = False
-            found[at[near]] = True
-            found[at[i]] |= near.any()
+            one = at[i]
+            open_pairs = (searched[at] | searched[one]) & ~(found[at] & found[one])
+            open_pairs &= 100 * np.minimum(size[at], size[one]) >= percent * np.maximum(size[at], size[one])
+            open_pairs[i] = False
+            others = np.flatnonzero(open_pairs)
+            if len(others):
+                apart = np.abs((counts[others] - counts[i]).view(np.int8)).view(np.uint8).sum(1, dtype=np.int64)
+                near = others[(100 + percent) * apart <= (100 - percent) * (size[at[others]] + size[one])]
+                found[at[near]] = True
+                found[one] |= len(near) > 0
     return found
 
 
@@ -217,19 +224,20 @@ class Block:
 
 
 def _links(table: pa.Table, n: int, percent: int) -> pa.Table:
-    """Links (a, b) that connect what the similar pairs of one slice of a block connect.
+    """Links (a, b) that connect what the similar pairs of one cell connect.
 
     Documents marked as settled are already known to be connected with the hub. One that joins them
     needs no search of its own: its pairs with other settled documents add nothing, and any other
-    document is searched for itself.
+    document is searched for itself, here or in another cell.
     """
     keys, at = np.unique(table["set_key"].to_numpy(), return_index=True)
     table = table.take(pa.array(at))
     hub = table["hub"][0].as_py()
     block = Block(tables.byte_strings(table["text"].combine_chunks()), n, percent)
-    settled = table["settled"].to_numpy(zero_copy_only=False) | (keys == hub)
+    searched = table["searched"].to_numpy()
+    settled = table["settled"].to_numpy() | (keys == hub)
     group = np.where(settled, 0, np.arange(1, len(keys) + 1))
-    for query in [*np.flatnonzero(keys == hub).tolist(), *np.flatnonzero(~settled).tolist()]:
+    for query in [*np.flatnonzero(searched & (keys == hub)).tolist(), *np.flatnonzero(searched & ~settled).tolist()]:
         if group[query] or keys[query] == hub:
             joined = np.unique(group[np.append(block.near(query), query)])
             if len(joined) > 1:
@@ -267,19 +275,6 @@ def _hub_members(prefixes: DataFrame, percent: int) -> DataFrame:
     return members.where("enough OR set_key = hub").select("set_key", "hub")
 
 
-def _without_chance_meetings(members: DataFrame, percent: int) -> DataFrame:
-    """Members of small blocks that may be similar to another member, and all members of larger blocks."""
-
-    def select(table: pa.Table) -> pa.Table:
-        found = may_be_similar(table["buckets"].to_pylist(), table["n_shingles"].to_numpy(), percent)
-        return table.select(columns).filter(pa.array(found))
-
-    columns = ["set_key", "hub", "slices", "row_key"]
-    small = members.where(F.col("count") <= SMALL_BLOCK)
-    large = members.where(F.col("count") > SMALL_BLOCK).select(*columns)
-    return large.union(small.groupBy("hub").applyInArrow(select, members.select(*columns).schema))
-
-
 def _possibly_among(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """Rows whose key, a 64-bit hash, may be among the others', told by a bitmap of 2 ** `MEMBER_BITS` slots.
 
@@ -304,6 +299,53 @@ def _possibly_among(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return rows.mapInArrow(select, rows.schema)
 
 
+def slice_cells(members: DataFrame) -> DataFrame:
+    """Each slice of each block as a cell, with the hub in all of its block's slices."""
+    everywhere = F.sequence(F.lit(0), F.col("slices") - 1)
+    slices = F.when(F.col("hub") == F.col("set_key"), everywhere).otherwise(F.array("slice"))
+    return members.withColumns(
+        {"slice": F.explode(slices), "part": F.lit(0), "searched": F.lit(True), "settled": F.lit(False)}
+    )
+
+
+def visitor_cells(members: DataFrame, links: DataFrame, block: int) -> DataFrame:
+    """Cells that compare the documents not linked with their hub, in parts of about `block`, with every slice."""
+    others = members.where("slices > 1 AND set_key <> hub")
+    near_hub = links.select(F.col("a").alias("set_key"), F.col("b").alias("hub"))
+    visitors = materialize(others.join(near_hub, ["set_key", "hub"], "left_anti"))
+    parts = F.broadcast(visitors.groupBy("hub").agg(F.ceil(F.count("*") / block).cast("int").alias("parts")))
+    searched = visitors.join(parts, "hub").withColumns({
+        "part": F.pmod(F.xxhash64("set_key"), "parts").cast("int"),
+        "slice": F.explode(F.sequence(F.lit(0), F.col("slices") - 1)),
+        "searched": F.lit(True),
+        "settled": F.lit(False),
+    })
+    known = visitors.select("set_key", "hub", F.lit(False).alias("settled"))
+    there = others.join(parts, "hub").join(known, ["set_key", "hub"], "left").withColumns({
+        "part": F.explode(F.sequence(F.lit(0), F.col("parts") - 1)),
+        "searched": F.lit(False),
+        "settled": F.coalesce("settled", F.lit(True)),
+    })
+    return searched.unionByName(there)
+
+
+def _search(cells: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """Links (a, b) between similar sets of each cell. Only texts of sets that may be similar are moved."""
+    columns = [*CELL, "set_key", "row_key", "searched", "settled"]
+
+    def select(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("set_key", "ascending"), ("searched", "descending")])
+        table = table.take(pa.array(np.unique(table["set_key"].to_numpy(), return_index=True)[1]))
+        searched = table["searched"].to_numpy()
+        found = may_be_similar(table["buckets"].to_pylist(), table["n_shingles"].to_numpy(), percent, searched)
+        return table.select(columns).filter(pa.array(found))
+
+    cells = cells.select(*columns, "n_shingles", "buckets")
+    chosen = materialize(cells.groupBy(*CELL).applyInArrow(select, cells.select(*columns).schema))
+    rows = chosen.join(_possibly_among(docs.select("row_key", "text"), chosen, "row_key"), "row_key")
+    return materialize(rows.groupBy(*CELL).applyInArrow(lambda t: _links(t, n, percent), "a long, b long"))
+
+
 def group_documents(docs: DataFrame, n: int = 5, percent: int = 80, block: int = BLOCK) -> DataFrame:
     """One row per document: `doc_id`, `row_key`, `n_shingles` and `component_id`, the smallest id
     that links reach, itself included."""
@@ -323,28 +365,12 @@ def group_documents(docs: DataFrame, n: int = 5, percent: int = 80, block: int =
         F.min("row_key").alias("row_key"), F.first("n_shingles").alias("n_shingles"), F.first("buckets").alias("buckets")
     )
     blocks = members.groupBy("hub").count().where("count > 1")
-    blocks = blocks.select("hub", "count", F.ceil(F.col("count") / block).cast("int").alias("slices"))
-    members = materialize(members.join(blocks, "hub").join(one, "set_key"))
-    members = materialize(_without_chance_meetings(members, percent))
-
-    rows = materialize(
-        members
-        .withColumn("slice", F.pmod(F.hash("set_key"), "slices"))
-        .join(_possibly_among(docs.select("row_key", "text"), members, "row_key"), "row_key")
-        .select("hub", "slices", "slice", "set_key", "text")
-    )
-    everywhere = F.sequence(F.lit(0), F.col("slices") - 1)
-    in_slices = rows.withColumn("slice", F.explode(F.when(F.col("hub") == F.col("set_key"), everywhere).otherwise(F.array("slice"))))
-    in_slices = in_slices.withColumn("settled", F.lit(False))
-    links = materialize(in_slices.groupBy("hub", "slice").applyInArrow(lambda t: _links(t, n, percent), "a long, b long"))
-    cut = rows.where("slices > 1")
-    if not cut.isEmpty():
-        near_hub = links.select(F.col("a").alias("set_key"), F.col("b").alias("hub"))
-        visitors = cut.where("set_key <> hub").join(near_hub, ["set_key", "hub"], "left_anti")
-        everyone = cut.join(visitors.select("set_key", "hub"), ["set_key", "hub"], "left_anti").withColumn("settled", F.lit(True))
-        visitors = visitors.withColumn("slice", F.explode(everywhere)).withColumn("settled", F.lit(False))
-        searched = everyone.unionByName(visitors).groupBy("hub", "slice")
-        links = links.union(searched.applyInArrow(lambda t: _links(t, n, percent), "a long, b long"))
+    blocks = blocks.select("hub", F.ceil(F.col("count") / block).cast("int").alias("slices"))
+    members = members.join(blocks, "hub").join(one, "set_key")
+    members = materialize(members.withColumn("slice", F.pmod(F.hash("set_key"), "slices")))
+    links = _search(slice_cells(members), docs, n, percent)
+    if not members.where("slices > 1").isEmpty():
+        links = links.union(_search(visitor_cells(members, links, block), docs, n, percent))
     groups = connected_components(links).select(F.col("node").alias("set_key"), "component")
     grouped = profile.join(groups, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
     first = grouped.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("first"))

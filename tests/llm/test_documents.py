@@ -87,6 +87,19 @@ def test_near_documents_match_all_pairs(docs, n, percent, block):
     assert len(set(group)) < len(rows) - 8
 
 
+def test_unlike_documents_of_a_large_block_meet_in_bounded_cells(spark):
+    count, block = 600, 50
+    members = spark.range(count).selectExpr("id AS set_key", "0L AS hub", "12 AS slices", "pmod(hash(id), 12) AS slice")
+    near = spark.range(1, 100).selectExpr("id AS a", "0L AS b")
+    cells = defaultdict(list)
+    for row in near_documents.visitor_cells(members, near, block).collect():
+        cells[row.part, row.slice].append(row)
+    assert max(map(len, cells.values())) < 4 * block
+    met = {(a.set_key, b.set_key) for rows in cells.values() for a in rows if a.searched for b in rows if not b.searched}
+    assert met == set(itertools.product(range(100, count), range(1, count)))
+    assert {r.set_key for rows in cells.values() for r in rows if r.settled} == set(range(1, 100))
+
+
 @pytest.mark.parametrize("percent", [50, 80, 90])
 def test_bucket_counts_miss_no_similar_pair(percent):
     rng = np.random.default_rng(percent)
