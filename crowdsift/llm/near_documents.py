@@ -346,9 +346,9 @@ def _search(cells: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFram
     return materialize(rows.groupBy(*CELL).applyInArrow(lambda t: _links(t, n, percent), "a long, b long"))
 
 
-def group_documents(docs: DataFrame, n: int = 5, percent: int = 80, block: int = BLOCK) -> DataFrame:
-    """One row per document: `doc_id`, `row_key`, `n_shingles` and `component_id`, the smallest id
-    that links reach, itself included."""
+def _with_components(docs: DataFrame, n: int, percent: int, block: int = BLOCK) -> DataFrame:
+    """One row per document: `doc_id`, `row_key`, `n_shingles` and `component`, a key that linked documents
+    share, null for empty sets."""
     docs = docs.select("doc_id", "text", tables.row_key("doc_id", "text").alias("row_key"))
     levels = docs.sparkSession.sparkContext.broadcast(word_levels(docs))
     profile = materialize(
@@ -373,6 +373,13 @@ def group_documents(docs: DataFrame, n: int = 5, percent: int = 80, block: int =
         links = links.union(_search(visitor_cells(members, links, block), docs, n, percent))
     groups = connected_components(links).select(F.col("node").alias("set_key"), "component")
     grouped = profile.join(groups, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
+    return grouped.select("doc_id", "row_key", "n_shingles", "component")
+
+
+def group_documents(docs: DataFrame, n: int = 5, percent: int = 80, block: int = BLOCK) -> DataFrame:
+    """One row per document: `doc_id`, `row_key`, `n_shingles` and `component_id`, the smallest id
+    that links reach, itself included."""
+    grouped = _with_components(docs, n, percent, block)
     first = grouped.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("first"))
     return grouped.join(first, "component", "left").select(
         "doc_id", "row_key", "n_shingles", F.coalesce("first", "doc_id").alias("component_id")
@@ -380,8 +387,11 @@ def group_documents(docs: DataFrame, n: int = 5, percent: int = 80, block: int =
 
 
 def keep_one_of_each_group(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without near-duplicates of a smaller id, with all their columns."""
-    kept = group_documents(docs, n, percent).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("row_key").distinct()
+    """The first document of each group by id, then by content, with all its columns; null ids come last."""
+    grouped = _with_components(docs, n, percent)
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    first = grouped.where("component IS NOT NULL").groupBy("component").agg(F.min(place).alias("first"))
+    kept = first.select("first.row_key").union(grouped.where("component IS NULL").select("row_key")).distinct()
     keyed = docs.withColumn("row_key", tables.row_key("doc_id", "text"))
     return keyed.join(kept, "row_key").dropDuplicates(["row_key"]).select(*docs.columns)
 

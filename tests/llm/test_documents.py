@@ -123,6 +123,14 @@ def test_one_document_of_each_group_stays(docs):
     assert sorted(ids) == sorted({g for i, g in groups.items() if i is not None})
 
 
+def test_one_document_of_each_group_stays_if_ids_repeat(spark):
+    text = " ".join(f"w{i}" for i in range(100))
+    rows = [(i, f"{text} {end}", None, None, None, None) for i in (7, None) for end in ("a", "b", "c")]
+    rows += [(None, f"{text[::-1]} {end}", None, None, None, None) for end in ("a", "b")]
+    kept = near_documents.keep_one_of_each_group(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.doc_id is None, r.text[:2]) for r in kept) == [(False, "w0"), (True, text[::-1][:2])]
+
+
 def test_hilbert_curve_visits_neighbours(spark):
     for dimensions, bits in ((2, 3), (3, 2), (3, 1)):
         points = [(list(p),) for p in itertools.product(range(1 << bits), repeat=dimensions)]
