@@ -9,14 +9,19 @@ towards each neighbouring community is summed by a join and an aggregate,
 and the best modularity gain is chosen per vertex (ties to the smaller
 community id). Moving every vertex at once can oscillate, so only a seeded
 subset of vertices moves in a round, and a round is kept only if Q rises;
-otherwise the subset shrinks. When a level stops improving, communities are
-contracted into vertices (internal weight becomes a self-loop) and the next
-level starts. Every round touches only edges and per-vertex rows; nothing is
+otherwise the subset shrinks. Where small subsets fail too, only moves that
+have the best gain at both communities they touch are made: no two of them
+share a community, so their gains add up and Q rises. A level ends when no
+vertex has an improving move. Then communities are contracted into vertices
+(internal weight becomes a self-loop) and the next level starts. As Q rises
+with every kept round, the search ends by itself. Every round touches only edges and per-vertex rows; nothing is
 collected but Q itself.
 """
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -87,17 +92,31 @@ def _moves(edges: DataFrame, nodes: DataFrame, assign: DataFrame, m: float, gamm
     )
 
 
-def _local_moving(edges, nodes, assign, m, gamma, seed, level, max_rounds, q):
+def _separate_moves(moves: DataFrame, assign: DataFrame) -> DataFrame:
+    """The moves that come first, by gain and then node, at both the community they leave and the one they join."""
+    ranked = moves.join(assign, "node").withColumn("_rank", F.struct(-F.col("gain"), F.col("node")))
+    ends = ranked.select("_rank", F.explode(F.array("c", "new_c")).alias("_end"))
+    first = ends.groupBy("_end").agg(F.min("_rank").alias("_rank"))
+    both = first.groupBy("_rank").count().where("count = 2").select(F.col("_rank.node").alias("node"))
+    return moves.join(both, "node", "left_semi")
+
+
+def _local_moving(edges, nodes, assign, m, gamma, seed, level, q):
     share = 0.5
     rounds = 0
     improved_any = False
-    while rounds < max_rounds and share >= 1.0 / 16:
+    while True:
         rounds += 1
         moves = _moves(edges, nodes, assign, m, gamma)
-        pick = F.pmod(F.xxhash64(F.lit(seed), F.lit(level), F.lit(rounds), F.col("node")), F.lit(1 << 20)) < F.lit(
-            int(share * (1 << 20))
-        )
-        chosen = moves.where(pick).select("node", "new_c")
+        separate = share < 1.0 / 16
+        if separate:
+            moves = materialize(_separate_moves(materialize(moves), assign))
+            if moves.isEmpty():
+                break
+        else:
+            pick = F.pmod(F.xxhash64(F.lit(seed), F.lit(level), F.lit(rounds), F.col("node")), F.lit(1 << 20))
+            moves = moves.where(pick < F.lit(int(share * (1 << 20))))
+        chosen = moves.select("node", "new_c")
         proposal = materialize(
             assign.join(chosen, "node", "left").select("node", F.coalesce("new_c", "c").alias("c"))
         )
@@ -105,14 +124,16 @@ def _local_moving(edges, nodes, assign, m, gamma, seed, level, max_rounds, q):
         if q_new > q + MIN_GAIN:
             assign, q = proposal, q_new
             improved_any = True
-            share = min(0.5, share * 1.5)
+            share = 1.0 / 16 if separate else min(0.5, share * 1.5)
+        elif separate:  # what is left to gain is below the precision of Q
+            break
         else:
             share /= 2.0
     return assign, q, improved_any
 
 
 def louvain(edges: DataFrame, users: DataFrame, resolution: float = 1.0, seed: int = 42,
-            max_levels: int = 10, max_rounds: int = 20, min_gain: float = 1e-7) -> DataFrame:
+            min_gain: float = 1e-7) -> DataFrame:
     """``userId`` -> community label (a member id) on the weighted user graph.
 
     ``edges`` has userId1 < userId2 and ``weight``; ``users`` lists every vertex,
@@ -133,12 +154,12 @@ def louvain(edges: DataFrame, users: DataFrame, resolution: float = 1.0, seed: i
     membership = materialize(membership)
     edges_l = directed
     q = None
-    for level in range(max_levels):
+    for level in itertools.count():
         assign = nodes.select("node", F.col("node").alias("c"))
         if q is None:
             q = modularity(edges_l, nodes, assign, m, resolution)
         q_start = q
-        assign, q, improved = _local_moving(edges_l, nodes, assign, m, resolution, seed, level, max_rounds, q)
+        assign, q, improved = _local_moving(edges_l, nodes, assign, m, resolution, seed, level, q)
         if not improved or q - q_start < min_gain:
             break
         # Contract communities into vertices.

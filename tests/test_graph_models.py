@@ -194,6 +194,13 @@ def test_layout_keeps_separated_clusters_apart(spark):
     assert gap > 2 * spread
 
 
+def test_louvain_goes_on_while_a_move_gains(spark):
+    # With this seed, random subsets hold both vertices or none, which gains nothing.
+    edges = spark.createDataFrame([("a", "b", 1.0)], "userId1 string, userId2 string, weight double")
+    labels = cm.louvain(edges, spark.createDataFrame([("a",), ("b",)], "userId string"), seed=2).collect()
+    assert len(labels) == 2 and len({r["community"] for r in labels}) == 1
+
+
 def test_communities_of_pairs_separates_two_dense_groups(spark):
     # Made-up coordination pairs: two groups of four accounts acting together,
     # joined by a single light pair.
