@@ -136,7 +136,7 @@ def covered_items(
     def search(block):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for part, texts in tables.slices(batch, tables.byte_strings(batch["text"])):
+                for part, texts in tables.slices(batch):
                     found = list(overlaps(texts, block.value, coverage))
                     words = [block.value.length(k) for _, k, _ in found]
                     yield pa.record_batch(
@@ -169,7 +169,7 @@ def without_benchmark(
     def keep(block):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for part, texts in tables.slices(batch, tables.byte_strings(batch["text"])):
+                for part, texts in tables.slices(batch):
                     clean = np.ones(len(texts), bool)
                     clean[[i for i, _, _ in overlaps(texts, block.value, coverage)]] = False
                     yield part.filter(pa.array(clean))

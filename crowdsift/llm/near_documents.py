@@ -21,7 +21,7 @@ sets' intersection is at least `percent` per cent of their union.
    the merge leaves.
 
 Documents found near the hub are known to be connected, so only the others are searched for. Blocks of
-more than `block` documents are cut into slices, each with the hub. Documents that aren't near the hub are
+more than `block` documents, or of very long ones, are cut into slices, each with the hub. Documents that aren't near the hub are
 then cut into parts of about `block` documents too, and each part is compared with each slice in a task of
 its own. So no task holds more than two slices, and no step lists all pairs of a group.
 
@@ -33,11 +33,12 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdsift.llm import tables
@@ -49,6 +50,7 @@ COUNTER_BITS = 24
 MEMBER_BITS = 25
 STRIPES = 64
 BLOCK = 2000
+BLOCK_SHINGLES = 1_000_000
 MEETINGS = 4
 LONG_LIST = 500
 CELL = ["hub", "part", "slice"]
@@ -65,11 +67,11 @@ def word_levels(docs: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << COUNTER_BITS, np.uint32)
         for batch in batches:
-            for _, texts in tables.slices(batch, tables.byte_strings(batch["text"])):
+            for _, texts in tables.slices(batch):
                 slots, times = np.unique(_slots(Words(texts, lower=True)), return_counts=True)
                 total[slots] += times.astype(np.uint32)
-        parts = [zlib.compress(x.tobytes(), 1) for x in np.split(total, STRIPES)]
-        yield pa.record_batch([pa.array(range(STRIPES), pa.int32()), pa.array(parts, pa.binary())], ["stripe", "counts"])
+        for stripe, part in enumerate(np.split(total, STRIPES)):
+            yield pa.record_batch([pa.array([stripe], pa.int32()), pa.array([zlib.compress(part.tobytes(), 1)])], ["stripe", "counts"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
@@ -161,7 +163,7 @@ def may_be_similar(buckets: list[bytes], size: np.ndarray, percent: int, searche
 
 def _profile(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part, texts in tables.slices(batch, tables.byte_strings(batch["text"])):
+        for part, texts in tables.slices(batch):
             text, value, _ = shingle_sets(Words(texts, lower=True), n)
             size, key = _set_keys(text, value, len(texts))
             keys = pa.array(key.view(np.int64), mask=size == 0)
@@ -172,14 +174,17 @@ def _profile(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBat
             )
 
 
-def _prefixes(batches: Iterator[pa.RecordBatch], n: int, percent: int, levels) -> Iterator[pa.RecordBatch]:
+def _prefixes(batches: Iterator[pa.RecordBatch], n: int, percent: int, levels, among=None) -> Iterator[pa.RecordBatch]:
+    """The first shingles of each text, rare ones first; only those that may be `among` others, if given."""
     for batch in batches:
-        for _, texts in tables.slices(batch, tables.byte_strings(batch["text"])):
+        for _, texts in tables.slices(batch):
             text, value, rank = shingle_sets(Words(texts, lower=True), n, levels.value)
             size, key = _set_keys(text, value, len(texts))
             place = np.arange(len(text)) - (np.cumsum(size) - size)[text]
             needed = -(-size * percent // 100)
             wanted = (place < (size - needed)[text] + MEETINGS) & (rank > 0)
+            if among:
+                wanted &= _is_set(among.value, value)
             text = text[wanted]
             columns = [tables.signed(value[wanted]), tables.signed(key[text]), pa.array(size[text], pa.int32())]
             yield pa.record_batch(columns, ["shingle", "set_key", "size"])
@@ -247,14 +252,14 @@ def _links(table: pa.Table, n: int, percent: int) -> pa.Table:
     return pa.table({"a": keys[new], "b": ends[new]})
 
 
-def _hub_members(prefixes: DataFrame, percent: int) -> DataFrame:
+def _hub_members(prefixes: Callable[..., DataFrame], percent: int) -> DataFrame:
     """(set_key, hub): the sets that share a shingle, under the smallest of their keys.
 
     Sets that meet others less often than similar sets do are left out, unless they are a hub. Such
     chance meetings are most of all meetings in a large corpus.
     """
     ends = [f(c).alias(f"{f.__name__}_{c}") for c in ("set_key", "size") for f in (F.min, F.max)]
-    lists = prefixes.groupBy("shingle").agg(*ends, F.count("*").alias("n")).where("min_set_key <> max_set_key")
+    lists = prefixes().groupBy("shingle").agg(*ends, F.count("*").alias("n")).where("min_set_key <> max_set_key")
     lists = materialize(lists.where((F.col("n") > 2) | (100 * F.col("min_size") >= percent * F.col("max_size"))))
     def enough(count: str, size: str):
         return F.col(count) >= F.least(F.lit(MEETINGS), F.ceil(F.col(size) * percent / 100))
@@ -266,7 +271,7 @@ def _hub_members(prefixes: DataFrame, percent: int) -> DataFrame:
     hub = F.when(enough("times", "max_size"), F.col("min_set_key")).alias("hub")
     two = pairs.select(F.explode(F.array("min_set_key", "max_set_key")).alias("set_key"), hub, "times", "size")
     more = lists.where("n > 2").select("shingle", F.col("min_set_key").alias("hub"))
-    held = _possibly_among(prefixes, more, "shingle").join(more, "shingle")
+    held = prefixes(_members(more, "shingle")).join(more, "shingle")
     held = held.groupBy("set_key", "hub").agg(F.count("*").alias("times"), F.min("size").alias("size"))
     sets = two.union(held).groupBy("set_key").agg(
         F.collect_set("hub").alias("hubs"), F.sum("times").alias("times"), F.min("size").alias("size")
@@ -275,30 +280,45 @@ def _hub_members(prefixes: DataFrame, percent: int) -> DataFrame:
     return members.where("enough OR set_key = hub").select("set_key", "hub")
 
 
-def _possibly_among(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """Rows whose key, a 64-bit hash, may be among the others', told by a bitmap of 2 ** `MEMBER_BITS` slots.
+def _members(rows: DataFrame, key: str) -> Broadcast:
+    """A bitmap of 2 ** `MEMBER_BITS` slots, set where a key, a 64-bit hash, falls.
 
-    It keeps most other rows out of the join that follows, and its size is the same for any corpus.
+    It keeps most rows without a partner out of a join, and its size is the same for any corpus.
     """
     slot = F.shiftrightunsigned(key, 64 - MEMBER_BITS) + 1
     parts = (
-        others.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("bucket"))
+        rows.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("bucket"))
         .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect()
     )
     bits = np.zeros((1 << MEMBER_BITS) // 8, np.uint8).reshape(-1, 4096)
     for part in parts:
         bits[part["bucket"] - 1] = np.frombuffer(part["bits"], np.uint8)
-    shared = rows.sparkSession.sparkContext.broadcast(bits.ravel())
+    return rows.sparkSession.sparkContext.broadcast(bits.ravel())
+
+
+def _is_set(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether each key's slot is set in a bitmap of `_members`."""
+    at = keys >> np.uint64(64 - MEMBER_BITS)
+    return (bits[(at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def _possibly_among(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """Rows whose key may be among the others'."""
+    members = _members(others, key)
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = batch[key].to_numpy().view(np.uint64) >> np.uint64(64 - MEMBER_BITS)
-            held = shared.value[(at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8) & 1
-            yield batch.filter(pa.array(held.astype(bool)))
+            yield batch.filter(pa.array(_is_set(members.value, batch[key].to_numpy().view(np.uint64))))
 
     return rows.mapInArrow(select, rows.schema)
 
 
+def _pieces(block: int) -> Column:
+    """Into how many pieces a group is cut, so that each has about `block` documents and `BLOCK_SHINGLES`
+    shingles at most."""
+    return F.ceil(F.greatest(F.count("*") / block, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+
+
 def slice_cells(members: DataFrame) -> DataFrame:
     """Each slice of each block as a cell, with the hub in all of its block's slices."""
     everywhere = F.sequence(F.lit(0), F.col("slices") - 1)
@@ -313,7 +333,7 @@ def visitor_cells(members: DataFrame, links: DataFrame, block: int) -> DataFrame
     others = members.where("slices > 1 AND set_key <> hub")
     near_hub = links.select(F.col("a").alias("set_key"), F.col("b").alias("hub"))
     visitors = materialize(others.join(near_hub, ["set_key", "hub"], "left_anti"))
-    parts = F.broadcast(visitors.groupBy("hub").agg(F.ceil(F.count("*") / block).cast("int").alias("parts")))
+    parts = visitors.groupBy("hub").agg(_pieces(block).alias("parts"))
     searched = visitors.join(parts, "hub").withColumns({
         "part": F.pmod(F.xxhash64("set_key"), "parts").cast("int"),
         "slice": F.explode(F.sequence(F.lit(0), F.col("slices") - 1)),
@@ -357,16 +377,20 @@ def _with_components(docs: DataFrame, n: int, percent: int, block: int = BLOCK)
             f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, row_key long, n_shingles long, set_key long, buckets binary",
         )
     )
-    prefixes = docs.select("text").mapInArrow(
-        lambda batches: _prefixes(batches, n, percent, levels), "shingle long, set_key long, size int"
-    )
+
+    def prefixes(among: Broadcast | None = None) -> DataFrame:
+        return docs.select("text").mapInArrow(
+            lambda batches: _prefixes(batches, n, percent, levels, among), "shingle long, set_key long, size int"
+        )
+
     members = materialize(_hub_members(prefixes, percent))
+    levels.unpersist()
     one = profile.where("set_key IS NOT NULL").groupBy("set_key").agg(
         F.min("row_key").alias("row_key"), F.first("n_shingles").alias("n_shingles"), F.first("buckets").alias("buckets")
     )
-    blocks = members.groupBy("hub").count().where("count > 1")
-    blocks = blocks.select("hub", F.ceil(F.col("count") / block).cast("int").alias("slices"))
-    members = members.join(blocks, "hub").join(one, "set_key")
+    members = materialize(members.join(one, "set_key"))
+    blocks = members.groupBy("hub").agg(F.count("*").alias("count"), _pieces(block).alias("slices")).where("count > 1").drop("count")
+    members = members.join(blocks, "hub")
     members = materialize(members.withColumn("slice", F.pmod(F.hash("set_key"), "slices")))
     links = _search(slice_cells(members), docs, n, percent)
     if not members.where("slices > 1").isEmpty():

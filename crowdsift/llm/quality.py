@@ -139,8 +139,7 @@ def with_scores(docs: DataFrame, model: Model, score_column: str = "score") -> D
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = tables.byte_strings(batch["text"])
-            found = [shared.value.scores(part) for _, part in tables.slices(batch, texts)]
+            found = [shared.value.scores(texts) for _, texts in tables.slices(batch)]
             column = pa.array(np.concatenate([np.zeros(0), *found]))
             yield pa.RecordBatch.from_arrays([*batch.columns, column], names=[*batch.schema.names, score_column])
 

@@ -65,7 +65,7 @@ def _seed_positions(words: Words, least: np.ndarray, seed: int, window: int) ->
 
 def _seeds_of(batches: Iterator[pa.RecordBatch], window: int, seed: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part, texts in tables.slices(batch, tables.byte_strings(batch["text"])):
+        for part, texts in tables.slices(batch):
             words = Words(texts)
             least = window_seeds(words, window, seed)
             if len(least):
@@ -76,7 +76,7 @@ def _seeds_of(batches: Iterator[pa.RecordBatch], window: int, seed: int) -> Iter
 
 def _windows_of(batches: Iterator[pa.RecordBatch], window: int, seed: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part, texts in tables.slices(batch, tables.byte_strings(batch["text"])):
+        for part, texts in tables.slices(batch):
             words = Words(texts)
             wanted = np.unique(part["seeds"].flatten().to_numpy()).view(np.uint64)
             at = np.flatnonzero(np.isin(window_seeds(words, window, seed), wanted))
@@ -103,7 +103,7 @@ def merge_windows(starts: list[int] | np.ndarray, window: int) -> list[tuple[int
 
 def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part, texts in tables.slices(batch, tables.byte_strings(batch["text"])):
+        for part, texts in tables.slices(batch):
             counts, removed, kept, spans = [], [], [], []
             for text, starts, copied in zip(texts, part["starts"].to_pylist(), part["copied"].to_pylist()):
                 words = text.split()

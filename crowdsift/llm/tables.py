@@ -6,9 +6,12 @@ import os
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crowdsift.llm.wordhash import chunks
+
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The stored table `name` of a corpus folder."""
@@ -29,12 +32,13 @@ def byte_strings(column: pa.Array) -> list[bytes]:
     return [x or b"" for x in column.cast(pa.binary()).to_pylist()]
 
 
-def slices(batch: pa.RecordBatch, texts: list[bytes]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    """Parts of a batch whose texts hold about a megabyte each."""
-    from crowdsift.llm.wordhash import chunks
-
-    for part in chunks(texts):
-        yield batch.slice(part.start, part.stop - part.start), texts[part]
+def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Parts of a batch whose texts hold about a megabyte each, with the bytes of these texts. Only one part
+    is copied at a time."""
+    sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy(zero_copy_only=False)
+    for part in chunks(sizes.tolist()):
+        rows = batch.slice(part.start, part.stop - part.start)
+        yield rows, byte_strings(rows[column])
 
 
 def signed(hashes) -> pa.Array:

@@ -103,13 +103,13 @@ class Words:
         return text[n - 1 :] == text[: len(text) - n + 1] if len(text) >= n else np.zeros(0, bool)
 
 
-def chunks(texts: Sequence[bytes], most: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Slices of consecutive texts of about `most` bytes each, so that arrays stay small."""
+def chunks(sizes: Sequence[int], most: int = CHUNK_BYTES) -> Iterator[slice]:
+    """Slices of consecutive texts, given their sizes, of about `most` bytes each, so that arrays stay small."""
     begin = held = 0
-    for i, text in enumerate(texts):
-        if held and held + len(text) > most:
+    for i, size in enumerate(sizes):
+        if held and held + size > most:
             yield slice(begin, i)
             begin, held = i, 0
-        held += len(text) + 1
-    if begin < len(texts):
-        yield slice(begin, len(texts))
+        held += size + 1
+    if begin < len(sizes):
+        yield slice(begin, len(sizes))

@@ -10,8 +10,10 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from crowdsift.llm import benchmark_overlap, hilbert_shards, near_documents, quality, repeated_windows
+import corpus_pipeline
+from crowdsift.llm import benchmark_overlap, hilbert_shards, near_documents, quality, repeated_windows, tables
 from crowdsift.llm.wordhash import Words
+from crowdsift.session import materialize
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, key string"
 
@@ -89,7 +91,7 @@ def test_near_documents_match_all_pairs(docs, n, percent, block):
 
 def test_unlike_documents_of_a_large_block_meet_in_bounded_cells(spark):
     count, block = 600, 50
-    members = spark.range(count).selectExpr("id AS set_key", "0L AS hub", "12 AS slices", "pmod(hash(id), 12) AS slice")
+    members = spark.range(count).selectExpr("id AS set_key", "0L AS hub", "12 AS slices", "pmod(hash(id), 12) AS slice", "9L AS n_shingles")
     near = spark.range(1, 100).selectExpr("id AS a", "0L AS b")
     cells = defaultdict(list)
     for row in near_documents.visitor_cells(members, near, block).collect():
@@ -201,3 +203,20 @@ def test_empty_tables(docs, spark):
     assert repeated_windows.remove_repeats(none).count() == 0
     assert near_documents.group_documents(none).count() == 0
     assert hilbert_shards.assign_shards(none, ["source", "lang"], ["doc_id"]).count() == 0
+
+
+def test_pipeline_runs_all_stages(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    docs = tables.read(spark, folder, "documents")
+    kept = docs
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        before, kept = kept, materialize(stage(spark, kept, folder))
+        assert kept.columns == docs.columns and kept.select("doc_id").subtract(before.select("doc_id")).isEmpty(), name
+    packed = corpus_pipeline.run(spark, folder)
+    assert 0 < kept.count() < docs.count()
+    assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == {r.doc_id for r in kept.collect()}
+
+
+def test_pipeline_without_labels_rejects_nothing(spark, data_root, docs):
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    assert corpus_pipeline.accept_documents(docs, labels).count() == docs.count()
