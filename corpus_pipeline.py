@@ -16,10 +16,17 @@ from crowdsift.llm import benchmark_overlap, harmonic_packing, near_documents, p
 from crowdsift.session import checkpoint_dir
 
 
+def accept_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that a classifier fitted on the labels accepts; all of them if there is nothing to learn."""
+    model = quality.train(docs, labels)
+    if not model.weights.any():
+        return docs
+    return quality.with_scores(docs, model, "_score").where(F.col("_score") >= quality.ACCEPT).drop("_score")
+
+
 def accept_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents that the quality classifier accepts."""
-    model = quality.train(docs, tables.read(spark, folder, "labels"))
-    return quality.with_scores(docs, model, "_score").where(F.col("_score") >= quality.ACCEPT).drop("_score")
+    return accept_documents(docs, tables.read(spark, folder, "labels"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
