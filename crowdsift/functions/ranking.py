@@ -10,6 +10,7 @@ count per range reaches the driver.
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -134,52 +135,87 @@ def sorted_positions(df: DataFrame, order_col: str, out_col: str, partitions: in
 
 
 def exact_quantiles(
-    df: DataFrame, columns: list[str], shares: list[float], most: int = 1_000_000
+    df: DataFrame, columns: list[str], shares: list[float], most: int = 100_000
 ) -> dict[str, list[float] | None]:
     """Linearly interpolated quantiles of numeric columns, None for a column without values.
 
-    Spark's exact percentile merges every distinct value in one task, so it only
-    serves columns of at most ``most`` values. For longer ones, approximate
-    quantiles bracket each wanted position, the rows below the bracket are
-    counted, and the bracket is narrowed until its distinct values are few.
+    Spark's exact percentile holds every distinct value in one task, so it only
+    sees ranges of at most ``most`` values. For each quantile of a longer column,
+    approximate quantiles bracket the wanted position, the rows below the bracket
+    are counted, and the bracket is narrowed until it is short enough or holds a
+    single value, however often that occurs. Each pass narrows the brackets of all columns and shares.
     """
     if not columns:
         return {}
     names = [f"_v{i}" for i in range(len(columns))]
     values = df.select(*[F.col(c).cast("double").alias(n) for c, n in zip(columns, names)])
-    counts = values.agg(*[F.count(n) for n in names]).first()
-    short = [n for n, rows in zip(names, counts) if 0 < rows <= most]
-    found = dict(zip(short, values.agg(*[F.percentile(n, shares) for n in short]).first())) if short else {}
-    for name, rows in zip(names, counts):
-        if rows > most:
-            found[name] = [_quantile(values.select(name).dropna(), name, rows, share, most) for share in shares]
-    return {c: found.get(n) for c, n in zip(columns, names)}
-
-
-def _quantile(values: DataFrame, name: str, rows: int, share: float, most: int) -> float:
-    position = share * (rows - 1)
-    below, part, inside = 0, values, rows
-    while inside > most:
-        near = [(position - below) / inside + step for step in (-0.001, 0.001 + 1 / inside)]
-        low, high = part.agg(F.percentile_approx(name, [min(1.0, max(0.0, s)) for s in near], 10_000)).first()[0]
-        if near[0] <= 0:
-            low = part.agg(F.min(name)).first()[0]
-        if near[1] >= 1:
-            high = part.agg(F.max(name)).first()[0]
-        if low == high:
-            break
-        value = F.col(name)
-        under, within = part.agg(F.count_if(value < low), F.count_if((value >= low) & (value <= high))).first()
-        if within == inside:
-            break
-        below, part, inside = below + under, part.where((value >= low) & (value <= high)), within
-    first, second = math.floor(position), math.ceil(position)
-    ends: dict[int, float] = {}
-    for value, count in part.groupBy(name).count().orderBy(name).toLocalIterator():
-        below += count
-        for at in (first, second):
-            if at < below:
-                ends.setdefault(at, value)
-        if second < below:
-            break
-    return ends[first] + (position - first) * (ends[second] - ends[first])
+    counts = dict(zip(names, values.agg(*[F.count(n) for n in names]).first()))
+    wanted = [_Bracket(n, share * (rows - 1), rows) for n, rows in counts.items() if rows for share in shares]
+    while any(b.inside > most and not b.single for b in wanted):
+        _narrow(values, [b for b in wanted if b.inside > most and not b.single])
+    found = iter(values.agg(*[x for b in wanted for x in b.result()]).first() if wanted else ())
+    result = {n: [b.value(next(found), next(found)) for b in wanted if b.name == n] or None for n in names}
+    return {c: result[n] for c, n in zip(columns, names)}
+
+
+@dataclass
+class _Bracket:
+    """A range of a column's values that holds a wanted position, counted from 0 over the whole column."""
+
+    name: str
+    position: float
+    inside: int
+    below: int = 0
+    low: float | None = None
+    high: float | None = None
+
+    @property
+    def single(self) -> bool:
+        return self.low is not None and self.low == self.high
+
+    def held(self) -> Column:
+        """The column's values within the range, else NULL."""
+        x = F.col(self.name)
+        return x if self.low is None else F.when((x >= self.low) & (x <= self.high), x)
+
+    def choose(self, under: int, at_low: int, between: int, at_high: int) -> None:
+        """Keep the lower end, the values between the ends or the upper end, whichever holds the position."""
+        low, high = self.low, self.high
+        for self.below, self.inside, self.low, self.high in (
+            (under, at_low, low, low),
+            (under + at_low, between, math.nextafter(low, math.inf), math.nextafter(high, -math.inf)),
+            (under + at_low + between, at_high, high, high),
+        ):
+            if self.position < self.below + self.inside:
+                break
+
+    def result(self) -> tuple[Column, Column]:
+        """The value at the position, or the range's last one before it, and the next value above the range."""
+        last = self.inside - 1
+        share = min(1.0, (self.position - self.below) / last) if last else 0.0
+        at = F.lit(self.low) if self.single else F.percentile(self.held(), F.lit(share))
+        above = F.lit(None).cast("double") if self.low is None else F.min(F.when(F.col(self.name) > self.high, F.col(self.name)))
+        return at, above
+
+    def value(self, at: float, above: float | None) -> float:
+        beyond = self.position - (self.below + self.inside - 1)
+        return at + beyond * (above - at) if beyond > 0 and above is not None else at
+
+
+def _narrow(values: DataFrame, brackets: list[_Bracket]) -> None:
+    """Narrow each bracket to about 0.2 % of its rows, in two passes for all of them."""
+    ends = []
+    for b in brackets:
+        near = [min(1.0, max(0.0, (b.position - b.below) / b.inside + step)) for step in (-0.001, 0.001 + 1 / b.inside)]
+        # The approximation may miss the very ends.
+        low = F.min(b.held()) if near[0] == 0 else F.percentile_approx(b.held(), near[0], 10_000)
+        high = F.max(b.held()) if near[1] == 1 else F.percentile_approx(b.held(), near[1], 10_000)
+        ends += [low, high]
+    ends = iter(values.agg(*ends).first())
+    counts = []
+    for b in brackets:
+        x, b.low, b.high = F.col(b.name), next(ends), next(ends)
+        counts += [F.count_if(x < b.low), F.count_if(x == b.low), F.count_if((x > b.low) & (x < b.high)), F.count_if(x == b.high)]
+    counts = iter(values.agg(*counts).first())
+    for b in brackets:
+        b.choose(*(next(counts) for _ in range(4)))

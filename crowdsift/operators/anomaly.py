@@ -61,6 +61,23 @@ def top_anomalies(ranked: DataFrame, n: int = 10) -> DataFrame:
     return ranked.orderBy(F.col("anomaly_rank").asc(), F.col("userId").asc()).limit(int(n))
 
 
+def casebook(flagged: DataFrame, comments: DataFrame, videos: DataFrame, accounts: DataFrame, channels: DataFrame) -> DataFrame:
+    """Every comment of the ``flagged`` users (``userId``, ``anomaly_rank``) with its context and delay, and how
+    many comments of the user have the very same text. What has no row elsewhere stays NULL."""
+    theirs = comments.join(flagged, "userId")
+    copies = theirs.groupBy("userId", "commentText").agg(F.count("*").alias("copies"))
+    context = videos.join(channels, "channelId", "left").select(
+        "videoId", "channelName", F.col("title").alias("videoTitle"), F.col("publishDate").alias("_published")
+    )
+    latency = (F.unix_micros("publishDate") - F.unix_micros("_published")) / 6e7
+    return (
+        theirs.join(copies, ["userId", "commentText"]).join(context, "videoId", "left")
+        .join(accounts.select("userId", "username"), "userId", "left")
+        .select("commentId", "userId", "username", "anomaly_rank", "channelName", "videoTitle", "publishDate",
+                latency.alias("latency_minutes"), "commentText", "copies")
+    )
+
+
 def anomaly_summary(labelled: DataFrame) -> DataFrame:
     """Normal and anomalous counts and the anomalous share in percent."""
     n = F.count(F.lit(1))

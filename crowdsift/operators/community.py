@@ -132,8 +132,7 @@ def _local_moving(edges, nodes, assign, m, gamma, seed, level, q):
     return assign, q, improved_any
 
 
-def louvain(edges: DataFrame, users: DataFrame, resolution: float = 1.0, seed: int = 42,
-            min_gain: float = 1e-7) -> DataFrame:
+def louvain(edges: DataFrame, users: DataFrame, resolution: float = 1.0, seed: int = 42) -> DataFrame:
     """``userId`` -> community label (a member id) on the weighted user graph.
 
     ``edges`` has userId1 < userId2 and ``weight``; ``users`` lists every vertex,
@@ -158,9 +157,8 @@ def louvain(edges: DataFrame, users: DataFrame, resolution: float = 1.0, seed: i
         assign = nodes.select("node", F.col("node").alias("c"))
         if q is None:
             q = modularity(edges_l, nodes, assign, m, resolution)
-        q_start = q
         assign, q, improved = _local_moving(edges_l, nodes, assign, m, resolution, seed, level, q)
-        if not improved or q - q_start < min_gain:
+        if not improved:
             break
         # Contract communities into vertices.
         membership = materialize(

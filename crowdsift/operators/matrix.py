@@ -12,6 +12,8 @@ from pyspark.sql import types as T
 
 from crowdsift.functions.ranking import exact_quantiles, hash_order_key, row_positions
 from crowdsift.operators import features as fe
+from crowdsift.operators import graph
+from crowdsift.operators import graph_features as gf
 
 
 @dataclass(frozen=True)
@@ -59,6 +61,22 @@ FEATURES: dict[str, FeatureDef] = {
 
 DEFAULT_ORDER = tuple(FEATURES)
 
+# Features that take a graph job each, so they are asked for by name only.
+GRAPH_FEATURES: dict[str, FeatureDef] = {
+    d.name: d
+    for d in [
+        FeatureDef("communities", gf.communities, ("comments",),
+                   {"sample_size": None, "resolution": 1.0, "seed": 42}, "Community on the shared-video graph"),
+        FeatureDef("pagerank", gf.pagerank, ("comments",),
+                   {"sample_size": None, "alpha": 0.85, "seed": 42}, "PageRank on the shared-video graph"),
+        FeatureDef("co_commenters", gf.co_commenters, ("comments",),
+                   {"window_minutes": 60, "min_videos": 3}, "Others who repeatedly comment at the same time"),
+        FeatureDef("temporal_co_commenting", graph.temporal_co_commenting, ("comments",),
+                   {"window_minutes": 60, "min_videos": 3}, "Pairs who repeatedly comment at the same time",
+                   keyed_by_user=False),
+    ]
+}
+
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
 
@@ -112,7 +130,7 @@ def feature_join(
     """Compute the named features (the same ``params`` for each) and join them."""
     frames = []
     for n in names:
-        d = FEATURES.get(n)
+        d = FEATURES.get(n) or GRAPH_FEATURES.get(n)
         if d is None:
             raise ValueError(f"unknown feature {n!r}")
         if not d.keyed_by_user:

@@ -4,6 +4,8 @@ These are the entry points a scheduler or notebook calls, one per report or
 feature, with the library's default parameters. Each takes
 ``(spark, base_dir)`` where ``base_dir`` is the folder holding the tables as
 ``<name>.parquet``; each returns a lazy DataFrame and pins the session to UTC.
+Jobs that store tables write them under ``out_dir``, or under a new folder in
+the session's checkpoint folder if none is given.
 """
 
 from __future__ import annotations
@@ -15,19 +17,22 @@ from pyspark.sql import functions as F
 
 from crowdsift.operators import anomaly as an
 from crowdsift.operators import community as cm
+from crowdsift.operators import coordination as co
 from crowdsift.operators import embedding as em
 from crowdsift.operators import explore as ex
 from crowdsift.operators import features as fe
 from crowdsift.operators import graph as gr
+from crowdsift.operators import graph_features as gf
+from crowdsift.operators import history
 from crowdsift.operators import ingest as ig
 from crowdsift.operators import matrix as mx
 from crowdsift.operators import preprocess as pp
-from crowdsift.plans import anomaly_scoring, crawl, matrix_build
+from crowdsift.plans import anomaly_scoring, crawl, keyed_store, load_scoring, matrix_build
 from crowdsift.plans.feature_store import FeatureStore, default_data_version
-from crowdsift.session import checkpoint_dir, materialize, use_utc
+from crowdsift.session import checkpoint_dir, materialize, save, use_utc
 from crowdsift.sources.pages import unparsed_counts
 from crowdsift.streaming import crawl_stream
-from crowdsift.sources.tables import SCHEMAS, current_comments, first_write, last_write, peek, read_table
+from crowdsift.sources.tables import SCHEMAS, current_comments, files_version, peek, read_table, table_path
 from crowdsift.sources.tables import sql_query as run_sql
 
 
@@ -44,6 +49,16 @@ def _accounts(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "accounts")
 
 
+def _work_dir(spark: SparkSession, name: str) -> str:
+    """A folder for a job's stored outputs inside the session's checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}"
+
+
+def _new_dir(spark: SparkSession, name: str) -> str:
+    """A new folder for the tables that one run stores."""
+    return f"{_work_dir(spark, name)}/{uuid.uuid4().hex}"
+
+
 # ---------------------------------------------------------------------------
 # Per-user features
 
@@ -232,9 +247,15 @@ def feature_join(spark: SparkSession, base_dir: str) -> DataFrame:
     return mx.feature_join(keyed_tables(spark, base_dir))
 
 
-def feature_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Count, NULLs and numeric summary of every matrix column."""
-    return mx.feature_profile(feature_join(spark, base_dir))
+def _matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The feature matrix stored once, for jobs that read it several times."""
+    return materialize(feature_join(spark, base_dir))
+
+
+def feature_profile(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Count, NULLs and numeric summary of every matrix column, saved beside the matrix."""
+    out_dir = out_dir or _new_dir(spark, "profile")
+    return save(mx.feature_profile(save(feature_join(spark, base_dir), f"{out_dir}/matrix")), f"{out_dir}/profile")
 
 
 def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -255,7 +276,7 @@ def drop_constant_columns(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def impute(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latency columns with NULLs filled by the column median."""
-    m = pp.as_double(feature_join(spark, base_dir), LATENCY_COLUMNS)
+    m = pp.as_double(_matrix(spark, base_dir), LATENCY_COLUMNS)
     return pp.impute(m, LATENCY_COLUMNS, "median")
 
 
@@ -307,7 +328,7 @@ def scale_weighted_inverse_robust(
 
 def embedding_input(spark: SparkSession, base_dir: str) -> DataFrame:
     """Numeric feature vectors with missing values filled by medians."""
-    return mx.embedding_input(feature_join(spark, base_dir))
+    return mx.embedding_input(_matrix(spark, base_dir))
 
 
 def user_selection(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -315,9 +336,24 @@ def user_selection(spark: SparkSession, base_dir: str) -> DataFrame:
     return mx.user_selection(_comments(spark, base_dir))
 
 
-def train_test_split(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Seeded 80/20 split of the matrix users."""
-    return mx.train_test_split(feature_join(spark, base_dir).select("userId"), 0.2, 42)
+def train_test_split(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Seeded 80/20 split of the matrix users.
+
+    Each side is stored with all features (``train``, ``test``), and with missing values filled by medians
+    and features standardised, both fitted on the training users (``train_scaled``, ``test_scaled``).
+    """
+    out_dir = out_dir or _new_dir(spark, "split")
+    matrix = _matrix(spark, base_dir)
+    split = save(mx.train_test_split(matrix.select("userId"), 0.2, 42), f"{out_dir}/split")
+    sides = {
+        side: save(matrix.join(split.where(F.col("split") == side), "userId", "left_semi"), f"{out_dir}/{side}")
+        for side in ("train", "test")
+    }
+    group = pp.GroupSpec("features", mx.numeric_columns(matrix), impute_strategy="median", scaling_method="standard")
+    model = pp.FeatureGroupPreprocessor([group]).fit(sides["train"])
+    for side, rows in sides.items():
+        model.transform(rows).write.parquet(f"{out_dir}/{side}_scaled")
+    return split
 
 
 # ---------------------------------------------------------------------------
@@ -374,9 +410,16 @@ def author_enrich_outer(spark: SparkSession, base_dir: str) -> DataFrame:
     return ig.author_enrich(ig.thread_flatten(p["thread"]), p["account"], keep_unknown=True)
 
 
-def crawl_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Comment rows of one batch load of the saved crawl pages."""
-    return crawl.crawl_comments(_pages(spark, base_dir))
+def crawl_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Comment rows of one batch load of the saved crawl pages.
+
+    The load fills the keyed tables under ``out_dir/tables``; rows that break a rule go to
+    ``out_dir/quarantine`` with their reasons.
+    """
+    out_dir = out_dir or _new_dir(spark, "crawl")
+    pages = _pages(spark, base_dir)
+    crawl.load_crawl(spark, pages, f"{out_dir}/tables", f"{out_dir}/quarantine")
+    return crawl.crawl_comments(pages)
 
 
 def _stored(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
@@ -384,21 +427,45 @@ def _stored(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, base_dir, name) for name in SCHEMAS}
 
 
-def validate_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows of the keyed tables that break a required-field or length rule."""
-    return ig.validate_rows(_stored(spark, base_dir))
+def validate_rows(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rows of the keyed tables that break a required-field or length rule.
+
+    The others go on to ``out_dir/valid``, and the failing ones to ``out_dir/quarantine`` with the columns
+    that fail.
+    """
+    out_dir = out_dir or _new_dir(spark, "validated")
+    stored = _stored(spark, base_dir)
+    for name, table in stored.items():
+        valid, rejected = ig.split_valid(table, name)
+        valid.write.parquet(table_path(f"{out_dir}/valid", name))
+        rejected.write.parquet(table_path(f"{out_dir}/quarantine", name))
+    return ig.validate_rows(stored)
+
+
+def comments_first_write(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Current comments when each key's first write wins, appended to the comments table in ``out_dir``."""
+    use_utc(spark)
+    out_dir = out_dir or _new_dir(spark, "first_write")
+    keyed_store.append_new_keys(spark, out_dir, "comments", read_table(spark, base_dir, "comments"))
+    return keyed_store.read_or_empty(spark, out_dir, "comments")
 
 
-def comments_first_write(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current comments when each key's first write wins."""
+def comments_upsert(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                    current: DataFrame | None = None) -> DataFrame:
+    """Current comments when each key's last write wins: a new snapshot in ``out_dir`` of the ``current``
+    table (none, by default) with all stored loads applied."""
     use_utc(spark)
-    return first_write(read_table(spark, base_dir, "comments"))
+    path = f"{out_dir or _new_dir(spark, 'upsert')}/{uuid.uuid4().hex}"
+    current = spark.createDataFrame([], SCHEMAS["comments"]) if current is None else current
+    keyed_store.write_upsert_snapshot(current, read_table(spark, base_dir, "comments"), "commentId", path)
+    return spark.read.parquet(path)
 
 
-def comments_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current comments when each key's last write wins."""
+def comment_history(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every state of each comment over all loads with the time it held, stored as a table of its own."""
     use_utc(spark)
-    return last_write(read_table(spark, base_dir, "comments"))
+    states = history.comment_history(read_table(spark, base_dir, "comments"))
+    return save(states, f"{out_dir or _new_dir(spark, 'history')}/comment_history")
 
 
 def foreign_key_check(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -411,11 +478,19 @@ def hidden_accounts(accounts: DataFrame) -> DataFrame:
     return accounts.where(F.col("subCount") == -1).select("userId")
 
 
-def cascade_delete(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Comments removed when every account with a hidden subscriber count is deleted."""
+def _save_tables(out_dir: str, **tables: DataFrame) -> dict[str, DataFrame]:
+    return {name: save(table, table_path(out_dir, name)) for name, table in tables.items()}
+
+
+def cascade_delete(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Comments removed when every account with a hidden subscriber count is deleted; what is left of the
+    comments and accounts tables is stored."""
     use_utc(spark)
-    comments = read_table(spark, base_dir, "comments")
-    return ig.cascade_delete(comments, hidden_accounts(_accounts(spark, base_dir)))
+    comments, accounts = read_table(spark, base_dir, "comments"), _accounts(spark, base_dir)
+    deleted = materialize(ig.cascade_delete(comments, hidden_accounts(accounts)))
+    kept_comments, kept_accounts = ig.apply_delete(comments, accounts, hidden_accounts(accounts), deleted)
+    _save_tables(out_dir or _new_dir(spark, "deleted"), comments=kept_comments, accounts=kept_accounts)
+    return deleted
 
 
 def uppercase_id_map(accounts: DataFrame) -> DataFrame:
@@ -423,12 +498,13 @@ def uppercase_id_map(accounts: DataFrame) -> DataFrame:
     return accounts.select(F.col("userId").alias("old_id"), F.upper("userId").alias("new_id")).distinct()
 
 
-def cascade_rekey(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Comments with account ids rewritten to upper case."""
+def cascade_rekey(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Comments with account ids rewritten to upper case; both rewritten tables are stored."""
     use_utc(spark)
-    comments = read_table(spark, base_dir, "comments")
-    rekeyed, _ = ig.cascade_rekey(comments, _accounts(spark, base_dir), uppercase_id_map(_accounts(spark, base_dir)))
-    return rekeyed.select("commentId", "commenterId", "updatedAt")
+    accounts = _accounts(spark, base_dir)
+    comments, accounts = ig.cascade_rekey(read_table(spark, base_dir, "comments"), accounts, uppercase_id_map(accounts))
+    stored = _save_tables(out_dir or _new_dir(spark, "rekeyed"), accounts=accounts, comments=comments)
+    return stored["comments"].select("commentId", "commenterId", "updatedAt")
 
 
 # ---------------------------------------------------------------------------
@@ -474,12 +550,16 @@ def _steady_delay_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _labelled(spark: SparkSession, base_dir: str) -> DataFrame:
-    return an.label_scores(_steady_delay_scores(spark, base_dir), 0.1)
+    return an.label_scores(materialize(_steady_delay_scores(spark, base_dir)), 0.1)
 
 
-def anomaly_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Users ranked by steady-delay anomaly score, most anomalous first."""
-    return an.anomaly_ranking(_labelled(spark, base_dir))
+def anomaly_ranking(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Users ranked by steady-delay anomaly score, most anomalous first; the ranking and its first 10 users
+    are stored."""
+    out_dir = out_dir or _new_dir(spark, "ranking")
+    ranking = save(an.anomaly_ranking(_labelled(spark, base_dir)), f"{out_dir}/ranking")
+    an.top_anomalies(ranking, 10).write.parquet(f"{out_dir}/most_anomalous")
+    return ranking
 
 
 def anomaly_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -505,7 +585,7 @@ def score_quartiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def model_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Median-filled feature vectors with constant columns removed."""
-    m = feature_join(spark, base_dir)
+    m = _matrix(spark, base_dir)
     constant = {r["feature"] for r in mx.drop_constant_report(m).where("constant").collect()}
     keep = [c for c in mx.numeric_columns(m) if c not in constant]
     return mx.embedding_input(m.select("userId", *keep))
@@ -521,9 +601,44 @@ def isolation_forest_score(spark: SparkSession, base_dir: str) -> DataFrame:
     return anomaly_scoring.score_users(model_vectors(spark, base_dir))
 
 
-def anomaly_scoring_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Isolation-forest ranking of every matrix user, most anomalous first."""
-    return anomaly_scoring.run(model_vectors(spark, base_dir)).ranking
+def anomaly_scoring_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Isolation-forest ranking of every matrix user, most anomalous first, stored with its summary."""
+    return anomaly_scoring.run(model_vectors(spark, base_dir), out_dir or _new_dir(spark, "scoring")).ranking
+
+
+def new_load_scoring(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Accounts that the newest load brought comments of, scored with a model of the earlier loads."""
+    tables = keyed_tables(spark, base_dir)
+    version = load_scoring.latest_version(read_table(spark, base_dir, "load_versions"))
+    return load_scoring.score_new_load(tables, version, out_dir or _new_dir(spark, "new_load"))
+
+
+# ---------------------------------------------------------------------------
+# Coordination
+
+
+def copied_text_campaigns(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Texts that several accounts posted word for word; which accounts posted each text is stored."""
+    comments = _comments(spark, base_dir)
+    posters = save(co.text_posters(comments), f"{out_dir or _new_dir(spark, 'campaigns')}/text_posters")
+    return co.copied_text_campaigns(comments, _videos(spark, base_dir), posters)
+
+
+def steady_delay_bursts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts that comment together at a delay that each keeps on at least three videos."""
+    return co.steady_delay_bursts(_comments(spark, base_dir), _videos(spark, base_dir))
+
+
+def comment_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each account's runs of comments with pauses of at most half an hour."""
+    return co.comment_sessions(_comments(spark, base_dir))
+
+
+def review_casebook(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every comment of every account flagged by the steady-delay score, with its context."""
+    flagged = anomaly_ranking(spark, base_dir).where("is_anomaly").select("userId", "anomaly_rank")
+    tables = keyed_tables(spark, base_dir) | {"channels": read_table(spark, base_dir, "channels")}
+    return an.casebook(flagged, **tables)
 
 
 # ---------------------------------------------------------------------------
@@ -552,21 +667,14 @@ def user_embedding_job(spark: SparkSession, base_dir: str) -> DataFrame:
 # Communities
 
 
-def _communities(comments: DataFrame, sample_size: int | None = None, resolution: float = 1.0) -> DataFrame:
-    edges = gr.user_video_graph(comments, sample_size=sample_size, seed=42)
-    users = edges.select("userId").distinct()
-    labels = cm.louvain(gr.user_projection(edges), users, resolution=resolution, seed=42)
-    return cm.number_communities(labels)
-
-
 def community_assignments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Community of every commenter by modularity optimisation on the full graph."""
-    return _communities(_comments(spark, base_dir))
+    return gf.communities(_comments(spark, base_dir))
 
 
 def community_sampled(spark: SparkSession, base_dir: str) -> DataFrame:
     """Communities on the graph of a seeded sample of 10,000 user-video edges."""
-    return _communities(_comments(spark, base_dir), sample_size=FEATURE_STORE_SAMPLE)
+    return gf.communities(_comments(spark, base_dir), sample_size=FEATURE_STORE_SAMPLE)
 
 
 def community_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -577,7 +685,7 @@ def community_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
 def community_comments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every comment of the members of the largest community, with names and titles."""
     comments = _comments(spark, base_dir)
-    assignments = materialize(_communities(comments))
+    assignments = materialize(gf.communities(comments))
     target = cm.largest_community(assignments)
     return cm.community_comments(
         comments, _accounts(spark, base_dir), _videos(spark, base_dir), assignments,
@@ -603,14 +711,28 @@ def community_anomaly_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
 # Feature store and configured matrices
 
 
-def _work_dir(spark: SparkSession, name: str) -> str:
-    """A folder for a job's stored outputs inside the session's checkpoint folder."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/{name}"
+FEATURE_TABLES = ("comments", "accounts", "videos")
+
+
+def feature_store(spark: SparkSession, base_dir: str, root: str | None = None) -> FeatureStore:
+    return FeatureStore(spark, root or _work_dir(spark, "feature_store"), keyed_tables(spark, base_dir),
+                        default_data_version("crawl", "1"), files_version(spark, base_dir, FEATURE_TABLES))
 
 
-def feature_store(spark: SparkSession, base_dir: str) -> FeatureStore:
-    return FeatureStore(spark, _work_dir(spark, "feature_store"), keyed_tables(spark, base_dir),
-                        default_data_version("crawl", "1"))
+def graph_feature_matrix(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The feature matrix with each user's community, PageRank and number of co-commenters beside it.
+
+    The graph features come from the feature store, as each takes a graph job of its own.
+    """
+    store = feature_store(spark, base_dir)
+    matrix = feature_join(spark, base_dir)
+    for name in ("communities", "pagerank", "co_commenters"):
+        matrix = matrix.join(store.compute(name), "userId", "left")
+    matrix = matrix.withColumns({
+        "communityId": F.col("communityId").cast("long"),
+        "coCommenterCount": F.coalesce("coCommenterCount", F.lit(0).cast("long")),
+    })
+    return save(matrix, f"{out_dir or _new_dir(spark, 'graph_matrix')}/matrix")
 
 
 def feature_store_materialize(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -633,6 +755,7 @@ def feature_matrix_build(spark: SparkSession, base_dir: str) -> DataFrame:
     result = matrix_build.run(
         spark, keyed_tables(spark, base_dir), matrix_build.CONFIGS["v5"],
         _work_dir(spark, "matrices"), store_root=_work_dir(spark, "feature_store"),
+        source=files_version(spark, base_dir, FEATURE_TABLES),
     )
     return result.matrices["all"]
 

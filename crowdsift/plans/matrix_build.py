@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from crowdsift.operators import matrix as mx
 from crowdsift.operators import preprocess as pp
 from crowdsift.plans.feature_store import FeatureStore, default_data_version
+from crowdsift.session import materialize
 
 
 def _group(name, features, scaling, null_pct, log=False, params=None):
@@ -148,8 +149,12 @@ def run(
     out_dir: str,
     store_root: str | None = None,
     at: dt.datetime | None = None,
+    source: str | None = None,
 ) -> BuildResult:
-    """Run one configuration and write its outputs under ``out_dir``."""
+    """Run one configuration and write its outputs under ``out_dir``.
+
+    ``source`` names the state of the tables for stored features (see ``FeatureStore``).
+    """
     config = copy.deepcopy(dict(config))
     at = at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     split_cfg = config.get("split", {}) or {}
@@ -157,7 +162,7 @@ def run(
         raise ValueError("stratified splits are not supported; set split.stratify to null")
     version = default_data_version(config.get("name", "matrix"), str(config.get("version", "1")), at)
     cache = config.get("cache", {}) or {}
-    store = FeatureStore(spark, store_root, tables, version) if store_root and cache.get("enabled") else None
+    store = FeatureStore(spark, store_root, tables, version, source) if store_root and cache.get("enabled") else None
     if store is not None and cache.get("clear_before_run"):
         store.invalidate()
 
@@ -181,7 +186,7 @@ def run(
     )
     if data.get("user_ids") is not None or data.get("sample_size") is not None:
         joined = joined.join(users, "userId", "left_semi")
-    joined = joined.persist()
+    joined = materialize(joined)
 
     specs = group_specs(config, columns_of)
     matrices: dict[str, DataFrame] = {}

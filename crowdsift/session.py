@@ -66,3 +66,9 @@ def materialize(df: DataFrame) -> DataFrame:
     path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def save(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a new Parquet table and read it back."""
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

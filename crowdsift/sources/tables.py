@@ -9,6 +9,7 @@ first-write-wins loader leaves in its target table.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -63,6 +64,22 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(base_dir, name))
 
 
+def files_version(spark: SparkSession, base_dir: str, names: Iterable[str]) -> str:
+    """A text that changes whenever a file of these tables is added, removed or replaced.
+
+    Path, size and time of each file come from the scan's metadata, so no column is read and no list of
+    files reaches the driver.
+    """
+    total = []
+    for name in names:
+        files = read_table(spark, base_dir, name).select(
+            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
+        ).distinct()
+        code = F.xxhash64("file_path", "file_size", "file_modification_time").cast("decimal(38,0)")
+        total.append(tuple(files.agg(F.count("*"), F.sum(code)).first()))
+    return str(total)
+
+
 def peek(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """One arbitrary row of a keyed table (a quick look at its contents)."""
     return read_table(spark, base_dir, name).limit(1)
