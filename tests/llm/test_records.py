@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import io
 import os
+import time
 import zlib
 
 import numpy as np
@@ -129,6 +130,32 @@ def test_class_names_about_other_parts():
     assert main_text.main_text(page) == "The story, told in a sentence or two. It ends here."
 
 
+STORY = "A sentence of the story, with commas, and more. " * 5
+
+
+@pytest.mark.parametrize("page", [
+    "<body><nav>Home</nav><div class=elementor-widget><h2>Title</h2><p>{0}</p></div><p>Log in</p>",
+    "<article><h2>Title</h2><div class=elementor-widget><p>{0}</p></div></article><p>Log in</p>",
+    "<body><form action=x><ul class=menu><li>Home</ul><div class=c><h2>Title</h2><p>{0}</p></div></form>",
+    """<body><div><p class="a"">Title<p>{0}</div><p title="Log in">""",
+    """<article><p data-x=it's>Title</p><p>{0}</p></article><footer>It's over.</footer>""",
+])
+def test_ratios_find_stories_in_unusual_markup(page):
+    assert main_text.main_text(page.format(STORY)).split("\n") == ["Title", STORY.strip()]
+
+
+def test_ratios_choose_the_story_over_short_articles():
+    teasers = "<article><p>Read on</p></article>" * 4
+    assert main_text.main_text(f"<body><div class=story><p>{STORY}</p></div><div>{teasers}</div>") == STORY.strip()
+
+
+@pytest.mark.parametrize("part", ["<div>x", "<!", "<p a=\"", "<p>x<center>", "<", "</b"])
+def test_work_on_broken_markup_is_in_proportion(part):
+    started = time.process_time()
+    main_text.main_text(part * 100_000)
+    assert time.process_time() - started < 10
+
+
 def test_odd_pages():
     for page in (None, "", " ", "<p", "<script>x", "<!-- open", "</p></div>"):
         assert main_text.main_text(page) == ""
