@@ -9,6 +9,9 @@ document, so records stay linked without revealing whom they are about.
 |---|---|---|
 | card | 13 to 19 digits whose Luhn checksum holds | all digits but the last, which is recomputed |
 | phone | `+`, country code, 7 to 14 more digits | the digits after the country code |
+| local | a national phone number, as (212) 555-0147, 212-555-0147 or 020 7946 0958 | the digits behind the area code and the next digit |
+| iban | an account number whose checksum holds | digits and letters after the check digits, which are recomputed |
+| ssn | a social security number, as 123-45-6789, of the ranges in use | its place among all valid numbers |
 | ip | four numbers up to 255 | all 32 bits |
 | date | a calendar date from 1900 to 2099, as 2024-01-31, 31/01/2024 or 31.01.2024 | the day, within those years |
 | email | one `@` and a dotted domain | letters and digits before the `@` |
@@ -16,11 +19,11 @@ document, so records stay linked without revealing whom they are about.
 
 A card number may stand next to other numbers. In a run of digit groups, one group that passes the check
 alone is the card number. Else the whole run is tried, then its shorter parts, longest first from each
-group on. The search goes on right behind what was replaced.
+group on. Account numbers are found in the same way. The search goes on right behind what was replaced.
 
 Defined cases: a null text stays null; values that fail their check stay as they are; separators, signs
 and letter case stay in place. Values with only a few possible forms (a one-letter mailbox) can map to
-themselves.
+themselves. Work grows in proportion to the text's length, also without any white space.
 """
 
 from __future__ import annotations
@@ -29,6 +32,7 @@ import datetime
 import hashlib
 import re
 import string
+import warnings
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -45,18 +49,22 @@ _DAYS = datetime.date(2100, 1, 1).toordinal() - _FIRST_DAY
 
 # One alternative for each kind of value.
 PATTERN = re.compile(
-    r"(?P<email>[\w.%+-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})"
+    r"(?P<email>(?<![\w.%+-])[\w.%+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})"
     r"|(?P<secret>(?<![A-Za-z])(?:token|secret|password|passwd|pwd|api[_-]?key|key)\s*[=:]\s*[\"']?[A-Za-z0-9_+/-]{8,})"
     r"|(?P<phone>\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)"  # then other country codes, up to an ip
     r"|\+\d{1,3}(?:[ .-]?(?!\d{1,3}(?:\.\d{1,3}){3}(?!\d))\(?\d{2,4}\)?){2,5}(?!\d))"
+    r"|(?P<iban>(?<![A-Za-z0-9])(?-i:[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?![A-Za-z0-9]))"
+    r"|(?P<ssn>(?<!\d)(?<!\d-)\d{3}-\d\d-\d{4}(?!-?\d))"
+    r"|(?P<local>(?<!\d)(?<!\d[.-])(?:\(\d{2,5}\)[ .-]?\d{3,4}[ .-]?\d{3,4}|\d{3}(?P<a>[.-])\d{3}(?P=a)\d{4}"
+    r"|0\d{1,4}(?P<b>[ .-])\d{2,4}(?:(?P=b)\d{2,4}){1,3})(?![.-]?\d))"
     r"|(?P<ip>(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d))"
     r"|(?P<date>(?<!\d)(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?!\d))"
     r"|(?P<card>(?<!\d)\d(?:[ -]?\d){12,18}(?!\d))",
     re.IGNORECASE,
 )
-_FIRST_GROUP = re.compile(r"\+?\d+")
+_FIRST_GROUP = re.compile(r"[+(]?(?:\d+|[A-Za-z]+\d*)")
 _LONG_GROUP = re.compile(r"\d{13,}")
-_LAST_GROUP = re.compile(r"[ -]\d+\Z")
+_LAST_GROUP = re.compile(r"[ -][A-Z0-9]+\Z")
 
 
 def permute(value: int, size: int, key: bytes) -> int:
@@ -120,6 +128,38 @@ def _phone(text: str, key: bytes) -> str:
     return code + _permute_characters(rest, key, (string.digits,))
 
 
+def _local(text: str, key: bytes) -> str:
+    if not 9 <= len(re.sub(r"\D", "", text)) <= 11:
+        return text
+    start = re.match(r"\(?\d+\W+\d", text).end()
+    return text[:start] + _permute_characters(text[start:], key, (string.digits,))
+
+
+def iban_check(country: str, account: str) -> str:
+    """The two check digits of an account number."""
+    return f"{98 - int(''.join(str(int(c, 36)) for c in f'{account}{country}00')) % 97:02}"
+
+
+def _iban(text: str, key: bytes) -> str:
+    plain = text.replace(" ", "")
+    country, check, account = plain[:2], plain[2:4], plain[4:]
+    if not 11 <= len(account) <= 30 or iban_check(country, account) != check:
+        return text
+    changed = _characters(account, key)
+    rest = iter(country + iban_check(country, changed) + changed)
+    return "".join(c if c == " " else next(rest) for c in text)
+
+
+def _ssn(text: str, key: bytes) -> str:
+    area, group, serial = map(int, text.split("-"))
+    if area in (0, 666) or area >= 900 or not group or not serial:
+        return text
+    place = ((area - 1 - (area > 666)) * 99 + group - 1) * 9999 + serial - 1
+    place, serial = divmod(permute(place, 898 * 99 * 9999, key), 9999)
+    area, group = divmod(place, 99)
+    return f"{area + 1 + (area >= 665):03}-{group + 1:02}-{serial + 1:04}"
+
+
 def _ip(text: str, key: bytes) -> str:
     parts = [int(x) for x in text.split(".")]
     if max(parts) > 255:
@@ -151,7 +191,8 @@ def _secret(text: str, key: bytes) -> str:
 
 
 _KINDS: dict[str, Callable[[str, bytes], str]] = {
-    "email": _email, "secret": _secret, "phone": _phone, "ip": _ip, "date": _date, "card": _card,
+    "email": _email, "secret": _secret, "phone": _phone, "local": _local, "iban": _iban, "ssn": _ssn,
+    "ip": _ip, "date": _date, "card": _card,
 }
 
 
@@ -170,7 +211,7 @@ def pseudonymise(text: str, key: bytes) -> tuple[str, list[str]]:
         if kind == "card" and (alone := _LONG_GROUP.search(value)) and pseudonym(kind, alone[0], key) != alone[0]:
             value, start = alone[0], start + alone.start()
         new = pseudonym(kind, value, key)
-        while kind == "card" and new == value and (last := _LAST_GROUP.search(value)):
+        while kind in ("card", "iban", "local") and new == value and (last := _LAST_GROUP.search(value)):
             value = value[: last.start()]
             new = pseudonym(kind, value, key)
         if new != value:
@@ -206,7 +247,10 @@ def _replace(batches: Iterator[pa.RecordBatch], key: bytes, column: str, kinds_c
 
 def session_key(spark: SparkSession) -> bytes:
     """The secret of this corpus, from the session setting; pseudonyms of different keys don't match."""
-    secret = spark.conf.get(KEY_SETTING, "crowdsift")
+    secret = spark.conf.get(KEY_SETTING, None)
+    if not secret:
+        warnings.warn(f"{KEY_SETTING} is not set: anyone can compute these pseudonyms", stacklevel=2)
+        secret = "crowdsift"
     return hashlib.blake2b(secret.encode(), digest_size=32).digest()
 
 

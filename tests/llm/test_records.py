@@ -58,6 +58,30 @@ def test_pseudonyms_keep_format_and_links():
     assert changed != secret and int(changed.split('"')[1], 16)
 
 
+def test_more_formats_stay_valid():
+    # All values are made up for this test; the account numbers are published examples.
+    phones = ["(212) 555-0147", "212-555-0147", "212.555.0147", "020 7946 0958", "06 12 34 56 78"]
+    accounts = ["GB82 WEST 1234 5698 7654 32", "DE89370400440532013000", "NL91 ABNA 0417 1643 00"]
+    for kind, values in (("local", phones), ("iban", accounts), ("ssn", ["123-45-6789", "899-99-9999"])):
+        for value in values:
+            text, kinds = pseudonyms.pseudonymise(f"Of {value} 12 OR (x)", b"key")
+            new = text[3:-10]
+            assert kinds == [kind] and new != value and text == f"Of {new} 12 OR (x)"
+            assert [c.isdigit() for c in new] == [c.isdigit() for c in value]
+            assert pseudonyms.pseudonymise(new, b"key")[1] == [kind]  # so it passes the check
+    for same in ("GB83 WEST 1234 5698 7654 32", "000-12-3456", "666-12-3456", "part 212-555-0147-3", "01-02-99"):
+        assert pseudonyms.pseudonymise(same, b"key") == (same, [])
+    numbers = [(1, 1, 1), (665, 99, 9999), (667, 1, 1), (899, 99, 9999)]
+    assert len({pseudonyms.pseudonymise("%03d-%02d-%04d" % n, b"key")[0] for n in numbers}) == 4
+
+
+@pytest.mark.parametrize("part", ["a", "1", "a.", "1 ", "0a", "@", "a@", "key ", "AB12", "+1", "A1 ", "("])
+def test_pseudonyms_take_time_in_proportion(part):
+    started = time.process_time()
+    pseudonyms.pseudonymise(part * (200_000 // len(part)), b"key")
+    assert time.process_time() - started < 10
+
+
 def test_pseudonyms_keep_rows_and_columns(spark):
     rows = [(1, None, "a"), (2, "", "b"), (None, "ip 1.2.3.4", None)]
     table = spark.createDataFrame(rows, "doc_id long, text string, kinds string")
