@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import heapq
 import math
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,11 +26,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdsift.llm import tables
-from crowdsift.llm.wordhash import Words
+from crowdsift.llm.wordhash import Words, chunks
 
 SEED = 5
 COVERAGE = 0.6
 BLOCK_BYTES = 16_000_000
+PAIRS = 1 << 20  # of equal seeds, held at once
 
 
 def _words(texts: list[bytes]) -> Words:
@@ -45,11 +45,13 @@ class Benchmark:
     def __init__(self, items: list[int | None], texts: list[str | None], seed: int = SEED):
         self.items, self.seed = items, seed
         words = _words([(t or "").encode() for t in texts])
-        self.words, self.first = words.hash, words.first
+        self.first, self.item = words.first, words.text_of()
         at = np.flatnonzero(words.whole(seed))
-        order = np.argsort(words.grams(seed)[at], kind="stable")
-        self.at, self.hashes, self.item = at[order], words.grams(seed)[at][order], words.text_of()
-        self.distinct = np.unique(self.hashes)
+        self.distinct, code, self.count = np.unique(words.grams(seed)[at], return_inverse=True, return_counts=True)
+        self.at = at[np.argsort(code, kind="stable")]  # the places of each distinct seed follow each other
+        self.begin = np.cumsum(self.count) - self.count
+        self.code = np.full(len(words), -1)
+        self.code[at] = code
 
     def length(self, item: int) -> int:
         return int(self.first[item + 1] - self.first[item])
@@ -63,36 +65,71 @@ def tile(runs: list[tuple[int, int, int]], least: int) -> list[tuple[int, int, i
     """
     heap = [(-n, a, b) for n, a, b in runs]
     heapq.heapify(heap)
-    taken_a: set[int] = set()
-    taken_b: set[int] = set()
+    free_a, free_b = (np.ones(max((run[side] + run[0] for run in runs), default=0), bool) for side in (1, 2))
     tiles = []
     while heap:
         n, a, b = heapq.heappop(heap)
-        free = [a + i not in taken_a and b + i not in taken_b for i in range(-n)]
-        if all(free):
-            taken_a.update(range(a, a - n))
-            taken_b.update(range(b, b - n))
+        free = free_a[a : a - n] & free_b[b : b - n]
+        if free.all():
+            free_a[a : a - n] = free_b[b : b - n] = False
             tiles.append((-n, a, b))
-            continue
-        begin = None
-        for i, ok in enumerate([*free, False]):
-            if ok and begin is None:
-                begin = i
-            elif not ok and begin is not None:
-                if i - begin >= least:
-                    heapq.heappush(heap, (begin - i, a + begin, b + begin))
-                begin = None
+        elif free.any():
+            edges = np.flatnonzero(np.diff(free, prepend=False, append=False)).tolist()
+            for begin, end in zip(edges[::2], edges[1::2]):
+                if end - begin >= least:
+                    heapq.heappush(heap, (begin - end, a + begin, b + begin))
     return tiles
 
 
-def _common_runs(doc_at: np.ndarray, bench_at: np.ndarray, seed: int) -> list[tuple[int, int, int]]:
-    """Maximal common runs from the positions of shared seeds: seeds that follow each other in both
-    texts belong to one run."""
-    order = np.lexsort((doc_at, doc_at - bench_at))
-    a, b = doc_at[order], bench_at[order]
-    new = np.flatnonzero(np.concatenate(([True], (np.diff(a) != 1) | (np.diff(b) != 1))))
-    length = np.diff(np.concatenate((new, [len(a)]))) + seed - 1
-    return list(zip(length.tolist(), a[new].tolist(), b[new].tolist()))
+def _expand(begin: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers begin[i] to begin[i] + count[i] - 1 of every i, and that i."""
+    owner = np.repeat(np.arange(len(count)), count)
+    return owner, np.arange(len(owner)) + (begin - np.cumsum(count) + count)[owner]
+
+
+def common_runs(doc: np.ndarray, item: np.ndarray, seed: int) -> list[tuple[int, int, int]]:
+    """Maximal common runs (length, start, start) of two texts, each given as the codes of its seeds (-1: none).
+
+    Of all pairs of equal seeds, which can be as many as both lengths multiplied, only those that begin or
+    end a run are held at once.
+    """
+    doc, item = np.concatenate(([-1], doc, [-1])), np.concatenate(([-2], np.where(item < 0, -2, item), [-2]))
+    order = np.argsort(item, kind="stable")
+    begin, end = (np.searchsorted(item[order], doc, side) for side in ("left", "right"))
+    begins, ends = [], []
+    for part in chunks((end - begin).tolist(), PAIRS):
+        owner, place = _expand(begin[part], (end - begin)[part])
+        a, b = owner + part.start, order[place]
+        for step, found in ((-1, begins), (1, ends)):
+            edge = doc[a + step] != item[b + step]
+            found.append(np.stack((a[edge] - b[edge], a[edge])))
+    # On each diagonal, the runs' beginnings and ends take turns.
+    (diagonal, first), (_, last) = (x[:, np.lexsort((x[1], x[0]))] for x in (np.hstack(begins), np.hstack(ends)))
+    return list(zip((last - first + seed).tolist(), (first - 1).tolist(), (first - diagonal - 1).tolist()))
+
+
+def _candidates(text: np.ndarray, code: np.ndarray, benchmark: Benchmark, coverage: float) -> Iterator[tuple[int, int]]:
+    """(text, item) pairs whose common seeds, given by text and code, hold enough of the item's words."""
+    order = np.lexsort((code, text))
+    text, code = text[order], code[order]
+    new = np.concatenate(([True], (np.diff(text) != 0) | (np.diff(code) != 0)))[: len(text)]
+    text, code = text[new], code[new]
+    cuts = np.flatnonzero(np.diff(text, prepend=-1))
+    sizes = np.add.reduceat(benchmark.count[code], cuts) if len(cuts) else cuts
+    cuts = np.append(cuts, len(text))
+    for part in chunks(sizes.tolist(), PAIRS):
+        own = slice(cuts[part.start], cuts[part.stop])
+        owner, place = _expand(benchmark.begin[code[own]], benchmark.count[code[own]])
+        at, of = benchmark.at[place], text[own][owner]
+        order = np.lexsort((at, of))  # items lie one behind the other
+        at, of = at[order], of[order]
+        item = benchmark.item[at]
+        pair = np.flatnonzero(np.concatenate(([True], (np.diff(of) != 0) | (np.diff(item) != 0))))
+        step = np.minimum(np.diff(at, append=0), benchmark.seed)
+        step[np.append(pair[1:], len(at)) - 1] = benchmark.seed
+        item = item[pair]
+        enough = np.add.reduceat(step, pair) >= coverage * (benchmark.first[item + 1] - benchmark.first[item])
+        yield from zip(of[pair][enough].tolist(), item[enough].tolist())
 
 
 def overlaps(texts: list[bytes], benchmark: Benchmark, coverage: float) -> Iterator[tuple[int, int, int]]:
@@ -101,22 +138,14 @@ def overlaps(texts: list[bytes], benchmark: Benchmark, coverage: float) -> Itera
     if len(words) < seed or not len(benchmark.distinct):
         return
     grams = words.grams(seed)
-    place = np.minimum(np.searchsorted(benchmark.distinct, grams), len(benchmark.distinct) - 1)
-    hits = np.flatnonzero((benchmark.distinct[place] == grams) & words.whole(seed))
-    low = np.searchsorted(benchmark.hashes, grams[hits], "left")
-    many = np.searchsorted(benchmark.hashes, grams[hits], "right") - low
-    doc_at = np.repeat(hits, many)
-    bench_at = benchmark.at[np.repeat(low - np.cumsum(many) + many, many) + np.arange(len(doc_at))]
-    text, item = words.text_of()[doc_at], benchmark.item[bench_at]
-    order = np.lexsort((item, text))
-    cuts = np.flatnonzero(np.diff(text[order]) | np.diff(item[order])) + 1
-    for pair in np.split(order, cuts) if len(order) else []:
-        i, k = int(text[pair[0]]), int(item[pair[0]])
-        needed = coverage * benchmark.length(k)
-        if len(np.unique(np.unique(bench_at[pair])[:, None] + np.arange(seed))) >= needed:
-            covered = sum(n for n, _, _ in tile(_common_runs(doc_at[pair], bench_at[pair], seed), seed))
-            if covered >= needed:
-                yield i, k, covered
+    code = np.minimum(np.searchsorted(benchmark.distinct, grams), len(benchmark.distinct) - 1)
+    code[(benchmark.distinct[code] != grams) | ~words.whole(seed)] = -1
+    hits = np.flatnonzero(code >= 0)
+    for i, k in _candidates(words.text_of()[hits], code[hits], benchmark, coverage):
+        doc, item = code[words.first[i] : words.first[i + 1]], benchmark.code[benchmark.first[k] : benchmark.first[k + 1]]
+        covered = sum(n for n, _, _ in tile(common_runs(doc, item, seed), seed))
+        if covered >= coverage * benchmark.length(k):
+            yield i, k, covered
 
 
 def _blocks(items: DataFrame, block_bytes: int, seed: int) -> Iterator[Benchmark]:

@@ -171,6 +171,35 @@ def test_reordered_benchmark_passages_are_found(spark):
     assert benchmark_overlap.covered_items(docs, items.limit(0)).count() == 0
 
 
+def _tiled_words(doc, item, seed):
+    """Words of the item that greedy string tiling covers, by trying every pair of places again for each tile."""
+    doc, item, covered = list(doc), list(item), 0
+    while True:
+        best = (0, 0, 0)
+        for a, b in itertools.product(range(len(doc)), range(len(item))):
+            n = 0
+            while a + n < len(doc) and b + n < len(item) and doc[a + n] == item[b + n]:
+                n += 1
+            best = max(best, (n, -a, -b))
+        n, a, b = best[0], -best[1], -best[2]
+        if n < seed:
+            return covered
+        covered += n
+        doc[a : a + n], item[b : b + n] = [None] * n, [0] * n
+
+
+@pytest.mark.parametrize("pairs", [benchmark_overlap.PAIRS, 5])
+def test_coverage_matches_plain_tiling(monkeypatch, pairs):
+    monkeypatch.setattr(benchmark_overlap, "PAIRS", pairs)
+    rng = np.random.default_rng(3)
+    for letters in (1, 2, 2, 3, 3, 3):
+        docs, items = ([rng.integers(1, letters + 1, rng.integers(0, 25)).tolist() for _ in range(5)] for _ in range(2))
+        benchmark = benchmark_overlap.Benchmark(list(range(5)), [" ".join(map(str, x)) for x in items], 3)
+        found = benchmark_overlap.overlaps([" ".join(map(str, x)).encode() for x in docs], benchmark, 0.5)
+        plain = {(i, k): _tiled_words(d, x, 3) for i, d in enumerate(docs) for k, x in enumerate(items)}
+        assert {(i, k): n for i, k, n in found} == {p: n for p, n in plain.items() if n and n >= 0.5 * len(items[p[1]])}
+
+
 def test_benchmark_passages_in_accented_capitals_are_found():
     item = "Où était la forêt près du château, où l'été passé les élèves fêtaient Noël? Straße, Ёлка, ΟΔΟΣ"
     benchmark = benchmark_overlap.Benchmark([1], [item])
