@@ -34,6 +34,7 @@ CAPACITY = 1024
 FILL = 0.97
 SEPARATOR = 0
 TOKENS_PER_WORKER = 64_000_000
+LEAST_TOKENS = 16  # that a piece counts as when work is dealt out
 VOCABULARY = "byte_bpe_50k.tiktoken"
 # How the vocabulary's byte-level tokenizer splits texts into words, and its special token.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -112,7 +113,8 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, t
     kind = docs.schema["doc_id"].dataType.simpleString()
     columns = f"doc_id {kind}, start long, length long, ids_crc32 long, doc_tokens long"
     pieces = materialize(docs.select("doc_id", "text").mapInArrow(lambda batches: _pieces(batches, vocabulary, capacity), columns))
-    tokens = pieces.agg(F.sum("length")).first()[0] or 0
+    # Short pieces count for more, as a worker also holds a row for each.
+    tokens = pieces.agg(F.sum(F.greatest("length", F.lit(LEAST_TOKENS)))).first()[0] or 0
     workers = 1 + tokens // tokens_per_worker
 
     def pack(key: tuple, table: pa.Table) -> pa.Table:
