@@ -119,47 +119,41 @@ def temporal_co_commenting(
     of each other (inclusive) on at least ``min_videos`` distinct videos.
 
     Band join: time is cut into buckets one window wide; a comment meets the
-    comments of its own and the two adjacent buckets of the same video, then
-    the exact time test applies. Each (video, bucket) is further split into
-    user blocks, so a burst of comments on a hot video is spread over tasks.
+    comments of its own and of the next bucket of the same video, then the exact
+    time test applies. Each pair of buckets is further split into blocks of users
+    on both sides, so a burst of comments on a hot video is spread over tasks
+    even where it meets a quiet hour. Users with fewer videos than a pair needs
+    are left out first.
     """
     w = int(round(window_minutes * 60_000_000))
     base = comments.select("userId", "videoId", F.unix_micros("publishDate").alias("_t")).where(
         F.col("_t").isNotNull()
     )
-    ids = dense_user_ids(base.select("userId").distinct())
-    c = base.join(ids, "userId").select("uid", "videoId", "_t")
-    if w > 0:
-        c = c.withColumn("_b", F.floor(F.col("_t") / F.lit(w)).cast("bigint"))
-        offsets = [-1, 0, 1]
-    else:
-        c = c.withColumn("_b", F.col("_t"))
-        offsets = [0]
-    sizes = c.groupBy("videoId", "_b").agg(F.count(F.lit(1)).alias("_n"))
-    right = _blocked(c.join(sizes, ["videoId", "_b"], "inner"), ["videoId", "_b"], "_n", F.col("uid"), block_size)
-    right = right.select(
-        "videoId",
-        "_b",
-        F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("_i"),
-        F.col("_blk").alias("_j"),
-        F.col("uid").alias("_u2"),
-        F.col("_t").alias("_t2"),
-    )
-    shifted = c.select(
-        "uid", "videoId", "_t", F.explode(F.array(*[F.col("_b") + F.lit(o) for o in offsets])).alias("_b")
-    )
-    left = _blocked(shifted.join(sizes, ["videoId", "_b"], "inner"), ["videoId", "_b"], "_n", F.col("uid"), block_size)
-    left = left.select(
-        "videoId",
-        "_b",
-        F.col("_blk").alias("_i"),
-        F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("_j"),
-        F.col("uid").alias("_u1"),
-        F.col("_t").alias("_t1"),
+    active = base.select("userId", "videoId").distinct().groupBy("userId").count().where(F.col("count") >= int(min_videos))
+    ids = dense_user_ids(active.select("userId"))
+    bucket = F.floor(F.col("_t") / F.lit(w)).cast("bigint") if w > 0 else F.col("_t")
+    c = base.join(ids, "userId").select("uid", "videoId", "_t", bucket.alias("_b"))
+    blocks = c.groupBy("videoId", "_b").agg(F.ceil(F.count(F.lit(1)) / block_size).cast("int").alias("_n"))
+    later = blocks.select("videoId", F.col("_b").alias("_b2"), F.col("_n").alias("_n2"))
+    steps = F.explode(F.array(*[F.col("_b") + F.lit(o) for o in ([0, 1] if w > 0 else [0])])).alias("_b2")
+    meetings = blocks.select("*", steps).join(later, ["videoId", "_b2"])
+
+    def block(count: str) -> Column:
+        return F.pmod(F.xxhash64("uid"), F.col(count)).cast("int")
+
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    cell = ["videoId", "_b", "_b2", "_i", "_j"]
+    left = c.join(meetings, ["videoId", "_b"]).select(
+        "videoId", "_b", "_b2", block("_n").alias("_i"), every("_n2").alias("_j"), F.col("uid").alias("_u1"), F.col("_t").alias("_t1")
     )
-    matches = left.join(right, ["videoId", "_b", "_i", "_j"], "inner").where(
-        (F.col("_u1") < F.col("_u2")) & (F.abs(F.col("_t1") - F.col("_t2")) <= F.lit(w))
+    right = c.withColumnRenamed("_b", "_b2").join(meetings, ["videoId", "_b2"]).select(
+        "videoId", "_b", "_b2", every("_n").alias("_i"), block("_n2").alias("_j"), F.col("uid").alias("_u2"), F.col("_t").alias("_t2")
     )
+    near = F.abs(F.col("_t1") - F.col("_t2")) <= F.lit(w)
+    once = (F.col("_u1") < F.col("_u2")) | ((F.col("_b") < F.col("_b2")) & (F.col("_u1") > F.col("_u2")))
+    matches = left.join(right, cell).where(once & near)
     per_video = matches.select(_pack(F.col("_u1"), F.col("_u2")).alias("_p"), "videoId").distinct()
     counted = (
         per_video.groupBy("_p")
@@ -176,12 +170,26 @@ def temporal_co_commenting(
 # PageRank
 
 
+def _video_totals(shares: DataFrame) -> DataFrame:
+    """Turn the sum ``_s`` of each edge's slice ``_i`` into the video's sum over all ``_nb`` slices.
+
+    One edge of each slice also sends the slice's sum to every slice of the video.
+    """
+    own = F.array(F.struct("_i", F.lit(None).cast("double").alias("_part")))
+    sums = F.transform(F.sequence(F.lit(0), F.col("_nb") - 1), lambda i: F.struct(i.alias("_i"), F.col("_s").alias("_part")))
+    sends = F.col("userId") == F.min("userId").over(Window.partitionBy("videoId", "_i"))
+    sent = shares.withColumn("_sends", sends).withColumn("_to", F.explode(F.when(F.col("_sends"), F.concat(own, sums)).otherwise(own)))
+    total = F.sum("_to._part").over(Window.partitionBy("videoId", "_to._i"))
+    return sent.withColumn("_s", total).where("_to._part IS NULL")
+
+
 def pagerank(
     edges: DataFrame,
     alpha: float = 0.85,
     tol: float | None = None,
     max_iter: int = 500,
     rounds_per_checkpoint: int = 8,
+    slice_size: int = 1_000_000,
 ) -> DataFrame:
     """Weighted PageRank of every user of the bipartite ``edges`` on the
     shared-video projection (both directions, weight = shared videos).
@@ -192,10 +200,10 @@ def pagerank(
     driver and rounds need no global aggregate; ranks are checkpointed every
     ``rounds_per_checkpoint`` rounds, where the L1 change is also measured.
     ``tol`` defaults to a bound that keeps every rank within 1e-5 relative of
-    the fixed point.
+    the fixed point. A video's audience is summed in slices of about
+    ``slice_size`` users, so no task handles a popular video alone.
     """
-    spark = edges.sparkSession
-    checkpoint_dir(spark)
+    checkpoint_dir(edges.sparkSession)
     users = edges.select("userId").distinct()
     audience = edges.groupBy("videoId").agg(F.count(F.lit(1)).alias("_d")).where(F.col("_d") > 1)
     shared = edges.join(audience, "videoId", "inner").persist()
@@ -214,18 +222,21 @@ def pagerank(
     uniform = 1.0 / n
     r_iso = uniform
     ranks = materialize(linked.select("userId", "_W", "_nv", F.lit(uniform).alias("r")))
-    edge_v = shared.select("userId", "videoId")
-    per_video = Window.partitionBy("videoId")
+    slices = F.ceil(F.col("_d") / slice_size).cast("int")
+    edge_v = shared.select("userId", "videoId", slices.alias("_nb"), F.pmod(F.xxhash64("userId"), slices).cast("int").alias("_i"))
+    sliced = not audience.where(F.col("_d") > slice_size).isEmpty()
     it = 0
     while it < max_iter:
         prev = ranks
         for _ in range(rounds_per_checkpoint):
             d_mass = n_iso * r_iso
             # Each round reads the previous ranks once: every edge carries its
-            # user's share r/W, the video's total share is a per-video window
-            # sum, and the user's own share is taken out again per edge.
+            # user's share r/W, the video's total share is a window sum, and
+            # the user's own share is taken out again per edge.
             shares = edge_v.join(ranks, "userId").withColumn("_x", F.col("r") / F.col("_W"))
-            shares = shares.withColumn("_s", F.sum("_x").over(per_video))
+            shares = shares.withColumn("_s", F.sum("_x").over(Window.partitionBy("videoId", "_i")))
+            if sliced:
+                shares = _video_totals(shares)
             ranks = shares.groupBy("userId").agg(
                 F.first("_W").alias("_W"),
                 F.first("_nv").alias("_nv"),

@@ -243,8 +243,12 @@ def keyed_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
 
 
 def feature_join(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All per-user features, one wide row per user."""
-    return mx.feature_join(keyed_tables(spark, base_dir))
+    """All per-user features, one wide row per user.
+
+    Each feature reads the comments, so they are reduced to one row per comment only once and stored.
+    """
+    tables = keyed_tables(spark, base_dir)
+    return mx.feature_join(tables | {"comments": materialize(tables["comments"])})
 
 
 def _matrix(spark: SparkSession, base_dir: str) -> DataFrame:

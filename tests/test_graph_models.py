@@ -106,9 +106,11 @@ def brute_pagerank(pairs, alpha=0.85):
     return {u: r[idx[u]] for u in users}
 
 
-def test_pagerank_matches_power_iteration(spark):
+@pytest.mark.parametrize("slice_size", [1_000_000, 7])
+def test_pagerank_matches_power_iteration(spark, slice_size):
     pairs = random_graph()
-    got = {r[0]: r[1] for r in gr.pagerank(edges_df(spark, pairs)).collect()}
+    pairs += [(u, "popular") for u in sorted({u for u, _ in pairs})[:-2]]
+    got = {r[0]: r[1] for r in gr.pagerank(edges_df(spark, pairs), slice_size=slice_size).collect()}
     want = brute_pagerank(pairs)
     assert set(got) == set(want)
     assert sum(got.values()) == pytest.approx(1.0, abs=1e-9)
