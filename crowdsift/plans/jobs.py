@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdsift.operators import anomaly as an
+from crowdsift.operators import clusters as cl
 from crowdsift.operators import community as cm
 from crowdsift.operators import coordination as co
 from crowdsift.operators import embedding as em
@@ -649,6 +650,13 @@ def review_casebook(spark: SparkSession, base_dir: str) -> DataFrame:
 # Embedding
 
 
+def behaviour_clusters(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Eight groups of users with similar behaviour, described by their features; each user's group is stored."""
+    matrix = _matrix(spark, base_dir)
+    assigned = save(cl.assign_clusters(materialize(mx.embedding_input(matrix))), f"{out_dir or _new_dir(spark, 'clusters')}/user_clusters")
+    return cl.describe_clusters(assigned, mx.numeric_columns(matrix))
+
+
 def neighbor_graph(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each user's 15 nearest users (euclidean) in filled feature space."""
     return em.neighbor_graph(embedding_input(spark, base_dir).persist(), k=15, metric="euclidean")
@@ -794,10 +802,14 @@ def preprocess_transform(spark: SparkSession, base_dir: str) -> DataFrame:
     return model.transform(test)
 
 
-def crawl_ingest_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Comment rows after streaming every saved page through an incremental load."""
+def crawl_ingest_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Comment rows after streaming every saved page through an incremental load.
+
+    The load also fills the keyed tables under ``out_dir/tables``, where the first write of a key wins.
+    """
     use_utc(spark)
-    work = f"{_work_dir(spark, 'crawl_stream')}/{uuid.uuid4().hex}"
+    work = out_dir or _new_dir(spark, "crawl_stream")
     paths = crawl_stream.StreamPaths(page_log=f"{work}/page_log", checkpoint=f"{work}/checkpoint")
     crawl_stream.run_stream(spark, base_dir, paths)
+    crawl.load_crawl(spark, crawl_stream.logged_pages(spark, paths.page_log), f"{work}/tables", f"{work}/quarantine")
     return crawl_stream.current_comments(spark, paths.page_log)

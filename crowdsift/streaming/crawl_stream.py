@@ -78,11 +78,9 @@ def run_stream(spark: SparkSession, pages_dir: str, paths: StreamPaths,
 
 def logged_pages(spark: SparkSession, page_log: str) -> dict[str, DataFrame]:
     """The page log as page tables by kind (empty tables for kinds not seen yet)."""
-    try:
-        log = spark.read.schema(PAGE_SCHEMA + ", kind STRING").option("basePath", page_log).parquet(
-            f"{page_log}/batch=*"
-        )
-    except Exception:
+    if keyed_store.table_exists(spark, page_log):
+        log = spark.read.schema(PAGE_SCHEMA + ", kind STRING").parquet(page_log)
+    else:
         log = spark.createDataFrame([], PAGE_SCHEMA + ", kind STRING")
     cols = [c.split()[0] for c in PAGE_SCHEMA.split(", ")]
     return {kind: log.where(F.col("kind") == kind).select(*cols) for kind in KINDS}

@@ -68,6 +68,13 @@ def test_a_crawl_fills_the_keyed_tables(spark, small_dir, scratch):
     assert read_table(spark, f"{scratch}/tables", "load_versions").count() == 1
 
 
+def test_a_streamed_crawl_fills_the_keyed_tables(spark, small_dir, scratch):
+    out = os.path.join(scratch, "streamed")
+    streamed = {r["commentId"] for r in jobs.crawl_ingest_stream(spark, small_dir, out).collect()}
+    stored = [r["commentId"] for r in read_table(spark, f"{out}/tables", "comments").collect()]
+    assert len(stored) == len(set(stored)) and set(stored) <= streamed and len(stored) > 0.9 * len(streamed) > 0
+
+
 def test_both_sides_of_a_split_are_stored(spark, small_dir, scratch):
     split = jobs.train_test_split(spark, small_dir, scratch)
     sides = {side: spark.read.parquet(f"{scratch}/{side}") for side in ("train", "test")}
