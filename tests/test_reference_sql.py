@@ -18,7 +18,7 @@ from crowdsift.plans import jobs
 from crowdsift.sources.pages import PAGE_TABLES
 from crowdsift.sources.tables import SCHEMAS
 
-from conftest import rows_close
+from comparison import rows_close
 
 NAMES = [n for n in reference_sql.names() if hasattr(jobs, n)]
 

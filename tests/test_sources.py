@@ -11,7 +11,7 @@ from crowdsift.plans import jobs
 from crowdsift.sources.matrices import read_matrix
 from crowdsift.sources.tables import SCHEMAS, peek, sql_query
 
-from conftest import rows_close
+from comparison import rows_close
 
 
 def test_peek_returns_one_row_of_the_declared_schema(spark, small_dir):
