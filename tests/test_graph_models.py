@@ -14,6 +14,7 @@ from crowdsift.operators import anomaly as an
 from crowdsift.operators import community as cm
 from crowdsift.operators import embedding as em
 from crowdsift.operators import graph as gr
+from crowdsift.operators import graph_features as gf
 
 T0 = dt.datetime(2025, 1, 1)
 
@@ -136,6 +137,18 @@ def test_louvain_finds_planted_cliques(spark):
     assert sorted({c for c, _ in numbered.values()}) == list(range(3))
 
 
+def test_shared_video_communities_need_no_pairs(spark, monkeypatch):
+    """Two groups around a video that everybody watches; storing its pairs would take far more room than the comments."""
+    rng = random.Random(4)
+    pairs = [(f"u{i:03d}", f"{i % 2}-{v}") for i in range(120) for v in rng.sample(range(8), 4)]
+    pairs += [(f"u{i:03d}", "popular") for i in range(120)] + [("alone", "own")]
+    monkeypatch.setattr(gr, "user_projection", None)
+    got = {r["userId"]: (r["communityId"], r["communitySize"]) for r in gf.communities(edges_df(spark, pairs)).collect()}
+    assert {got[f"u{i:03d}"] for i in range(0, 120, 2)} == {(got["u000"][0], 60)}
+    assert {got[f"u{i:03d}"] for i in range(1, 120, 2)} == {(got["u001"][0], 60)}
+    assert got["alone"][1] == 1 and len({c for c, _ in got.values()}) == 3
+
+
 def test_isolation_forest_ranks_planted_outliers_lowest(spark):
     rng = np.random.default_rng(0)
     normal = [(f"n{i:03d}", rng.normal(0, 1, 3).tolist()) for i in range(300)]
