@@ -7,6 +7,7 @@ import itertools
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -181,6 +182,19 @@ def test_score_histogram_edges(spark):
     assert rows[(False, 1)] == 2 and sum(v for (k, _), v in rows.items() if k is False) == 2
 
 
+@pytest.mark.parametrize("metric", ["euclidean", "manhattan", "cosine"])
+def test_far_blocks_are_ruled_out_and_near_ones_never(metric):
+    rng = np.random.default_rng(5)
+    points = np.concatenate([rng.normal(m, 0.1, size=(40, 2)) for m in ((1, 9), (9, 1))])
+    x = em._positions(pd.Series(points.tolist()), metric)
+    block = em._block_of(x, em._cuts(x, 2))
+    assert len(set(block[:40])) == len(set(block[40:])) == 1 and block[0] != block[40]
+    distances = em._distances(points[:40], points, metric)
+    bound = em._box_distances(x[:40], x[40:].min(axis=0), x[40:].max(axis=0), metric)
+    assert (bound <= distances[:, 40:].min(axis=1)).all()
+    assert (bound > np.sort(distances[:, :40], axis=1)[:, 5]).all()
+
+
 @pytest.mark.parametrize("metric", ["euclidean", "manhattan", "cosine"])
 def test_neighbors_match_brute_force(spark, metric):
     rng = np.random.default_rng(3)
