@@ -16,6 +16,7 @@ from crowdsift.operators import community as cm
 from crowdsift.operators import embedding as em
 from crowdsift.operators import graph as gr
 from crowdsift.operators import graph_features as gf
+from crowdsift.operators import pairs as pr
 
 T0 = dt.datetime(2025, 1, 1)
 
@@ -64,6 +65,21 @@ def test_sample_has_exact_size_and_is_seeded(spark):
     assert len(gr.user_video_graph(c, sample_size=10 * n).collect()) == n
 
 
+def pairs_move(found):
+    """Whether the plan deals out rows again after pairs were counted."""
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    return "Exchange" in plan.split("FlatMapGroupsInArrow")[0]
+
+
+def test_co_commenting_pairs_stay_in_their_task(spark, monkeypatch):
+    monkeypatch.setattr(pr, "CHUNK", 7)
+    edges = edges_df(spark, random_graph()).withColumn("publishDate", F.lit(T0))
+    found = gr.temporal_co_commenting(edges, min_videos=2, block_size=20)
+    want = {pair: n for pair, n in brute_projection(random_graph()).items() if n >= 2}
+    assert {(r[0], r[1]): r[2] for r in found.collect()} == want
+    assert not pairs_move(found)
+
+
 def test_co_commenting_matches_brute_force(spark):
     rng = random.Random(11)
     rows = []
