@@ -71,6 +71,13 @@ def pairs_move(found):
     return "Exchange" in plan.split("FlatMapGroupsInArrow")[0]
 
 
+def test_shared_video_pairs_stay_in_their_task(spark, monkeypatch):
+    monkeypatch.setattr(pr, "CHUNK", 7)  # a few users at a time
+    found = gr.user_projection(edges_df(spark, random_graph()), block_size=20)
+    assert {(r[0], r[1]): r[2] for r in found.collect()} == brute_projection(random_graph())
+    assert not pairs_move(found)
+
+
 def test_co_commenting_pairs_stay_in_their_task(spark, monkeypatch):
     monkeypatch.setattr(pr, "CHUNK", 7)
     edges = edges_df(spark, random_graph()).withColumn("publishDate", F.lit(T0))
