@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from crowdsift.functions.ranking import hash_order_key, row_positions
 from crowdsift.operators import pairs
-from crowdsift.session import checkpoint_dir, materialize
+from crowdsift.session import materialize
 
 #: Rows that make one block of users; more rows make more and larger blocks.
 DEFAULT_BLOCK_SIZE = 50_000
@@ -110,7 +110,7 @@ def pagerank(
     the fixed point. A video's audience is summed in slices of about
     ``slice_size`` users, so no task handles a popular video alone.
     """
-    checkpoint_dir(edges.sparkSession)
+    edges = materialize(edges)  # a sample is costly to draw again
     users = edges.select("userId").distinct()
     audience = edges.groupBy("videoId").agg(F.count(F.lit(1)).alias("_d")).where(F.col("_d") > 1)
     shared = edges.join(audience, "videoId", "inner").persist()

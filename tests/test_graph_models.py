@@ -143,6 +143,19 @@ def test_pagerank_matches_power_iteration(spark, slice_size):
         assert got[u] == pytest.approx(want[u], rel=1e-4)
 
 
+def test_pagerank_reads_its_edges_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(user):
+        read.add(1)
+        return user
+
+    edges = edges_df(spark, random_graph())
+    gr.pagerank(edges.select(counted("userId").alias("userId"), "videoId")).collect()
+    assert read.value == len(set(random_graph()))
+
+
 def test_louvain_finds_planted_cliques(spark):
     pairs = []
     for group, users in (("a", range(0, 8)), ("b", range(8, 16))):
