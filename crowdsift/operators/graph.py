@@ -11,7 +11,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdsift.functions.ranking import hash_order_key, row_positions
@@ -77,95 +77,58 @@ def temporal_co_commenting(
 # PageRank
 
 
-def _video_totals(shares: DataFrame) -> DataFrame:
-    """Turn the sum ``_s`` of each edge's slice ``_i`` into the video's sum over all ``_nb`` slices.
-
-    One edge of each slice also sends the slice's sum to every slice of the video.
-    """
-    own = F.array(F.struct("_i", F.lit(None).cast("double").alias("_part")))
-    sums = F.transform(F.sequence(F.lit(0), F.col("_nb") - 1), lambda i: F.struct(i.alias("_i"), F.col("_s").alias("_part")))
-    sends = F.col("userId") == F.min("userId").over(Window.partitionBy("videoId", "_i"))
-    sent = shares.withColumn("_sends", sends).withColumn("_to", F.explode(F.when(F.col("_sends"), F.concat(own, sums)).otherwise(own)))
-    total = F.sum("_to._part").over(Window.partitionBy("videoId", "_to._i"))
-    return sent.withColumn("_s", total).where("_to._part IS NULL")
-
-
 def pagerank(
     edges: DataFrame,
     alpha: float = 0.85,
-    tol: float | None = None,
+    tol: float = 1e-7,
     max_iter: int = 500,
-    rounds_per_checkpoint: int = 8,
     slice_size: int = 1_000_000,
 ) -> DataFrame:
     """Weighted PageRank of every user of the bipartite ``edges`` on the
     shared-video projection (both directions, weight = shared videos).
 
     r'(v) = (1 - alpha)/N + alpha * (sum_u r(u) w(u,v)/W(u) + D/N), with D the
-    rank held by users without neighbours. Users without neighbours all
-    receive the same value each round, so D is a scalar recurrence on the
-    driver and rounds need no global aggregate; ranks are checkpointed every
-    ``rounds_per_checkpoint`` rounds, where the L1 change is also measured.
-    ``tol`` defaults to a bound that keeps every rank within 1e-5 relative of
-    the fixed point. A video's audience is summed in slices of about
-    ``slice_size`` users, so no task handles a popular video alone.
+    rank held by users without neighbours. These all have the same value, known
+    from the start, so rounds need no global sum. Rounds end when no rank can be
+    further than ``tol``, relative to it, from the fixed point. A video's
+    audience is summed in slices of about ``slice_size`` users, so no task
+    handles a popular video alone.
     """
-    edges = materialize(edges)  # a sample is costly to draw again
-    users = edges.select("userId").distinct()
+    edges = materialize(edges)
+    ids = materialize(dense_user_ids(edges.select("userId").distinct()))
     audience = edges.groupBy("videoId").agg(F.count(F.lit(1)).alias("_d")).where(F.col("_d") > 1)
-    shared = edges.join(audience, "videoId", "inner").persist()
-    degree = shared.groupBy("userId").agg(
-        F.sum(F.col("_d") - 1).cast("double").alias("_W"), F.count(F.lit(1)).cast("double").alias("_nv")
-    )
-    linked = materialize(degree)
-    n = users.count()
-    n_linked = linked.count()
-    n_iso = n - n_linked
+    videos = row_positions(audience.withColumn("_k", hash_order_key(0, F.col("videoId"))), "_k", "videoId", "vid").drop("_k")
+    shared = materialize(edges.join(videos, "videoId").join(ids, "userId").select(
+        "uid", F.col("vid").cast("long"), "_d", F.ceil(F.col("_d") / slice_size).cast("int").alias("_nb")
+    ))
+    n = ids.count()
     if n == 0:
-        shared.unpersist()
-        return users.withColumn("pagerank", F.lit(None).cast("double"))
-    if tol is None:
-        tol = 1e-5 * (1 - alpha) / n * (1 - alpha)
-    uniform = 1.0 / n
-    r_iso = uniform
-    ranks = materialize(linked.select("userId", "_W", "_nv", F.lit(uniform).alias("r")))
-    slices = F.ceil(F.col("_d") / slice_size).cast("int")
-    edge_v = shared.select("userId", "videoId", slices.alias("_nb"), F.pmod(F.xxhash64("userId"), slices).cast("int").alias("_i"))
-    sliced = not audience.where(F.col("_d") > slice_size).isEmpty()
-    it = 0
-    while it < max_iter:
-        prev = ranks
-        for _ in range(rounds_per_checkpoint):
-            d_mass = n_iso * r_iso
-            # Each round reads the previous ranks once: every edge carries its
-            # user's share r/W, the video's total share is a window sum, and
-            # the user's own share is taken out again per edge.
-            shares = edge_v.join(ranks, "userId").withColumn("_x", F.col("r") / F.col("_W"))
-            shares = shares.withColumn("_s", F.sum("_x").over(Window.partitionBy("videoId", "_i")))
-            if sliced:
-                shares = _video_totals(shares)
-            ranks = shares.groupBy("userId").agg(
-                F.first("_W").alias("_W"),
-                F.first("_nv").alias("_nv"),
-                (
-                    F.lit((1 - alpha) / n + alpha * d_mass / n)
-                    + F.lit(alpha) * F.sum(F.col("_s") - F.col("_x"))
-                ).alias("r"),
-            )
-            r_iso = (1 - alpha) / n + alpha * d_mass / n
-            it += 1
-        ranks = materialize(ranks)
-        change = (
-            ranks.join(prev.select("userId", F.col("r").alias("_p")), "userId")
-            .agg(F.sum(F.abs(F.col("r") - F.col("_p"))))
-            .first()[0]
-        )
-        if change is None or change / rounds_per_checkpoint < tol:
+        return ids.select("userId", F.lit(None).cast("double").alias("pagerank"))
+    degree = materialize(shared.groupBy("uid").agg(
+        F.sum(F.col("_d") - 1).cast("double").alias("_W"), F.count(F.lit(1)).cast("double").alias("_nv")
+    ))
+    # What every user gets, and all that users without neighbours have, already counts the rank that those pass on.
+    base = (1 - alpha) / (n - alpha * (n - degree.count()))
+    ranks = degree.withColumn("r", F.lit(base / (1 - alpha)))
+    # Edges lie ready by user and by slice of a video's audience; a round only moves sums.
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_user = shared.select("uid", "vid", "_nb").repartition(parts, "uid").persist()
+    slices = F.pmod(F.xxhash64("uid"), F.col("_nb")).cast("int")
+    by_video = shared.select("uid", "vid", slices.alias("_i")).repartition(parts, "vid", "_i").persist()
+    for _ in range(max_iter):
+        sums = by_user.join(ranks, "uid").groupBy("vid", "_nb").agg(F.sum(F.col("r") / F.col("_W")).alias("_s"))
+        sent = sums.select("vid", "_s", F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("_i"))
+        heard = by_video.join(sent, ["vid", "_i"]).groupBy("uid").agg(F.sum("_s").alias("_s"))
+        # A user's own share is in the sum of each of their videos.
+        r = F.lit(base) + alpha * (F.col("_s") - F.col("_nv") * F.col("r") / F.col("_W"))
+        change = F.abs(r - F.col("r")) / F.col("_W")
+        ranks = materialize(ranks.join(heard, "uid").select("uid", "_W", "_nv", r.alias("r"), change.alias("_change")))
+        # Later rounds keep a change in proportion to W within alpha times that proportion.
+        change, ratio = ranks.agg(F.max("_change"), F.max(F.col("_W") / F.col("r"))).first()
+        if change is None or change * ratio * alpha / (1 - alpha) <= tol:
             break
     else:
         raise RuntimeError(f"ranks still change after {max_iter} rounds; allow more or a larger tol")
-    shared.unpersist()
-    linked_ranks = ranks.select("userId", F.col("r").alias("pagerank"))
-    return users.join(linked_ranks, "userId", "left").select(
-        "userId", F.coalesce(F.col("pagerank"), F.lit(r_iso)).alias("pagerank")
-    )
+    by_user.unpersist()
+    by_video.unpersist()
+    return ids.join(ranks, "uid", "left").select("userId", F.coalesce("r", F.lit(base)).alias("pagerank"))
