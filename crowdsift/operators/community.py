@@ -4,14 +4,12 @@ Modularity with resolution gamma is Q = sum_c [L_c / m - gamma (d_c / 2m)^2],
 where L_c is the weight inside community c, d_c its total degree and m the
 total edge weight.
 
-Each level repeats *local moving* rounds: for every vertex, the weight it has
-towards each neighbouring community is summed by a join and an aggregate,
-and the best modularity gain is chosen per vertex (ties to the smaller
-community id). Many vertices move at once, and a round is kept only if Q
-rises; otherwise it is made again with moves that cannot spoil each other. A
-level ends when no vertex has an improving move. Then communities are
-contracted into vertices and the next level starts. As Q rises with every kept
-round, the search ends by itself.
+Vertices are dealt into blocks, and a block moves its vertices one after another, each to the community it gains
+most by. At first every block forms communities of its own vertices only, so blocks cannot spoil each other's moves.
+Then communities are contracted into the vertices of a smaller graph, which is treated the same way. At last, single
+vertices move between all communities. There, blocks know of each other's moves only after a round: if a round does
+not raise Q, it is undone, and those that would move do so one after another. This ends when no vertex has an improving move, neither a user
+nor a whole community.
 
 The shared-video graph has far more edges than there are comments: a video
 with ``d`` commenters links d(d-1)/2 pairs. Its communities are therefore found
@@ -22,141 +20,139 @@ video and community replaces the pairs.
 
 from __future__ import annotations
 
-import itertools
 import math
-from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crowdsift.functions.ranking import sorted_positions
-from crowdsift.operators.graph import dense_user_ids
+from crowdsift.functions.ranking import hash_order_key, row_positions, sorted_positions
+from crowdsift.operators import moves
+from crowdsift.operators.graph import DEFAULT_BLOCK_SIZE, dense_user_ids
 from crowdsift.session import materialize
 
 MIN_GAIN = 1e-12
 
-#: From placed vertices (node, c, total), the weight ``kin`` of each node towards each community ``c`` it touches.
-Weights = Callable[[DataFrame], DataFrame]
 
+@dataclass(frozen=True)
+class _Graph:
+    """Vertices (node, k, at, w): a degree, and the places that a vertex listens to with their weights.
 
-def _pair_weights(edges: DataFrame) -> Weights:
-    """Weights on a graph given as both directions (src, dst, w) of its edges."""
-
-    def weights(placed: DataFrame) -> DataFrame:
-        ends = edges.join(placed.select(F.col("node").alias("dst"), "c", "total"), "dst")
-        return ends.groupBy(F.col("src").alias("node"), "c").agg(F.sum("w").alias("kin"), F.any_value("total").alias("total"))
-
-    return weights
-
-
-def _audience_weights(links: DataFrame) -> Weights:
-    """Weights on the shared-video graph of (node, videoId) links. Users count themselves once per video."""
-
-    def weights(placed: DataFrame) -> DataFrame:
-        members = links.join(placed.select("node", "c", "total"), "node").groupBy("videoId", "c")
-        counts = members.agg(F.count("*").alias("n"), F.any_value("total").alias("total"))
-        near = links.join(counts, "videoId").groupBy("node", "c")
-        return near.agg(F.sum("n").cast("double").alias("kin"), F.any_value("total").alias("total"))
-
-    return weights
-
-
-def _options(weights: Weights, state: DataFrame, m: float, gamma: float, alone: Column | None) -> DataFrame:
-    """Each linked vertex's best other community: (node, k, c, new_c, gain), and its share ``q`` of modularity.
-
-    ``state`` has each vertex's community ``c``, its degree ``k`` and ``self``, what ``weights`` counts for the
-    vertex itself. ``alone`` names an unused community that a vertex can move to by itself.
+    Places are videos, which hold their ``audiences``, or else neighbours. ``m`` is the weight of all edges.
     """
-    placed = state.join(state.groupBy("c").agg(F.sum("k").alias("total")), "c")
-    own = placed.select("node", "k", "self", F.col("c").alias("_own"), F.col("total").alias("_own_total"))
-    penalty = gamma / (2.0 * m * m)
-    value = F.col("kin") / m - penalty * F.col("k") * F.col("total")
-    stays = F.col("c") == F.col("_own")
-    best = weights(placed).join(own, "node").groupBy("node").agg(
-        F.max(F.when(~stays, F.struct(value.alias("value"), (-F.col("c")).alias("minus_c")))).alias("_best"),
-        F.coalesce(F.max(F.when(stays, F.col("kin"))), F.lit(0.0)).alias("_inside"),
-        *[F.any_value(x).alias(x) for x in ("k", "self", "_own", "_own_total")],
-    )
-    if alone is not None:
-        best = best.withColumn("_best", F.greatest("_best", F.struct(F.lit(0.0).alias("value"), (-alone).alias("minus_c"))))
-    inside = (F.col("_inside") - F.col("self")) / m
-    now = inside - penalty * F.col("k") * (F.col("_own_total") - F.col("k"))
-    return best.select(
-        "node", "k", F.col("_own").alias("c"), (-F.col("_best.minus_c")).alias("new_c"), (F.col("_best.value") - now).alias("gain"),
-        ((inside - penalty * F.col("k") * F.col("_own_total")) / 2).alias("q"),
-    )
 
-
-def _joint_moves(moves: DataFrame, m: float, gamma: float, seed: int, sure: bool) -> DataFrame:
-    """Moves (node, new_c) that don't undo each other: a community takes vertices if the best move that touches it
-    does, else it gives some away.
-
-    Then moves only harm each other by the degrees k1 k2 gamma / 2m^2 of two vertices that leave or join the same
-    community. If ``sure``, each move outweighs the harm done to it by those of higher gain, as the best one always
-    does, so modularity rises.
-    """
-    rank = F.struct("gain", F.xxhash64(F.lit(seed), "node").alias("tie"), "node").alias("rank")
-    ends = moves.select("node", "k", "gain", rank, F.col("new_c").alias("to"), F.inline(F.array(
-        F.struct(F.col("c").alias("end"), F.lit(False).alias("takes")), F.struct(F.col("new_c").alias("end"), F.lit(True).alias("takes"))
-    )))
-    roles = ends.groupBy("end").agg(F.max(F.struct("rank", "takes"))["takes"].alias("_role"))
-    judged = ends.join(roles, "end").withColumn("_made", F.col("takes") == F.col("_role"))
-    if sure:
-        before = Window.partitionBy("end", "takes").orderBy(F.desc("rank")).rowsBetween(Window.unboundedPreceding, -1)
-        judged = judged.withColumn("_earlier", F.coalesce(F.sum("k").over(before), F.lit(0.0)))
-        harm = gamma / (2.0 * m * m) * F.max("k") * F.sum("_earlier")
-    else:
-        harm = F.lit(0.0)
-    made = judged.groupBy("node").agg(F.max("to").alias("new_c"), (F.every("_made") & (F.max("gain") > harm)).alias("_made"))
-    return made.where("_made").drop("_made")
-
-
-def _settle(weights: Weights, state: DataFrame, m: float, gamma: float, seed: int,
-            leaves: Callable[[], Column | None] = lambda: None) -> tuple[DataFrame, bool]:
-    """Move vertices until none has an improving move; also tells whether any moved.
-
-    A round makes all moves. If modularity doesn't rise, the round is undone and made with moves that don't undo
-    each other, and if that fails too, with those that raise it for sure.
-    """
-    care, kept = 0, None
-    while True:
-        options = materialize(_options(weights, state, m, gamma, leaves()))
-        q, left = options.agg(F.sum("q"), F.count_if(F.col("gain") > MIN_GAIN)).first()
-        if kept is None or q > kept[2]:
-            moved, care = kept is not None, min(care, 1)
-            kept = state, options, q, left, moved
+    vertices: DataFrame
+    audiences: bool
+    m: float
+    gamma: float
+    seed: int
+    links_count: int
+    blocks: int
+
+    @classmethod
+    def of(cls, links: DataFrame, degrees: DataFrame, audiences: bool, m: float, gamma: float, seed: int, block_size: int) -> _Graph:
+        """From links (node, at, w) and degrees (node, k). Both the number of blocks and their size grow with the root of the links."""
+        lists = links.groupBy("node").agg(F.collect_list(F.struct("at", "w")).alias("_l"))
+        vertices = materialize(lists.join(degrees, "node").select("node", "k", F.col("_l.at").alias("at"), F.col("_l.w").alias("w")))
+        rows = vertices.agg(F.sum(F.size("at"))).first()[0] or 0
+        return cls(vertices, audiences, m, gamma, seed, rows, max(1, math.ceil(math.sqrt(rows / block_size))))
+
+    def links(self) -> DataFrame:
+        return self.vertices.select("node", F.inline(F.arrays_zip("at", "w")))
+
+    def held(self, state: DataFrame) -> DataFrame:
+        """The amount ``n`` of each community at each place: (at, c, n, total)."""
+        if self.audiences:
+            members = self.links().join(state.select("node", "c", "total"), "node").groupBy("at", "c")
+            return members.agg(F.sum("w").alias("n"), F.any_value("total").alias("total"))
+        return state.select(F.col("node").alias("at"), "c", F.lit(1.0).alias("n"), "total")
+
+    def moved(self, state: DataFrame | None, only: DataFrame | None = None) -> DataFrame:
+        """Where vertices move from ``state`` (node, k, c, total); without it, each block groups its own.
+
+        If ``only`` some may move, they make one block.
+        """
+        block = F.pmod(F.xxhash64(F.lit(self.seed), "node"), F.lit(self.blocks)) if only is None else F.lit(0)
+        dealt = (self.vertices if only is None else self.vertices.join(only, "node", "left_semi")).withColumn("_b", block.cast("int"))
+        if state is None:
+            placed = dealt.withColumns({"c": F.lit(None).cast("long"), "total": F.lit(None).cast("double")})
+            places = self.vertices.sparkSession.createDataFrame([], "_b int, at long, c long, n double, total double")
         else:
-            care += 1
-        state, options, _, left, moved = kept
-        if not left or care > 2:  # what is left to gain is below the precision of Q
-            return state, moved
-        moves = options.where(F.col("gain") > MIN_GAIN).select("node", "k", "c", "new_c", "gain")
-        made = _joint_moves(moves, m, gamma, seed, care > 1) if care else moves.select("node", "new_c")
-        state = materialize(state.join(made, "node", "left").select("node", "k", "self", F.coalesce("new_c", "c").alias("c")))
-
+            placed = dealt.join(state.select("node", "c", "total"), "node")
+            places = dealt.select("_b", F.explode("at").alias("at")).distinct().join(self.held(state), "at")
+        places = places.select(F.col("_b").alias("_pb"), *[F.col(x).alias(f"p_{x}") for x in ("at", "c", "n", "total")])
+        pull, least, audiences = self.gamma / (2.0 * self.m), MIN_GAIN * self.m, self.audiences
+        return placed.groupBy("_b").cogroup(places.groupBy("_pb")).applyInArrow(
+            lambda vertices, near: moves.move_block(vertices, near, pull, least, audiences), moves.MOVED
+        )
 
-def _follow(assign: DataFrame, later: DataFrame) -> DataFrame:
-    """The assignment after its communities were themselves assigned to others."""
-    return assign.join(later.select(F.col("node").alias("c"), F.col("c").alias("_later")), "c").drop("c").withColumnRenamed("_later", "c")
+    def between(self, state: DataFrame, block_size: int) -> _Graph:
+        """Communities as vertices, linked by the weight between them."""
+        if self.audiences:
+            counts = materialize(self.held(state))
+            src, dst = (counts.select("at", F.col("c").alias(x), F.col("n").alias(f"_{x}")) for x in ("node", "to"))
+            pairs = src.join(dst, "at").select("node", "to", (F.col("_node") * F.col("_to")).alias("w"))
+        else:
+            src, dst = (state.select(F.col("node").alias(x), F.col("c").alias(f"_{x}")) for x in ("node", "at"))
+            pairs = self.links().join(src, "node").join(dst, "at").select(F.col("_node").alias("node"), F.col("_at").alias("to"), "w")
+        links = pairs.where("node != to").groupBy("node", F.col("to").alias("at")).agg(F.sum("w").alias("w"))
+        degrees = state.groupBy(F.col("c").alias("node")).agg(F.sum("k").alias("k"))
+        return _Graph.of(links, degrees, False, self.m, self.gamma, self.seed, block_size)
 
 
-def _contracted(state: DataFrame) -> DataFrame:
-    """Communities as vertices, each in a community of its own."""
-    return state.groupBy(F.col("c").alias("node")).agg(F.sum("k").alias("k"), F.lit(0.0).alias("self")).withColumn("c", F.col("node"))
+def _placed(moved: DataFrame) -> DataFrame:
+    """Vertices after their moves, with communities named by their smallest vertex: (node, k, c, total)."""
+    named = moved.groupBy("new_c").agg(F.min("node").alias("c"), F.sum("k").alias("total"))
+    return materialize(moved.select("node", "k", "new_c").join(named, "new_c").drop("new_c"))
 
 
-def _levels(edges: DataFrame, state: DataFrame, m: float, gamma: float, seed: int) -> DataFrame:
-    """Assignment (node, c) of a graph given as both directions (src, dst, w) of its edges."""
-    found = state.select("node", "c")
+def _settle(graph: _Graph, state: DataFrame) -> tuple[DataFrame, bool]:
+    """Move vertices until none has an improving move; also tells whether any moved."""
+    any_moved, kept, best = False, None, -math.inf
     while True:
-        state, moved = _settle(_pair_weights(edges), state, m, gamma, seed)
+        found = materialize(graph.moved(state))
+        wish = F.col("c") != F.col("new_c")
+        q, links = found.agg(F.sum("q"), F.sum(F.when(wish, F.col("links")))).first()
+        spoilt = q <= best
+        if spoilt:
+            state, found, links = kept
+        elif not links:
+            return state, any_moved
+        groups = math.ceil(links * graph.blocks / graph.links_count)
+        if graph.blocks == 1 or (groups > 1 and not spoilt):
+            kept, best = (state, found, links), q
+            state = _placed(found)
+        else:  # those that would move do so in one block, or in one after another
+            movers = found.where(wish).select("node", F.pmod(F.xxhash64("node"), F.lit(groups)).alias("_g"))
+            for group in range(groups):
+                made = materialize(graph.moved(state, movers.where(F.col("_g") == group)))
+                others = state.join(made, "node", "left_anti").select("node", "k", F.col("c").alias("new_c"))
+                state = _placed(others.unionByName(made.select("node", "k", "new_c")))
+            best = -math.inf
+        any_moved = True
+        if graph.blocks == 1:
+            return state, True
+
+
+def _partition(graph: _Graph, block_size: int) -> DataFrame:
+    """Vertices in communities that no move of a vertex or a community improves: (node, k, c, total)."""
+    state = _placed(materialize(graph.moved(None)))
+    settled = graph.blocks == 1
+    while True:
+        vertices, communities = state.agg(F.count("*"), F.count_distinct("c")).first()
+        merged = False
+        if communities < vertices:
+            later = _partition(graph.between(state, block_size), block_size).where("node != c")
+            merged = not later.isEmpty()
+        if merged:
+            to = later.select(F.col("node").alias("c"), F.col("c").alias("_to"))
+            state = _placed(state.join(to, "c", "left").select("node", "k", F.coalesce("_to", "c").alias("new_c")))
+        elif settled:
+            return state
+        state, moved = _settle(graph, state)
         if not moved:
-            return found
-        found = materialize(_follow(found, state))
-        src, dst = (state.select(F.col("node").alias(x), F.col("c").alias(f"_{x}")) for x in ("src", "dst"))
-        between = edges.join(src, "src").join(dst, "dst").where("_src != _dst")
-        edges = materialize(between.groupBy(F.col("_src").alias("src"), F.col("_dst").alias("dst")).agg(F.sum("w").alias("w")))
-        state = materialize(_contracted(state))
+            return state
+        settled = True
 
 
 def _named(ids: DataFrame, assign: DataFrame) -> DataFrame:
@@ -165,55 +161,41 @@ def _named(ids: DataFrame, assign: DataFrame) -> DataFrame:
     return ids.join(of_user, "uid", "left").select("userId", F.coalesce("c", "uid").alias("community"))
 
 
-def louvain(edges: DataFrame, users: DataFrame, resolution: float = 1.0, seed: int = 42) -> DataFrame:
+def louvain(edges: DataFrame, users: DataFrame, resolution: float = 1.0, seed: int = 42,
+            block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """``userId`` -> community label (a number) on the weighted user graph.
 
     ``edges`` has userId1 < userId2 and ``weight``; ``users`` lists every vertex,
     including users without edges, who stay alone.
     """
     ids = materialize(dense_user_ids(users))
-    a, b = (ids.select(F.col("userId").alias(f"userId{i}"), F.col("uid").alias(x)) for i, x in ((1, "src"), (2, "dst")))
-    one_way = edges.join(a, "userId1").join(b, "userId2").select("src", "dst", F.col("weight").cast("double").alias("w"))
-    directed = materialize(one_way.unionByName(one_way.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "w")))
-    degrees = directed.groupBy(F.col("src").alias("node")).agg(F.sum("w").alias("k"), F.lit(0.0).alias("self"))
-    state = materialize(degrees.withColumn("c", F.col("node")))
-    m = (state.agg(F.sum("k")).first()[0] or 0.0) / 2.0
-    return _named(ids, _levels(directed, state, m, resolution, seed) if m else state)
+    a, b = (ids.select(F.col("userId").alias(f"userId{i}"), F.col("uid").alias(x)) for i, x in ((1, "node"), (2, "at")))
+    one_way = edges.join(a, "userId1").join(b, "userId2").select("node", "at", F.col("weight").cast("double").alias("w"))
+    links = materialize(one_way.unionByName(one_way.select(F.col("at").alias("node"), F.col("node").alias("at"), "w")))
+    return _communities(ids, links, links.groupBy("node").agg(F.sum("w").alias("k")), False, resolution, seed, block_size)
 
 
-def shared_video_communities(edges: DataFrame, resolution: float = 1.0, seed: int = 42) -> DataFrame:
+def shared_video_communities(edges: DataFrame, resolution: float = 1.0, seed: int = 42,
+                             block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """``userId`` -> community label (a number) on the shared-video graph of user-video ``edges``.
 
-    Same graph as ``louvain`` on the user projection, without its pairs. Users start together with those who share
-    their most popular video, leaving out videos that too many watch to tell groups apart (more than the root of all
-    edges) unless they watch no other. So few communities meet at a video, and their graph is small. Its levels
-    alternate with moves of single users until neither gains.
+    Same graph as ``louvain`` on the user projection, without its pairs.
     """
+    edges = materialize(edges)
     ids = materialize(dense_user_ids(edges.select("userId").distinct()))
-    audience = edges.groupBy("videoId").agg(F.count("*").alias("_size")).where("_size > 1")
-    sized = materialize(edges.join(audience, "videoId").join(ids, "userId").select(F.col("uid").alias("node"), "videoId", "_size"))
-    common = math.sqrt(sized.count())
-    telling = F.when(F.col("_size") <= common, F.col("_size")).otherwise(-F.col("_size"))
-    nodes = materialize(sized.groupBy("node").agg(
-        F.sum(F.col("_size") - 1).cast("double").alias("k"), F.count("*").cast("double").alias("self"),
-        F.max(F.struct(telling.alias("telling"), "videoId")).alias("_top"),
-    ))
-    m = (nodes.agg(F.sum("k")).first()[0] or 0.0) / 2.0
-    state = materialize(nodes.join(nodes.groupBy("_top").agg(F.min("node").alias("c")), "_top").drop("_top"))
-    links = sized.select("node", "videoId")
-    rounds = itertools.count(1)
-    moved = m > 0
-    while moved:
-        counts = materialize(links.join(state, "node").groupBy("videoId", "c").agg(F.count("*").alias("n")))
-        src, dst = (counts.select("videoId", F.col("c").alias(x), F.col("n").alias(f"_{x}")) for x in ("src", "dst"))
-        pairs = src.join(dst, "videoId").where("src != dst")
-        between = materialize(pairs.groupBy("src", "dst").agg(F.sum(F.col("_src") * F.col("_dst")).cast("double").alias("w")))
-        merged = _levels(between, materialize(_contracted(state)), m, resolution, seed)
-        state, moved = _settle(
-            _audience_weights(links), materialize(_follow(state, merged)), m, resolution, seed,
-            lambda: -(F.lit(next(rounds) << 32) + F.col("node")),
-        )
-    return _named(ids, state)
+    audience = edges.groupBy("videoId").agg(F.count("*").alias("_size"), hash_order_key(0, F.col("videoId")).alias("_k")).where("_size > 1")
+    videos = row_positions(audience, "_k", "videoId", "at").drop("_k")
+    sized = materialize(edges.join(videos, "videoId").join(ids, "userId").select(F.col("uid").alias("node"), F.col("at").cast("long"), "_size"))
+    links = sized.select("node", "at", F.lit(1.0).alias("w"))
+    degrees = sized.groupBy("node").agg(F.sum(F.col("_size") - 1).cast("double").alias("k"))
+    return _communities(ids, links, degrees, True, resolution, seed, block_size)
+
+
+def _communities(ids: DataFrame, links: DataFrame, degrees: DataFrame, audiences: bool, gamma: float, seed: int, block_size: int) -> DataFrame:
+    m = (degrees.agg(F.sum("k")).first()[0] or 0.0) / 2.0
+    if not m:
+        return ids.select("userId", F.col("uid").alias("community"))
+    return _named(ids, _partition(_Graph.of(links, degrees, audiences, m, gamma, seed, block_size), block_size))
 
 
 def number_communities(labels: DataFrame) -> DataFrame:

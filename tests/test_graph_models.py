@@ -186,6 +186,40 @@ def test_shared_video_communities_need_no_pairs(spark, monkeypatch):
     assert got["alone"][1] == 1 and len({c for c, _ in got.values()}) == 3
 
 
+def test_shared_video_communities_settle_in_few_rounds(spark, monkeypatch):
+    """No user gains by a move in the end, and a graph without clear groups takes few tables on the way."""
+    stored = []
+    store = cm.materialize
+    monkeypatch.setattr(cm, "materialize", lambda df: stored.append(1) or store(df))
+    rng = random.Random(3)
+    pairs = {(f"u{rng.randrange(150):03d}", f"v{int(30 * rng.random() ** 2)}") for _ in range(700)}
+    found = {r["userId"]: r["community"] for r in cm.shared_video_communities(edges_df(spark, pairs)).collect()}
+    assert len(stored) <= 30
+
+    users = sorted(found)
+    w = np.zeros((len(users), len(users)))
+    for (a, b), n in brute_projection(pairs).items():
+        w[users.index(a), users.index(b)] = w[users.index(b), users.index(a)] = n
+    k, own = w.sum(axis=1), np.array([found[u] for u in users])
+    surplus = w - np.outer(k, k) / k.sum()
+    np.fill_diagonal(surplus, 0)
+    towards = np.array([surplus[:, own == c].sum(axis=1) for c in np.unique(own)] + [np.zeros(len(users))])
+    stays = towards[np.searchsorted(np.unique(own), own), np.arange(len(users))]
+    assert (towards.max(axis=0) <= stays + 1e-6).all()
+
+
+def test_blocks_of_users_agree_on_communities(spark):
+    """Users in many small blocks still find both groups, from audiences and from pairs."""
+    rng = random.Random(4)
+    pairs = [(f"u{i:03d}", f"{i % 2}-{v}") for i in range(60) for v in rng.sample(range(8), 5)]
+    edges = edges_df(spark, pairs)
+    users = edges.select("userId").distinct()
+    for labels in (cm.shared_video_communities(edges, block_size=20), cm.louvain(gr.user_projection(edges), users, block_size=200)):
+        got = {r["userId"]: r["community"] for r in labels.collect()}
+        assert len({got[f"u{i:03d}"] for i in range(0, 60, 2)}) == len({got[f"u{i:03d}"] for i in range(1, 60, 2)}) == 1
+        assert len(set(got.values())) == 2
+
+
 def test_isolation_forest_ranks_planted_outliers_lowest(spark):
     rng = np.random.default_rng(0)
     normal = [(f"n{i:03d}", rng.normal(0, 1, 3).tolist()) for i in range(300)]
