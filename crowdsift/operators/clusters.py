@@ -25,8 +25,9 @@ def assign_clusters(vectors: DataFrame, k: int = 8, tries: int = 5, seed: int =
 
     K-means starts from points chosen by their distance to those before, ``tries`` times; the closest fit
     without empty clusters counts. There are fewer clusters only if there are fewer distinct vectors.
+    Each fit caches its points as vectors, which it doesn't do for a cached table, whose rows every iteration decodes.
     """
-    points = standardised_logs(vectors).withColumn("_point", array_to_vector("z")).persist()
+    points = standardised_logs(vectors).withColumn("_point", array_to_vector("z"))
     if points.isEmpty():
         return points.drop("_point").withColumn("cluster", F.lit(0))
     fits = []

@@ -40,3 +40,12 @@ def test_few_distinct_users_make_few_groups(spark):
     found = {r.userId: r.cluster for r in clusters.assign_clusters(few).collect()}
     assert found["a"] == found["b"] != found["c"]
     assert clusters.assign_clusters(few.limit(0)).count() == 0
+
+
+def test_vectors_are_cached_only_while_a_fit_runs(spark):
+    cached = spark.sparkContext._jsc.getPersistentRDDs
+    before = set(cached())
+    rows = [(f"u{i}", [float(i % 7), float(i % 3)]) for i in range(50)]
+    assigned = clusters.assign_clusters(spark.createDataFrame(rows, "userId string, features array<double>"), k=2, tries=1)
+    assert assigned.count() == 50
+    assert set(cached()) == before
