@@ -18,6 +18,8 @@ from crowdsift.operators.preprocess import fill_values
 from crowdsift.session import materialize
 from crowdsift.sources.matrices import read_matrix
 
+#: What the features and the choice of users read of a comment.
+COMMENT_COLUMNS = ("commenterId", "userId", "videoId", "threadId", "publishDate", "commentText", "versionName")
 MODEL_COLUMNS = "psi INT, offset DOUBLE, columns ARRAY<STRING>, fills ARRAY<DOUBLE>"
 
 
@@ -76,8 +78,10 @@ def score_new_load(tables: dict[str, DataFrame], version: str | None, out_dir: s
     ``tables`` holds current ``comments`` (one row each), ``accounts`` and ``videos``. The training matrix, the
     model and the scores are saved under ``out_dir``, and each step uses what was saved. ``is_new`` marks
     accounts without an earlier comment.
+
+    Every feature reads the comments, so those of all users and those of the load's users are stored once each.
     """
-    comments = tables["comments"]
+    comments = materialize(tables["comments"].select(*COMMENT_COLUMNS))
     spark = comments.sparkSession
     of_load = F.col("versionName").eqNullSafe(F.lit(version))
     mx.feature_join(tables | {"comments": comments.where(~of_load)}).write.parquet(f"{out_dir}/training.parquet")
@@ -85,7 +89,7 @@ def score_new_load(tables: dict[str, DataFrame], version: str | None, out_dir: s
 
     users = comments.groupBy("userId").agg(F.max(of_load).alias("loaded"), F.min(of_load).alias("is_new")).where("loaded")
     # All comments of the load's users, and so all that their features depend on.
-    theirs = comments.join(users, "userId", "left_semi")
+    theirs = materialize(comments.join(users, "userId", "left_semi"))
     scores = AnomalyModel.load(spark, f"{out_dir}/model").score(mx.feature_join(tables | {"comments": theirs}))
     scores.join(users, "userId").select("userId", "is_new", "anomaly_score", "is_anomaly").write.parquet(f"{out_dir}/scores")
     return spark.read.parquet(f"{out_dir}/scores")

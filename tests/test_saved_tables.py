@@ -136,6 +136,20 @@ def test_new_loads_are_scored_by_the_saved_model(spark, small_dir, scratch):
         assert rows_of(spark.read.parquet(f"{scratch}/a/{part}")) == rows_of(spark.read.parquet(f"{scratch}/b/{part}"))
 
 
+def test_scoring_a_load_reads_each_comment_once(spark, small_dir, scratch):
+    tables = jobs.keyed_tables(spark, small_dir)
+    reads, version = spark.sparkContext.accumulator(0), load_scoring.latest_version(read_table(spark, small_dir, "load_versions"))
+
+    def seen(_):
+        reads.add(1)
+        return True
+
+    comments = tables["comments"]
+    counted = comments.where(F.udf(seen, "boolean").asNondeterministic()("commentId"))
+    load_scoring.score_new_load(tables | {"comments": counted}, version, scratch)
+    assert reads.value == comments.count()
+
+
 def test_replaced_files_are_noticed_by_the_feature_store(spark, data_root, scratch):
     folder, counts = f"{scratch}/data", []
     for source in ("sf0.001", "sf0.01"):
